@@ -12,6 +12,7 @@ storage the cluster can write (HDFS, object stores, shared mounts).
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -37,6 +38,30 @@ def _latest_version(spark: SparkSession, target: str) -> str | None:
     return names[-1][: -len(".commit")]
 
 
+def _parts(spark: SparkSession, target: str, version: str) -> list[str]:
+    """Folders making up a committed version (the marker lists them)."""
+    fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
+    stream = fs.open(marker)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text) if text else [version]
+
+
+def _commit(spark: SparkSession, target: str, version: str, parts: list[str]) -> None:
+    fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
+    stream = fs.create(marker, False)
+    try:
+        stream.write(bytearray(json.dumps(parts).encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def _new_version() -> str:
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+
+
 def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool:
     if fmt == "delta":
         fs, path = _fs(spark, f"{target.rstrip('/')}/_delta_log")
@@ -54,12 +79,28 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
         df.write.format("delta").mode("overwrite").option("overwriteSchema", "true").save(target)
         return target
     spark = df.sparkSession
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    version = _new_version()
     folder = f"{target.rstrip('/')}/{version}"
     df.write.format(fmt).mode("errorifexists").save(folder)
-    fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
-    stream = fs.create(marker, False)
-    stream.close()
+    _commit(spark, target, version, [version])
+    return folder
+
+
+def append_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
+    """Add ``df``'s rows to the table at ``target`` without rewriting the rows already there.
+
+    The new rows become visible together, when their commit marker is written.
+    """
+    if fmt == "delta":
+        df.write.format("delta").mode("append").save(target)
+        return target
+    spark = df.sparkSession
+    current = _latest_version(spark, target)
+    base = _parts(spark, target, current) if current else []
+    version = _new_version()
+    folder = f"{target.rstrip('/')}/{version}"
+    df.write.format(fmt).mode("errorifexists").save(folder)
+    _commit(spark, target, version, [*base, version])
     return folder
 
 
@@ -70,4 +111,5 @@ def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFr
     version = _latest_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"no committed table at {target}")
-    return spark.read.format(fmt).load(f"{target.rstrip('/')}/{version}")
+    folders = [f"{target.rstrip('/')}/{part}" for part in _parts(spark, target, version)]
+    return spark.read.format(fmt).load(folders)
