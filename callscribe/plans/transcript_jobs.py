@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscribe.functions.validation import transcript_status
 from callscribe.operators import analytics, corpus
 from callscribe.operators import transcripts as tr
 from callscribe.operators.ranking import number_within
@@ -177,3 +178,20 @@ def manifest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.duplicate_recordings(read_table(spark, base_dir, "recordings"))
+
+
+def transcript_json_validation(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Status of every side of every stored row; unusable sides go to a quarantine table."""
+    stored = _stored(spark, base_dir)
+    rows = tr.sides(stored, keep=("path", "transcribed_at", "transcription")).select(
+        "path",
+        "transcribed_at",
+        "who",
+        F.when(~F.col("present"), F.lit("missing")).otherwise(transcript_status("json")).alias("status"),
+        F.coalesce(F.size("transcription") > 2, F.lit(False)).alias("extra"),
+        "json",
+    )
+    rows = rows.persist()
+    target = quarantine or scratch_dir(spark, "transcript-quarantine")
+    tables.write_table(rows.where(~F.col("status").isin("ok", "silent")), target)
+    return rows.drop("json")
