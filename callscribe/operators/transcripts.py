@@ -105,6 +105,10 @@ def parsed_sides(df: DataFrame, transcription: str = "transcription", keep: Sequ
     )
 
 
+# Generators are used in their "outer" form followed by a filter on the position: for plain
+# explode Spark infers a non-empty-array filter that would evaluate the JSON parse a second time.
+
+
 def segments(
     df: DataFrame,
     transcription: str = "transcription",
@@ -122,8 +126,11 @@ def segments(
     if side is not None:
         rows = rows.where(F.col("who") == side)
     rows = rows.withColumn("_p", parse("json"))
-    explode = F.explode_outer if keep_empty else F.explode
-    exploded = rows.select(*keep, "who", F.col("_p.language").alias("language"), explode("_p.segments").alias("_s"))
+    exploded = rows.select(
+        *keep, "who", F.col("_p.language").alias("language"), F.posexplode_outer("_p.segments").alias("_pos", "_s")
+    )
+    if not keep_empty:
+        exploded = exploded.where(F.col("_pos").isNotNull())
     return exploded.select(*keep, "who", "language", *[F.col("_s")[n].alias(n) for n in SEGMENT_NAMES])
 
 
@@ -133,7 +140,8 @@ def segments_of_side(df: DataFrame, side: str, transcription: str = "transcripti
         raise ValueError(f"side must be one of {SIDES}, got {side!r}")
     pos = SIDES.index(side) + 1
     parsed = parse(F.try_element_at(_col(transcription), F.lit(pos)))
-    exploded = df.select(*keep, F.lit(side).alias("who"), F.explode(parsed.segments).alias("_s"))
+    exploded = df.select(*keep, F.lit(side).alias("who"), F.posexplode_outer(parsed.segments).alias("_pos", "_s"))
+    exploded = exploded.where(F.col("_pos").isNotNull())
     return exploded.select(*keep, "who", *[F.col("_s")[n].alias(n) for n in SEGMENT_NAMES])
 
 
@@ -187,7 +195,7 @@ def conversation(
         *keep,
         F.sort_array(F.concat(_side_segments(F.col("_pl"), "left"), _side_segments(F.col("_pr"), "right"))).alias("_segs"),
     )
-    exploded = merged.select(*keep, F.posexplode("_segs").alias("_pos", "_s"))
+    exploded = merged.select(*keep, F.posexplode_outer("_segs").alias("_pos", "_s")).where(F.col("_pos").isNotNull())
     return exploded.select(
         *keep,
         *[F.col("_s")[c].alias(c) for c in columns],
