@@ -111,16 +111,16 @@ def manifest_validation(manifest: DataFrame) -> DataFrame:
     Status is the first of ``missing_url``, ``unsafe_name``, ``bad_scheme``, ``conflict``
     (the name is listed with another URL) and ``ok``.
     """
-    cleaned = manifest.select("name", F.trim(F.col("url")).alias("url"))
+    cleaned = manifest.select("name", F.regexp_replace(F.col("url"), r"^\s+|\s+$", "").alias("url"))
     pairs = cleaned.groupBy("name", "url").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-    present = F.col("url").isNotNull() & (F.regexp_replace("url", r"(?U)\s", "") != "")
+    present = F.col("url").isNotNull() & (F.col("url") != "")
     urls_per_name = (
         pairs.where(present).groupBy("name").agg(F.count(F.lit(1)).alias("_urls"))
     )
     name = F.col("name")
     unsafe = (name == "") | name.isin(".", "..") | name.contains("/") | name.contains("\\")
     status = (
-        F.when(~present | F.col("url").isNull(), F.lit("missing_url"))
+        F.when(~F.coalesce(present, F.lit(False)), F.lit("missing_url"))
         .when(unsafe, F.lit("unsafe_name"))
         .when(~F.col("url").rlike(SAFE_SCHEMES), F.lit("bad_scheme"))
         .when(F.coalesce(F.col("_urls"), F.lit(0)) > 1, F.lit("conflict"))

@@ -135,3 +135,25 @@ def trimmed_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recording_families(spark: SparkSession, base_dir: str) -> DataFrame:
     return copies.recording_families(_recordings(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), for tests.
+
+_NAMED = "(SELECT *, regexp_extract(path, '[^/]*$') AS name FROM recordings)"
+_VISIBLE = "NOT starts_with(name, '_') AND NOT starts_with(name, '.') AND length > 0"
+
+VISIBLE_FILES_SQL = f"""
+SELECT path, modificationTime, length FROM {_NAMED} WHERE {_VISIBLE}
+"""
+
+FILES_NAMED_48_WAV_SQL = f"""
+SELECT path, modificationTime, length, content FROM {_NAMED} WHERE {_VISIBLE} AND name LIKE '48%.wav'
+"""
+
+COUNT_FILES_NAMED_48_WAV_SQL = f"""
+SELECT count(*) AS n FROM {_NAMED} WHERE {_VISIBLE} AND name LIKE '48%.wav'
+"""
+
+WAV_PATHS_CONTAINING_48_SQL = """
+SELECT path, length FROM recordings WHERE path LIKE '%.wav' AND contains(path, '/48')
+"""

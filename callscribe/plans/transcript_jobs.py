@@ -195,3 +195,70 @@ def transcript_json_validation(spark: SparkSession, base_dir: str, quarantine: s
     target = quarantine or scratch_dir(spark, "transcript-quarantine")
     tables.write_table(rows.where(~F.col("status").isin("ok", "silent")), target)
     return rows.drop("json")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names): what each job
+# returns, stated without Spark, for tests.
+
+_VISIBLE = "NOT starts_with(name, '_') AND NOT starts_with(name, '.') AND length > 0"
+
+TRANSCRIPT_CHANNELS_SQL = """
+SELECT path, length, transcription[1] AS fl, transcription[2] AS fr FROM transcriptions
+"""
+
+TRANSCRIPT_READ_SQL = """
+SELECT path, length, transcription FROM transcriptions
+"""
+
+STORED_TRANSCRIPTS_SQL = """
+SELECT path, modificationTime, length, transcription, model, transcribed_at FROM transcriptions
+"""
+
+DISTINCT_STORED_TRANSCRIPTS_SQL = """
+SELECT DISTINCT path, modificationTime, length, transcription, model, transcribed_at FROM transcriptions
+"""
+
+LATEST_TRANSCRIPT_PER_PATH_SQL = """
+SELECT path, modificationTime, length, transcription, model, transcribed_at
+FROM transcriptions
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC, transcribed_at DESC) = 1
+"""
+
+UNTRANSCRIBED_RECORDINGS_SQL = f"""
+WITH r AS (SELECT path, modificationTime, length, regexp_extract(path, '[^/]*$') AS name FROM recordings)
+SELECT r.path, r.modificationTime, r.length,
+       EXISTS (SELECT 1 FROM transcriptions t WHERE t.path = r.path) AS seen_before
+FROM r
+WHERE lower(name) LIKE '%.wav' AND {_VISIBLE}
+  AND NOT EXISTS (SELECT 1 FROM transcriptions t
+                  WHERE t.path = r.path AND t.modificationTime = r.modificationTime AND t.length = r.length)
+"""
+
+STALE_TRANSCRIPTS_SQL = """
+SELECT r.path, max(t.modificationTime) AS transcribed_version, r.modificationTime AS current_version,
+       r.length AS current_length, count(*) AS transcripts
+FROM recordings r JOIN transcriptions t ON t.path = r.path
+GROUP BY r.path, r.modificationTime, r.length
+HAVING sum(CASE WHEN t.modificationTime = r.modificationTime AND t.length = r.length THEN 1 ELSE 0 END) = 0
+"""
+
+MANIFEST_STATUS_SQL = r"""
+WITH m AS (SELECT name, regexp_replace(url, '^\s+|\s+$', '', 'g') AS url FROM manifest),
+p AS (SELECT name, url, count(*) AS copies FROM m GROUP BY name, url),
+n AS (SELECT name, count(*) AS urls FROM p WHERE url IS NOT NULL AND url <> '' GROUP BY name)
+SELECT p.name, p.url, p.copies,
+       CASE WHEN p.url IS NULL OR p.url = '' THEN 'missing_url'
+            WHEN p.name = '' OR p.name IN ('.', '..') OR contains(p.name, '/') OR contains(p.name, '\') THEN 'unsafe_name'
+            WHEN NOT regexp_matches(p.url, '^(?i)(https?|file)://') THEN 'bad_scheme'
+            WHEN coalesce(n.urls, 0) > 1 THEN 'conflict'
+            ELSE 'ok' END AS status
+FROM p LEFT JOIN n ON n.name = p.name
+"""
+
+DUPLICATE_RECORDINGS_SQL = """
+WITH h AS (SELECT path, sha256(content) AS content_sha256 FROM recordings WHERE length > 0),
+g AS (SELECT content_sha256, count(*) AS copies, min(path) AS first_path
+      FROM h GROUP BY content_sha256 HAVING count(*) >= 2)
+SELECT h.path, h.content_sha256, CAST(g.copies AS INTEGER) AS copies, g.first_path
+FROM h JOIN g ON g.content_sha256 = h.content_sha256
+"""

@@ -133,3 +133,10 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 STREAM_SCHEMAS = {"recordings": AUDIO_FILE_SCHEMA, "transcriptions": BRONZE_SCHEMA}
+
+
+# Reference SQL (DuckDB dialect) for the final result of recording_arrivals_daily, for tests.
+DAILY_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', modificationTime) AS DATE) AS day, count(*) AS files, sum(length) AS bytes
+FROM recordings GROUP BY 1
+"""
