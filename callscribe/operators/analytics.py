@@ -158,22 +158,20 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def conversation_text(chosen: DataFrame) -> DataFrame:
-    """Each call as a script: ``who: text`` lines in conversation order, joined by newlines."""
-    rows = tr.conversation(chosen, keep=("path",), columns=("who", "text"))
-    lines = rows.select(
-        "path",
-        "seq",
-        F.regexp_replace("text", _EDGE_SPACE, "").alias("_t"),
-        "who",
-    ).where(F.col("_t").isNotNull() & (F.length("_t") > 0))
-    # One call's lines come from one chosen row, so gathering them per path is bounded by a file.
-    gathered = lines.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("seq", F.concat("who", F.lit(": "), "_t").alias("line")))).alias("_l")
+    """Each call as a script: ``who: text`` lines in conversation order, joined by newlines.
+
+    Built inside each chosen row from its ordered segment array, so no shuffle regroups lines.
+    """
+    ordered = tr.ordered_segments(chosen, keep=("path",))
+    lines = F.filter(
+        F.transform("_segs", lambda s: F.struct(s["who"].alias("who"), F.regexp_replace(s["text"], _EDGE_SPACE, "").alias("t"))),
+        lambda x: x["t"].isNotNull() & (F.length(x["t"]) > 0),
     )
-    return gathered.select(
+    scripts = ordered.select("path", lines.alias("_l")).where(F.size("_l") > 0)
+    return scripts.select(
         "path",
         F.size("_l").cast("int").alias("lines"),
-        F.array_join(F.transform("_l", lambda x: x["line"]), "\n").alias("script"),
+        F.array_join(F.transform("_l", lambda x: F.concat(x["who"], F.lit(": "), x["t"])), "\n").alias("script"),
     )
 
 

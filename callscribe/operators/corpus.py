@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callscribe.operators.transcripts import latest_per_path
 from callscribe.schemas import BRONZE_COLUMNS
+from callscribe.session import cut_lineage
 
 VERSION_KEY = ["path", "modificationTime", "length"]
 
@@ -90,10 +91,13 @@ def distinct_paths_estimate(stored: DataFrame, relative_error: float = 0.01) ->
 def duplicate_recordings(recordings: DataFrame) -> DataFrame:
     """Recordings whose non-empty content equals another recording's, byte for byte.
 
-    Only the SHA-256 of each file crosses the shuffle, never its bytes; a content group
-    holding a large share of the files is split by adaptive skew-join handling.
+    Content is read and hashed once; the small (path, hash) table is materialized and used by
+    both the grouping and the join, so only hashes cross a shuffle, never bytes. A content
+    group holding a large share of the files is split by adaptive skew-join handling.
     """
-    hashed = recordings.where(F.col("length") > 0).select("path", F.sha2("content", 256).alias("content_sha256"))
+    hashed = cut_lineage(
+        recordings.where(F.col("length") > 0).select("path", F.sha2("content", 256).alias("content_sha256"))
+    )
     groups = hashed.groupBy("content_sha256").agg(
         F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") >= 2)

@@ -173,13 +173,8 @@ def _side_segments(parsed: Column, side: str) -> Column:
     )
 
 
-def conversation(
-    df: DataFrame,
-    transcription: str = "transcription",
-    keep: Sequence[str] = ("path",),
-    columns: Sequence[str] = ("who", "id", "start", "end", "text", "language"),
-) -> DataFrame:
-    """Each stored row's segments of both sides in conversation order, with ``seq`` from 1.
+def ordered_segments(df: DataFrame, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Per stored row: ``keep`` and ``_segs``, both sides' segments in conversation order.
 
     The order is end, then start, then side, then id, then text, nulls first: a short
     interjection comes before the utterance it interrupts. It is computed inside each row by
@@ -191,10 +186,20 @@ def conversation(
         parse(side_element(t, "left")).alias("_pl"),
         parse(side_element(t, "right")).alias("_pr"),
     )
-    merged = parsed.select(
+    return parsed.select(
         *keep,
         F.sort_array(F.concat(_side_segments(F.col("_pl"), "left"), _side_segments(F.col("_pr"), "right"))).alias("_segs"),
     )
+
+
+def conversation(
+    df: DataFrame,
+    transcription: str = "transcription",
+    keep: Sequence[str] = ("path",),
+    columns: Sequence[str] = ("who", "id", "start", "end", "text", "language"),
+) -> DataFrame:
+    """Each stored row's segments of both sides in conversation order, with ``seq`` from 1."""
+    merged = ordered_segments(df, transcription, keep)
     exploded = merged.select(*keep, F.posexplode_outer("_segs").alias("_pos", "_s")).where(F.col("_pos").isNotNull())
     return exploded.select(
         *keep,
