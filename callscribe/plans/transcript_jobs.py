@@ -262,3 +262,142 @@ g AS (SELECT content_sha256, count(*) AS copies, min(path) AS first_path
 SELECT h.path, h.content_sha256, CAST(g.copies AS INTEGER) AS copies, g.first_path
 FROM h JOIN g ON g.content_sha256 = h.content_sha256
 """
+
+
+def _segment_rows_sql(source: str) -> str:
+    """CTEs ``sides``, ``objects`` and ``segs`` over the stored rows of ``source``: each side
+    that is a JSON object, and one row per segment with its fields type-checked (a field of the
+    wrong JSON type is null; NaN and infinities are numbers)."""
+
+    def num(field: str, sql_type: str = "DOUBLE", types: str = "'DOUBLE', 'BIGINT', 'UBIGINT'") -> str:
+        return f"CASE WHEN json_type(seg, '$.{field}') IN ({types}) THEN CAST(json_extract(seg, '$.{field}') AS {sql_type}) END"
+
+    ints = "'BIGINT', 'UBIGINT'"
+    return f"""
+WITH src AS (SELECT *, row_number() OVER () AS rid FROM {source}),
+sides AS (
+  SELECT rid, path, modificationTime, length, transcribed_at, 'left' AS who, transcription[1] AS j,
+         coalesce(len(transcription) >= 1, false) AS present, len(transcription) > 2 AS extra FROM src
+  UNION ALL
+  SELECT rid, path, modificationTime, length, transcribed_at, 'right' AS who, transcription[2] AS j,
+         coalesce(len(transcription) >= 2, false) AS present, len(transcription) > 2 AS extra FROM src
+),
+objects AS (
+  SELECT *, CASE WHEN json_type(j, '$.language') = 'VARCHAR' THEN json_extract_string(j, '$.language') END AS language
+  FROM sides WHERE j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT'
+),
+raw_segs AS (
+  SELECT *, unnest(json_extract(j, '$.segments[*]')) AS seg FROM objects WHERE json_type(j, '$.segments') = 'ARRAY'
+),
+segs AS (
+  SELECT rid, path, modificationTime, length, transcribed_at, who, language,
+         {num('id', 'INTEGER', ints)} AS id,
+         {num('seek', 'INTEGER', ints)} AS seek,
+         {num('start')} AS start,
+         {num('end')} AS "end",
+         CASE WHEN json_type(seg, '$.text') = 'VARCHAR' THEN json_extract_string(seg, '$.text') END AS text,
+         CASE WHEN json_type(seg, '$.tokens') = 'ARRAY' THEN try_cast(json_extract(seg, '$.tokens') AS INTEGER[]) END AS tokens,
+         {num('temperature')} AS temperature,
+         {num('avg_logprob')} AS avg_logprob,
+         {num('compression_ratio')} AS compression_ratio,
+         {num('no_speech_prob')} AS no_speech_prob
+  FROM raw_segs
+)"""
+
+
+_ALL_ROWS = "transcriptions"
+_CURRENT_ROWS = f"({LATEST_TRANSCRIPT_PER_PATH_SQL})"
+_CONVERSATION_ORDER = 'ORDER BY "end" NULLS FIRST, start NULLS FIRST, who, id NULLS FIRST, text NULLS FIRST'
+
+TRANSCRIPT_SEGMENT_ROWS_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT path, transcribed_at, who, language, id, seek, start, "end", text, tokens, temperature, avg_logprob,
+       compression_ratio, no_speech_prob FROM segs
+"""
+
+SEGMENT_CONVERSATION_COLUMNS_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT path, who, start, "end", text FROM segs
+"""
+
+LEFT_SEGMENT_ROWS_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT path, transcribed_at, who, id, seek, start, "end", text, tokens, temperature, avg_logprob, compression_ratio,
+       no_speech_prob FROM segs WHERE who = 'left'
+"""
+
+STACKED_SEGMENT_ROWS_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT transcribed_at, path, who, id, start, "end", text FROM segs
+"""
+
+ALL_SEGMENTS_IN_CONVERSATION_ORDER_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT path, who, id, start, "end", text, transcribed_at,
+       row_number() OVER (PARTITION BY path ORDER BY "end" NULLS FIRST, start NULLS FIRST, who, id NULLS FIRST,
+                          text NULLS FIRST, transcribed_at NULLS FIRST) AS seq
+FROM segs
+"""
+
+PER_ROW_CONVERSATION_SQL = _segment_rows_sql(_ALL_ROWS) + f"""
+SELECT path, transcribed_at, who, id, start, "end", text,
+       row_number() OVER (PARTITION BY rid {_CONVERSATION_ORDER}) AS seq
+FROM segs
+"""
+
+CURRENT_CONVERSATION_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+SELECT path, who, id, start, "end", text, language, row_number() OVER (PARTITION BY path {_CONVERSATION_ORDER}) AS seq
+FROM segs
+"""
+
+_TIMED = "start IS NOT NULL AND \"end\" IS NOT NULL AND NOT isnan(start) AND NOT isnan(\"end\") AND \"end\" >= start"
+
+SPEAKER_TALK_TIME_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+SELECT path, who, CAST(count(*) AS INTEGER) AS segments,
+       coalesce(sum(CASE WHEN {_TIMED} THEN "end" - start END), 0.0) AS talk_seconds,
+       sum(coalesce(len(tokens), 0)) AS tokens, min(start) AS first_start, max("end") AS last_end
+FROM segs GROUP BY path, who
+"""
+
+SILENT_SIDES_SQL = _segment_rows_sql(_CURRENT_ROWS) + """
+, counts AS (
+  SELECT s.path, s.who, count(g.rid) AS n
+  FROM sides s LEFT JOIN segs g ON g.rid = s.rid AND g.who = s.who
+  GROUP BY s.path, s.who
+)
+SELECT path, CASE WHEN sum(n) = 0 THEN 'both' WHEN sum(CASE WHEN who = 'left' THEN n END) = 0 THEN 'left' ELSE 'right' END AS silent
+FROM counts GROUP BY path HAVING min(n) = 0
+"""
+
+LOW_CONFIDENCE_SEGMENTS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY path {_CONVERSATION_ORDER}) AS seq FROM segs
+), flagged AS (
+  SELECT path, seq, who, id, text,
+         coalesce(avg_logprob < -1.0 AND NOT isnan(avg_logprob), false) AS low_logprob,
+         coalesce(compression_ratio > 2.4 AND NOT isnan(compression_ratio), false) AS repetitive,
+         coalesce(no_speech_prob > 0.6 AND NOT isnan(no_speech_prob), false) AS no_speech
+  FROM ordered
+)
+SELECT * FROM flagged WHERE low_logprob OR repetitive OR no_speech
+"""
+
+TRANSCRIPT_LANGUAGES_SQL = _segment_rows_sql(_CURRENT_ROWS) + """
+SELECT language, who, count(*) AS transcripts FROM objects GROUP BY language, who
+"""
+
+PARSED_SIDES_SQL = _segment_rows_sql(_ALL_ROWS) + """
+SELECT path, transcribed_at, who, true AS valid,
+       CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN json_extract_string(j, '$.text') END AS text,
+       language,
+       CASE WHEN json_type(j, '$.segments') = 'ARRAY' THEN CAST(json_array_length(j, '$.segments') AS INTEGER) END AS segments
+FROM objects WHERE present
+UNION ALL
+SELECT path, transcribed_at, who, false AS valid, NULL AS text, NULL AS language, NULL AS segments
+FROM sides WHERE present AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.rid = sides.rid AND o.who = sides.who)
+"""
+
+CALL_SCRIPTS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, lines AS (
+  SELECT path, who, regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS t,
+         row_number() OVER (PARTITION BY path {_CONVERSATION_ORDER}) AS seq
+  FROM segs
+)
+SELECT path, CAST(count(*) AS INTEGER) AS lines, string_agg(who || ': ' || t, chr(10) ORDER BY seq) AS script
+FROM lines WHERE t IS NOT NULL AND t <> '' GROUP BY path
+"""

@@ -1,6 +1,7 @@
 """Jobs compared with their reference SQL, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
+import math
 import os
 
 import duckdb
@@ -19,6 +20,18 @@ CASES = [
     (J.stale_transcripts, J.STALE_TRANSCRIPTS_SQL),
     (J.manifest_validation, J.MANIFEST_STATUS_SQL),
     (J.duplicate_recordings, J.DUPLICATE_RECORDINGS_SQL),
+    (J.transcript_segments, J.TRANSCRIPT_SEGMENT_ROWS_SQL),
+    (J.segments_project, J.SEGMENT_CONVERSATION_COLUMNS_SQL),
+    (J.segments_explode, J.LEFT_SEGMENT_ROWS_SQL),
+    (J.segments_union, J.STACKED_SEGMENT_ROWS_SQL),
+    (J.conversation_order, J.ALL_SEGMENTS_IN_CONVERSATION_ORDER_SQL),
+    (J.bronze_to_conversation, J.CURRENT_CONVERSATION_SQL),
+    (J.speaker_talk_time, J.SPEAKER_TALK_TIME_SQL),
+    (J.silent_sides, J.SILENT_SIDES_SQL),
+    (J.low_confidence_segments, J.LOW_CONFIDENCE_SEGMENTS_SQL),
+    (J.transcript_languages, J.TRANSCRIPT_LANGUAGES_SQL),
+    (J.transcript_parse, J.PARSED_SIDES_SQL),
+    (J.conversation_text, J.CALL_SCRIPTS_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
     (A.audio_scan, A.FILES_NAMED_48_WAV_SQL),
     (A.audio_count, A.COUNT_FILES_NAMED_48_WAV_SQL),
@@ -29,6 +42,8 @@ TABLES = ("recordings", "transcriptions", "manifest", "models", "pcm_clips")
 
 
 def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
         return round(v.timestamp() * 1_000_000)
     if isinstance(v, (bytes, bytearray, memoryview)):
