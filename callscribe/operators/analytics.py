@@ -71,86 +71,60 @@ def silent_sides(chosen: DataFrame) -> DataFrame:
 def crosstalk_overlaps(chosen: DataFrame) -> DataFrame:
     """Per path with timed segments on both sides: seconds both speak, and overlapping pairs.
 
-    Both measures are sweeps over the interval end points of one call, ordered by time, so
-    the cost grows as n log n in the number of segments, never with the number of pairs.
+    Both measures come from one sweep over the call's interval end points, sorted inside the
+    row: O(n log n) in the number of segments, never the number of pairs, and no shuffle.
+    The sweep keeps the number of open left and right segments; time with both open adds to
+    the overlap; at a left segment's end every right segment started before it is counted,
+    at its start every right segment already ended is taken off again, which leaves the
+    pairs with positive overlap. Event order at equal times: right end, left end, left start,
+    right start, so touching segments do not count.
     """
-    segs = tr.segments(chosen, keep=("path",)).select("path", "who", "start", "end")
-    timed = segs.where(
-        F.col("start").isNotNull() & F.col("end").isNotNull() & ~F.isnan("start") & ~F.isnan("end") & (F.col("end") >= F.col("start"))
-    )
-    sides_present = timed.groupBy("path").agg(
-        F.max(F.when(F.col("who") == "left", 1)).alias("_l"), F.max(F.when(F.col("who") == "right", 1)).alias("_r")
-    ).where((F.col("_l") == 1) & (F.col("_r") == 1)).select("path")
-
-    # Overlap length: coverage counts per side, summed between consecutive end points.
-    is_left = (F.col("who") == "left").cast("int")
-    is_right = (F.col("who") == "right").cast("int")
-    points = timed.select(
-        "path",
-        F.inline(
-            F.array(
-                F.struct(F.col("start").alias("t"), is_left.alias("dl"), is_right.alias("dr")),
-                F.struct(F.col("end").alias("t"), (-is_left).alias("dl"), (-is_right).alias("dr")),
-            )
-        ),
-    )
-    w = Window.partitionBy("path").orderBy("t", "dl", "dr").rowsBetween(Window.unboundedPreceding, 0)
-    swept = points.select(
-        "path",
-        "t",
-        F.sum("dl").over(w).alias("cl"),
-        F.sum("dr").over(w).alias("cr"),
-        F.lead("t").over(Window.partitionBy("path").orderBy("t", "dl", "dr")).alias("t_next"),
-    )
-    overlap = swept.groupBy("path").agg(
-        F.coalesce(
-            F.sum(F.when((F.col("cl") > 0) & (F.col("cr") > 0) & F.col("t_next").isNotNull(), F.col("t_next") - F.col("t"))),
-            F.lit(0.0),
-        ).alias("overlap_seconds")
-    )
+    arrays = _side_arrays(chosen)
 
-    # Pairs with positive overlap: for each left segment [s, e) of positive length, the right
-    # segments of positive length starting before e, minus those ending at or before s.
-    proper = timed.where(F.col("end") > F.col("start"))
-    # Event kinds, in tie order at equal times: right end, left end, left start, right start.
-    events = proper.select(
-        "path",
-        F.inline(
-            F.when(
-                F.col("who") == "right",
-                F.array(
-                    F.struct(F.col("end").alias("t"), F.lit(0).alias("kind")),
-                    F.struct(F.col("start").alias("t"), F.lit(3).alias("kind")),
+    def events(side: str, end_kind: int, start_kind: int) -> Column:
+        proper = F.filter(F.col(side), lambda s: _timed(s) & (s["end"] > s["start"]))
+        return F.flatten(
+            F.transform(
+                proper,
+                lambda s: F.array(
+                    F.struct(s["end"].alias("t"), F.lit(end_kind).alias("kind")),
+                    F.struct(s["start"].alias("t"), F.lit(start_kind).alias("kind")),
                 ),
-            ).otherwise(
-                F.array(
-                    F.struct(F.col("end").alias("t"), F.lit(1).alias("kind")),
-                    F.struct(F.col("start").alias("t"), F.lit(2).alias("kind")),
-                )
             )
-        ),
-    )
-    we = Window.partitionBy("path").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.select(
-        "path",
-        "kind",
-        F.sum((F.col("kind") == 3).cast("bigint")).over(we).alias("starts_before"),
-        F.sum((F.col("kind") == 0).cast("bigint")).over(we).alias("ends_before"),
-    )
-    pairs = counted.groupBy("path").agg(
-        (
-            F.coalesce(F.sum(F.when(F.col("kind") == 1, F.col("starts_before"))), F.lit(0))
-            - F.coalesce(F.sum(F.when(F.col("kind") == 2, F.col("ends_before"))), F.lit(0))
-        ).cast("bigint").alias("overlapping_pairs")
-    )
-    return (
-        sides_present.join(overlap, "path", "left")
-        .join(pairs, "path", "left")
-        .select(
-            "path",
-            F.coalesce("overlap_seconds", F.lit(0.0)).alias("overlap_seconds"),
-            F.coalesce("overlapping_pairs", F.lit(0).cast("bigint")).alias("overlapping_pairs"),
         )
+
+    sweep = F.sort_array(F.concat(events("left", 1, 2), events("right", 0, 3)))
+    start = F.struct(
+        F.lit(0).alias("open_l"),
+        F.lit(0).alias("open_r"),
+        F.lit(None).cast("double").alias("prev"),
+        F.lit(0.0).alias("overlap"),
+        F.lit(0).cast("bigint").alias("starts_r"),
+        F.lit(0).cast("bigint").alias("ends_r"),
+        F.lit(0).cast("bigint").alias("pairs"),
+    )
+
+    def step(acc: Column, e: Column) -> Column:
+        kind = e["kind"]
+        both_open = (acc["open_l"] > 0) & (acc["open_r"] > 0)
+        return F.struct(
+            (acc["open_l"] + F.when(kind == 2, 1).when(kind == 1, -1).otherwise(0)).alias("open_l"),
+            (acc["open_r"] + F.when(kind == 3, 1).when(kind == 0, -1).otherwise(0)).alias("open_r"),
+            e["t"].alias("prev"),
+            (acc["overlap"] + F.when(both_open, e["t"] - acc["prev"]).otherwise(F.lit(0.0))).alias("overlap"),
+            (acc["starts_r"] + (kind == 3).cast("bigint")).alias("starts_r"),
+            (acc["ends_r"] + (kind == 0).cast("bigint")).alias("ends_r"),
+            (
+                acc["pairs"]
+                + F.when(kind == 1, acc["starts_r"]).when(kind == 2, -acc["ends_r"]).otherwise(F.lit(0).cast("bigint"))
+            ).alias("pairs"),
+        )
+
+    swept = arrays.where(
+        (F.size(F.filter("left", _timed)) > 0) & (F.size(F.filter("right", _timed)) > 0)
+    ).select("path", F.aggregate(sweep, start, step).alias("_r"))
+    return swept.select(
+        "path", F.col("_r.overlap").alias("overlap_seconds"), F.col("_r.pairs").cast("bigint").alias("overlapping_pairs")
     )
 
 

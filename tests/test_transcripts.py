@@ -92,13 +92,15 @@ def test_latest_per_path_picks_latest_version(stored):
 def test_number_within_matches_sorted_rank(spark):
     data = [("hot", float(i % 7), i) for i in range(400)] + [("cold", 1.0, 1), ("cold", 0.5, 2)]
     df = spark.createDataFrame(data, "path string, end double, id int")
-    got = number_within(df, "path", [F.col("end").asc_nulls_first(), F.col("id").asc_nulls_first()], "seq", 5)
-    by_path = {}
-    for r in got.collect():
-        by_path.setdefault(r.path, []).append((r.seq, r.end, r.id))
-    for path, rows in by_path.items():
-        assert [seq for seq, _e, _i in sorted(rows)] == list(range(1, len(rows) + 1))
-        assert [(e, i) for _s, e, i in sorted(rows)] == sorted((e, i) for _s, e, i in rows)
+    order = [F.col("end").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    for limit in (10, 10**9):
+        got = number_within(df, "path", order, "seq", 5, max_window_group_rows=limit)
+        by_path = {}
+        for r in got.collect():
+            by_path.setdefault(r.path, []).append((r.seq, r.end, r.id))
+        for path, rows in by_path.items():
+            assert [seq for seq, _e, _i in sorted(rows)] == list(range(1, len(rows) + 1))
+            assert [(e, i) for _s, e, i in sorted(rows)] == sorted((e, i) for _s, e, i in rows)
 
 
 def test_crosstalk_matches_brute_force(spark):
