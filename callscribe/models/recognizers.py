@@ -9,6 +9,9 @@ Backends:
 * ``mlflow``: a stored model addressed by a ``runs:/`` or ``models:/`` URI.
 * ``energy``: voice-activity segmentation by frame energy. It finds when each channel speaks
   and emits timed segments without words. It needs no model weights.
+* ``factory``: any recognizer of your own, named as ``"module:callable"`` in ``factory``; the
+  callable receives the spec and returns an object with ``transcribe(waveform) -> dict``. The
+  module must be importable on the workers.
 * ``auto`` (default): ``whisper`` when the package is installed, otherwise ``energy``. The
   backend actually used is recorded in :meth:`RecognizerSpec.label`.
 """
@@ -34,11 +37,14 @@ class RecognizerSpec:
     sample_rate: int = 16000
     device: str | None = None
     uri: str | None = None
+    factory: str | None = None
 
     def resolved(self) -> RecognizerSpec:
         """The spec with ``auto`` replaced by the backend this machine can run."""
         if self.backend != "auto":
             return self
+        if self.factory:
+            return replace(self, backend="factory")
         if self.uri and self.uri.startswith(("runs:/", "models:/")) and _installed("mlflow"):
             return replace(self, backend="mlflow")
         if _installed("whisper"):
@@ -48,8 +54,8 @@ class RecognizerSpec:
     def label(self) -> str:
         """How the transcripts were made: the URI or size, and the backend when not Whisper."""
         spec = self.resolved()
-        name = spec.uri or spec.size
-        return name if spec.backend in ("whisper", "mlflow") else f"{name} ({spec.backend})"
+        name = spec.uri or (spec.factory if spec.backend == "factory" else spec.size)
+        return name if spec.backend in ("whisper", "mlflow", "factory") else f"{name} ({spec.backend})"
 
 
 def _installed(module: str) -> bool:
@@ -148,6 +154,9 @@ def load(spec: RecognizerSpec):
             model = MlflowRecognizer(spec.uri, spec.device, spec.sample_rate)
         elif spec.backend == "energy":
             model = EnergySegmenter(spec.sample_rate)
+        elif spec.backend == "factory":
+            module, _, attr = (spec.factory or "").partition(":")
+            model = getattr(importlib.import_module(module), attr)(spec)
         else:
             raise ValueError(f"unknown recognizer backend {spec.backend!r}")
         _CACHE[spec] = model
