@@ -401,3 +401,55 @@ CALL_SCRIPTS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
 SELECT path, CAST(count(*) AS INTEGER) AS lines, string_agg(who || ': ' || t, chr(10) ORDER BY seq) AS script
 FROM lines WHERE t IS NOT NULL AND t <> '' GROUP BY path
 """
+
+
+def _wrong_type(doc: str, field: str, allowed: str) -> str:
+    return f"coalesce(json_type({doc}, '$.{field}'), 'NULL') NOT IN ({allowed}, 'NULL')"
+
+
+_NUMBER = "'DOUBLE', 'BIGINT', 'UBIGINT'"
+_INTEGER = "'BIGINT', 'UBIGINT'"
+_BAD_SEGMENT = " OR ".join(
+    [
+        "json_type(s) <> 'OBJECT'",
+        _wrong_type("s", "id", _INTEGER),
+        _wrong_type("s", "seek", _INTEGER),
+        *[_wrong_type("s", f, _NUMBER) for f in ("start", "end", "temperature", "avg_logprob", "compression_ratio", "no_speech_prob")],
+        _wrong_type("s", "text", "'VARCHAR'"),
+        _wrong_type("s", "tokens", "'ARRAY'"),
+        "coalesce(list_bool_or([json_type(x) NOT IN ('BIGINT', 'UBIGINT') FOR x IN json_extract(s, '$.tokens[*]')]), false)",
+    ]
+)
+
+TRANSCRIPT_STATUS_SQL = f"""
+WITH src AS (SELECT *, row_number() OVER () AS rid FROM transcriptions),
+sides AS (
+  SELECT path, transcribed_at, 'left' AS who, transcription[1] AS j,
+         coalesce(len(transcription) >= 1, false) AS present, coalesce(len(transcription) > 2, false) AS extra FROM src
+  UNION ALL
+  SELECT path, transcribed_at, 'right' AS who, transcription[2] AS j,
+         coalesce(len(transcription) >= 2, false) AS present, coalesce(len(transcription) > 2, false) AS extra FROM src
+),
+pre AS (
+  SELECT *, CASE WHEN NOT present THEN 'missing' WHEN j IS NULL THEN 'null'
+                 WHEN regexp_matches(j, '^\\s*$') THEN 'blank' WHEN NOT json_valid(j) THEN 'malformed' END AS early
+  FROM sides
+),
+valid AS (SELECT * FROM pre WHERE early IS NULL),
+objs AS (SELECT * FROM valid WHERE json_type(j) = 'OBJECT'),
+checked AS (
+  SELECT *,
+         CASE WHEN coalesce(json_type(j, '$.segments'), 'NULL') <> 'ARRAY' THEN 'no_segments'
+              WHEN {_wrong_type("j", "text", "'VARCHAR'")} OR {_wrong_type("j", "language", "'VARCHAR'")}
+                OR coalesce(list_bool_or([{_BAD_SEGMENT} FOR s IN json_extract(j, '$.segments[*]')]), false)
+                THEN 'bad_field'
+              WHEN json_array_length(j, '$.segments') = 0 THEN 'silent'
+              ELSE 'ok' END AS status
+  FROM objs
+)
+SELECT path, transcribed_at, who, early AS status, extra FROM pre WHERE early IS NOT NULL
+UNION ALL
+SELECT path, transcribed_at, who, 'malformed' AS status, extra FROM valid WHERE json_type(j) <> 'OBJECT'
+UNION ALL
+SELECT path, transcribed_at, who, status, extra FROM checked
+"""

@@ -32,6 +32,7 @@ CASES = [
     (J.transcript_languages, J.TRANSCRIPT_LANGUAGES_SQL),
     (J.transcript_parse, J.PARSED_SIDES_SQL),
     (J.conversation_text, J.CALL_SCRIPTS_SQL),
+    (J.transcript_json_validation, J.TRANSCRIPT_STATUS_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
     (A.audio_scan, A.FILES_NAMED_48_WAV_SQL),
     (A.audio_count, A.COUNT_FILES_NAMED_48_WAV_SQL),
