@@ -239,3 +239,52 @@ def time_bounds_check(stored: DataFrame, durations: DataFrame) -> DataFrame:
     return segs.select(
         "path", "transcribed_at", "who", "id", "start", "end", "duration_s", problem.alias("problem")
     ).where(F.col("problem").isNotNull())
+
+
+def response_latency(chosen: DataFrame) -> DataFrame:
+    """Turn-taking: how quickly each side answers the other.
+
+    A call's timed segments are taken in order of start (then end, side, id). Where a segment's
+    side differs from the previous segment's, it is a response by its side, and its latency is
+    its start minus the previous segment's end (negative when it began before the other side
+    finished: an interruption). Per path and responding side: responses, mean, median (lower),
+    least and greatest latency in seconds, and interruptions. Computed inside each row.
+    """
+    arrays = _side_arrays(chosen)
+
+    def tagged(side: str) -> Column:
+        return F.transform(
+            F.filter(F.col(side), _timed),
+            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(side).alias("who"), s["id"].alias("id")),
+        )
+
+    ordered = F.sort_array(F.concat(tagged("left"), tagged("right")))
+    n = F.greatest(F.size(ordered) - 1, F.lit(0))
+    steps = F.zip_with(
+        F.slice(ordered, 1, n),
+        F.slice(ordered, 2, n),
+        lambda a, b: F.struct(b["who"].alias("who"), (b["start"] - a["end"]).alias("latency"), (a["who"] != b["who"]).alias("turn")),
+    )
+    with_turns = arrays.select("path", F.filter(steps, lambda x: x["turn"]).alias("_t"))
+    per_side = with_turns.select(
+        "path",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(side).alias("who"), F.transform(F.filter("_t", lambda x: x["who"] == side), lambda x: x["latency"]).alias("lat"))
+                    for side in SIDES
+                ]
+            )
+        ),
+    ).where(F.size("lat") > 0)
+    lat = F.col("lat")
+    return per_side.select(
+        "path",
+        "who",
+        F.size(lat).cast("int").alias("responses"),
+        (F.aggregate(lat, F.lit(0.0), lambda acc, x: acc + x) / F.size(lat)).alias("mean_latency_s"),
+        F.element_at(F.sort_array(lat), ((F.size(lat) + 1) / 2).cast("int")).alias("median_latency_s"),
+        F.array_min(lat).alias("min_latency_s"),
+        F.array_max(lat).alias("max_latency_s"),
+        F.size(F.filter(lat, lambda x: x < 0)).cast("int").alias("interruptions"),
+    )

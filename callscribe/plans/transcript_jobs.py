@@ -453,3 +453,24 @@ SELECT path, transcribed_at, who, 'malformed' AS status, extra FROM valid WHERE
 UNION ALL
 SELECT path, transcribed_at, who, status, extra FROM checked
 """
+
+
+def response_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per call and side: how quickly that side answers the other, from the current transcripts."""
+    return analytics.response_latency(_current(spark, base_dir))
+
+
+RESPONSE_LATENCY_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, timed AS (
+  SELECT path, who, start, "end",
+         lag(who) OVER w AS prev_who, lag("end") OVER w AS prev_end
+  FROM segs WHERE {_TIMED}
+  WINDOW w AS (PARTITION BY path ORDER BY start, "end", who, id NULLS FIRST)
+), responses AS (
+  SELECT path, who, start - prev_end AS latency FROM timed WHERE prev_who IS NOT NULL AND prev_who <> who
+)
+SELECT path, who, CAST(count(*) AS INTEGER) AS responses, avg(latency) AS mean_latency_s,
+       quantile_disc(latency, 0.5) AS median_latency_s, min(latency) AS min_latency_s, max(latency) AS max_latency_s,
+       CAST(sum(CASE WHEN latency < 0 THEN 1 ELSE 0 END) AS INTEGER) AS interruptions
+FROM responses GROUP BY path, who
+"""

@@ -33,6 +33,7 @@ CASES = [
     (J.transcript_parse, J.PARSED_SIDES_SQL),
     (J.conversation_text, J.CALL_SCRIPTS_SQL),
     (J.transcript_json_validation, J.TRANSCRIPT_STATUS_SQL),
+    (J.response_latency, J.RESPONSE_LATENCY_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
     (A.audio_scan, A.FILES_NAMED_48_WAV_SQL),
     (A.audio_count, A.COUNT_FILES_NAMED_48_WAV_SQL),

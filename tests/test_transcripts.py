@@ -155,3 +155,25 @@ def test_dedup_and_upsert_idempotent(spark, stored):
     once = corpus.upsert_latest(None, stored)
     twice = corpus.upsert_latest(once, stored)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_response_latency_matches_brute_force(spark):
+    left = [seg(0, 0.0, 2.0, "a"), seg(1, 5.0, 6.0, "b"), seg(2, 6.5, 7.0, "c"), seg(3, 9.0, 8.0, "reversed")]
+    right = [seg(0, 2.5, 4.0, "x"), seg(1, 5.5, 8.0, "y"), seg(2, 10.0, 11.0, "z")]
+    df = spark.createDataFrame([("p", T0, 1, [tj(left), tj(right)], None, T0)], BRONZE_SCHEMA)
+    got = {r.who: r for r in analytics.response_latency(df).collect()}
+    timed = sorted(
+        [(s["start"], s["end"], "left", s["id"]) for s in left if s["end"] >= s["start"]]
+        + [(s["start"], s["end"], "right", s["id"]) for s in right if s["end"] >= s["start"]]
+    )
+    lat = {"left": [], "right": []}
+    for a, b in zip(timed, timed[1:]):
+        if a[2] != b[2]:
+            lat[b[2]].append(b[0] - a[1])
+    for who, values in lat.items():
+        row = got[who]
+        assert row.responses == len(values)
+        assert row.mean_latency_s == pytest.approx(sum(values) / len(values))
+        assert row.median_latency_s == pytest.approx(sorted(values)[(len(values) + 1) // 2 - 1])
+        assert (row.min_latency_s, row.max_latency_s) == pytest.approx((min(values), max(values)))
+        assert row.interruptions == sum(v < 0 for v in values)
