@@ -115,3 +115,16 @@ def test_resample_down_and_length():
     inner = slice(320, len(y) - 320)
     assert np.sqrt(np.mean((y[inner] - ideal[inner]) ** 2)) / 32768 < 0.01
     assert np.array_equal(resample(x, 16000, 16000), x)
+
+
+def test_polyphase_path_equals_general_path(monkeypatch):
+    import callscribe.functions.resample as r
+
+    x = np.random.default_rng(3).standard_normal(3 * 8000 + 11) * 5000
+    for src, dst in [(8000, 16000), (48000, 16000), (24000, 16000), (16000, 8000)]:
+        fast = r.resample(x, src, dst)
+        monkeypatch.setattr(r, "MAX_POLYPHASE_CALLS", 0)
+        general = r.resample(x, src, dst)
+        monkeypatch.setattr(r, "MAX_POLYPHASE_CALLS", 64)
+        assert len(fast) == len(general)
+        assert np.max(np.abs(fast - general)) < 0.05
