@@ -34,12 +34,21 @@ def _map(df: DataFrame, columns: Sequence[str], fn, schema: str) -> DataFrame:
     return df.select(*columns).mapInPandas(fn, schema)
 
 
+# Output rows handed back to Spark at a time: decoded audio can be larger than its input, so
+# results are not held for a whole input batch (whose size Spark already bounds).
+FLUSH_ROWS = 16
+
+
 def _rows(batches: Iterator[pd.DataFrame], per_row, columns: Sequence[str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out: list[dict] = []
         for values in zip(*[batch[c] for c in batch.columns]):
             out.extend(per_row(*values))
-        yield pd.DataFrame(out, columns=list(columns))
+            if len(out) >= FLUSH_ROWS:
+                yield pd.DataFrame(out, columns=list(columns))
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=list(columns))
 
 
 def _bytes(content) -> bytes | None:
