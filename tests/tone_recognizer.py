@@ -38,3 +38,16 @@ class ToneRecognizer:
                                  text=data.decode("utf-8", errors="replace"), tokens=list(data), temperature=0.0,
                                  avg_logprob=0.0, compression_ratio=1.0, no_speech_prob=0.0))
         return {"text": " ".join(s["text"] for s in segments), "segments": segments, "language": "und"}
+
+
+class CountingRecognizer(ToneRecognizer):
+    """The tone recognizer that also appends one line per call to the file named by ``spec.uri``."""
+
+    def __init__(self, spec):
+        super().__init__(spec)
+        self.log = spec.uri
+
+    def transcribe(self, waveform):
+        with open(self.log, "a") as fh:
+            fh.write(f"{len(waveform)}\n")
+        return super().transcribe(waveform)
