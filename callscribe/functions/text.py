@@ -10,7 +10,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,26 @@ def normalized(col: str | Column, collapse_space: bool = True) -> Column:
     return _normalize_spaced(c) if collapse_space else _normalize_folded(c)
 
 
+# White space as Python's str methods see it, restricted to ASCII (Java's \s plus \x1c-\x1f).
+_ASCII_SPACE_RUN = r"[\s\x1c-\x1f]+"
+
+
+def with_normalized(df: DataFrame, column: str, out: str, collapse_space: bool = True) -> DataFrame:
+    """Add ``out``: ``column`` NFC-normalized and case-folded (white space collapsed if asked).
+
+    For ASCII text NFC changes nothing and case folding is lowercasing, so those rows are
+    normalized by Spark itself; only rows holding other characters go through Python.
+    """
+    c = F.col(column)
+    ascii_only = c.rlike(r"^[\x00-\x7F]*$")
+    jvm = F.lower(c)
+    if collapse_space:
+        jvm = F.regexp_replace(F.regexp_replace(jvm, _ASCII_SPACE_RUN, " "), r"^ | $", "")
+    fast = df.where(ascii_only).withColumn(out, jvm)
+    slow = df.where(~ascii_only | c.isNull()).withColumn(out, normalized(c, collapse_space))
+    return fast.unionByName(slow)
+
+
 # A word: a maximal run of Unicode letters, marks and digits, with single apostrophes allowed
 # between such runs (Java regular expression, evaluated by Spark).
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}\p{M}\p{N}]+)*"

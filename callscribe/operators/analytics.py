@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscribe.functions.text import WORD_PATTERN, normalize, normalized
+from callscribe.functions.text import WORD_PATTERN, normalize, with_normalized
 from callscribe.operators import transcripts as tr
 from callscribe.schemas import SEGMENT_SCHEMA, SIDES
 
@@ -153,8 +153,9 @@ def phrase_search(chosen: DataFrame, phrase: str = "account number") -> DataFram
     """Segments containing ``phrase``, ignoring case, accent encoding and spacing."""
     needle = normalize(phrase) or ""
     rows = tr.conversation(chosen, keep=("path",), columns=("who", "id", "start", "end", "text"))
-    hit = F.coalesce(F.locate(needle, normalized("text")) > 0, F.lit(False)) if needle else F.lit(True)
-    return rows.where(hit).select("path", "seq", "who", "id", "start", "end", "text")
+    if needle:
+        rows = with_normalized(rows, "text", "_norm").where(F.coalesce(F.locate(needle, F.col("_norm")) > 0, F.lit(False)))
+    return rows.select("path", "seq", "who", "id", "start", "end", "text")
 
 
 def _above(x: Column, limit: float) -> Column:
@@ -193,8 +194,8 @@ def word_counts(chosen: DataFrame) -> DataFrame:
     Counted in two aggregations, (word, path) then word, each combining partially before its
     shuffle, so a very common word never gathers its rows in one task.
     """
-    segs = tr.segments(chosen, keep=("path",)).select("path", "text")
-    words = segs.select("path", F.explode(F.regexp_extract_all(normalized("text", collapse_space=False), F.lit(WORD_PATTERN), 0)).alias("word"))
+    segs = with_normalized(tr.segments(chosen, keep=("path",)).select("path", "text"), "text", "_norm", collapse_space=False)
+    words = segs.select("path", F.explode(F.regexp_extract_all("_norm", F.lit(WORD_PATTERN), 0)).alias("word"))
     per_call = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
     return per_call.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("calls")

@@ -177,3 +177,14 @@ def test_response_latency_matches_brute_force(spark):
         assert row.median_latency_s == pytest.approx(sorted(values)[(len(values) + 1) // 2 - 1])
         assert (row.min_latency_s, row.max_latency_s) == pytest.approx((min(values), max(values)))
         assert row.interruptions == sum(v < 0 for v in values)
+
+
+def test_normalization_fast_path_matches_python(spark):
+    from callscribe.functions.text import normalize, with_normalized
+
+    # Made-up texts covering ASCII, German sharp s, decomposed accents and odd spacing.
+    texts = ["  Account  NUMBER\t", "Straße", "Café au lait", "e\u0301te\u0301", "\x1cspaced\x1f out ", None, ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    for collapse in (True, False):
+        got = {r.i: r.n for r in with_normalized(df, "text", "n", collapse).collect()}
+        assert got == {i: normalize(t, collapse) for i, t in enumerate(texts)}
