@@ -114,7 +114,9 @@ def recording_arrivals_daily(recordings: DataFrame, target: str, checkpoint: str
     The running totals live in the query's state store (one entry per day), and every
     micro-batch replaces the table at ``target`` with the complete totals.
     """
-    daily = recordings.groupBy(F.to_date(F.col("modificationTime")).alias("day")).agg(
+    # The UTC day, from epoch microseconds, so the session's time zone does not move files.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("modificationTime")) / 86_400_000_000).cast("int"))
+    daily = recordings.groupBy(utc_day.alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("files"), F.sum("length").cast("bigint").alias("bytes")
     )
 
