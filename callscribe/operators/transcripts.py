@@ -215,11 +215,13 @@ def latest_per_path(df: DataFrame, columns: Sequence[str] = tuple(BRONZE_COLUMNS
     (an always-on line with a row per snapshot) is reduced in every task before the shuffle and
     never gathered into a single task.
     """
-    others = [c for c in columns if c != "path"]
+    others = [c for c in columns if c not in ("path", "modificationTime", "transcribed_at")]
     picked = df.groupBy("path").agg(
-        F.max_by(F.struct(*others), F.struct("modificationTime", "transcribed_at")).alias("_r")
+        F.max_by(F.struct(*others), F.struct("modificationTime", "transcribed_at")).alias("_r"),
+        F.max(F.struct("modificationTime", "transcribed_at")).alias("_k"),
     )
-    return picked.select("path", *[F.col("_r")[c].alias(c) for c in others])
+    picked = picked.select("path", "_r.*", "_k.*")
+    return picked.select(*columns)
 
 
 def to_json_text(parsed: str | Column) -> Column:

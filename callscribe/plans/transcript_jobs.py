@@ -23,8 +23,11 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current stored transcript of every file: latest modification, then latest run."""
-    return tr.latest_per_path(_stored(spark, base_dir))
+    """The current stored transcript of every file: latest modification, then latest run.
+
+    Only the columns the analytics read travel through the shuffle that picks it.
+    """
+    return tr.latest_per_path(_stored(spark, base_dir), ("path", "modificationTime", "transcribed_at", "transcription"))
 
 
 def transcript_channels(spark: SparkSession, base_dir: str) -> DataFrame:
