@@ -1,18 +1,22 @@
 """Recordings that are copies of each other: byte-identical, or another recording with its
 beginning cut off, and the families these links form.
 
-A trim B of an original A ends exactly as A does, so every decodable recording is keyed by its
-coding and a hash of its last 1,000 frames. Recordings are first collapsed to distinct contents
-(many byte-identical copies become one candidate), candidates are paired only inside a key,
-and every pair is verified exactly by hashing A's samples from frame k on.
+A trim B of an original A equals A from some frame k to A's end, so k = frames(A) - frames(B).
+Candidates are found with content-defined anchors: a rolling hash over 256-frame windows marks
+about one position in 4,096, skipping windows that do not change. Anchors depend only on the
+window's content, so every anchor of B is also an anchor of A. Each recording publishes its
+distinct anchor keys; a possible copy looks up only its first anchor, which lies in its own
+beginning, so recordings that merely share an ending (silence, a closing prompt) do not pair
+up. Byte-identical contents are collapsed before any join, and every candidate is verified
+exactly by hashing A's samples from frame k on. Copies too short to hold an anchor fall back to
+a key on their last 1,000 frames.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import struct
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +25,49 @@ from callscribe.functions import wav
 from callscribe.operators.corpus import duplicate_recordings
 from callscribe.session import cut_lineage, ship_package
 
-TAIL_FRAMES = 1000
+MIN_COPY_FRAMES = 1000
+ANCHOR_WINDOW = 256
+ANCHOR_SPACING = 4096
 BROADCAST_ROWS = 100_000
 
-_FP_SCHEMA = "path string, coding string, frames bigint, sample_rate int, tail string, data_sha string"
+_FP_SCHEMA = (
+    "path string, coding string, frames bigint, sample_rate int, tail string, data_sha string, "
+    "probe bigint, anchors array<bigint>"
+)
+
+_U64 = np.uint64
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finalizer that spreads every input bit over the output (splitmix64's)."""
+    x = x + _U64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> _U64(27))) * _U64(0x94D049BB133111EB)
+    return x ^ (x >> _U64(31))
+
+
+def anchor_keys(raw: bytes, frame_bytes: int) -> np.ndarray:
+    """Keys of the anchor windows of one recording's sample bytes, in position order."""
+    frames = len(raw) // frame_bytes
+    if frames < ANCHOR_WINDOW:
+        return np.empty(0, dtype=np.int64)
+    a = np.frombuffer(raw, dtype=np.uint8, count=frames * frame_bytes).reshape(frames, frame_bytes)
+    with np.errstate(over="ignore"):
+        weights = _mix(np.arange(1, frame_bytes + 1, dtype=np.uint64))
+        v = _mix((a.astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64))
+        c = np.concatenate(([_U64(0)], np.cumsum(v, dtype=np.uint64)))
+        sums = c[ANCHOR_WINDOW:] - c[:-ANCHOR_WINDOW]
+        keys = _mix(sums)
+    changed = np.concatenate(([0], np.any(a[1:] != a[:-1], axis=1).astype(np.int64)))
+    cc = np.cumsum(changed)
+    # Window ending at p (p >= W-1) changes inside when cc[p] - cc[p-W+1] > 0.
+    moving = (cc[ANCHOR_WINDOW - 1 :] - cc[: frames - ANCHOR_WINDOW + 1]) > 0
+    hits = (keys % _U64(ANCHOR_SPACING) == 0) & moving
+    return keys[hits].view(np.int64)
 
 
 def _fingerprint(batches):
+    cols = ["path", "coding", "frames", "sample_rate", "tail", "data_sha", "probe", "anchors"]
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
@@ -39,11 +79,13 @@ def _fingerprint(batches):
                 continue
             fb = info.frame_bytes
             raw = buf[info.data_offset : info.data_offset + info.frames * fb]
-            tail = hashlib.sha256(raw[-TAIL_FRAMES * fb :]).hexdigest() if info.frames >= TAIL_FRAMES else None
+            tail = hashlib.sha256(raw[-MIN_COPY_FRAMES * fb :]).hexdigest() if info.frames >= MIN_COPY_FRAMES else None
+            keys = anchor_keys(raw, fb)
             coding = f"{info.codec}/{info.sample_rate}/{info.channels}/{info.bits_per_sample}"
             out.append(dict(path=path, coding=coding, frames=info.frames, sample_rate=info.sample_rate, tail=tail,
-                            data_sha=hashlib.sha256(raw).hexdigest()))
-        yield pd.DataFrame(out, columns=["path", "coding", "frames", "sample_rate", "tail", "data_sha"])
+                            data_sha=hashlib.sha256(raw).hexdigest(), probe=int(keys[0]) if len(keys) else None,
+                            anchors=sorted(set(int(k) for k in keys))))
+        yield pd.DataFrame(out, columns=cols)
 
 
 def _suffix_hashes(batches):
@@ -60,23 +102,46 @@ def _suffix_hashes(batches):
 
 
 def fingerprints(recordings: DataFrame) -> DataFrame:
+    """Per decodable recording: coding, frames, content hashes, first anchor and anchor keys."""
     ship_package(recordings.sparkSession)
     return recordings.select("path", "content").mapInPandas(_fingerprint, _FP_SCHEMA)
 
 
 def trimmed_copies(recordings: DataFrame) -> DataFrame:
     """Pairs (original A, copy B) where B equals A from frame k > 0 to its end (B >= 1,000 frames)."""
-    fp = cut_lineage(fingerprints(recordings).where(F.col("tail").isNotNull()))
-    contents = fp.groupBy("coding", "tail", "frames", "data_sha").agg(
-        F.min("path").alias("rep"), F.first("sample_rate").alias("sample_rate")
+    fp = cut_lineage(fingerprints(recordings))
+    contents = cut_lineage(
+        fp.groupBy("coding", "data_sha").agg(
+            F.min("path").alias("rep"),
+            F.first("frames").alias("frames"),
+            F.first("sample_rate").alias("sample_rate"),
+            F.first("tail").alias("tail"),
+            F.first("probe").alias("probe"),
+            F.first("anchors").alias("anchors"),
+        )
+    )
+    originals = contents.select(
+        "coding", F.col("data_sha").alias("a_sha"), F.col("frames").alias("a_frames"), F.col("rep").alias("a_rep"),
+        "sample_rate", "tail", "anchors",
+    )
+    copies_ = contents.where(F.col("frames") >= MIN_COPY_FRAMES).select(
+        "coding", F.col("data_sha").alias("b_sha"), F.col("frames").alias("b_frames"), "probe", "tail"
     )
-    a = contents.select(
-        "coding", "tail", F.col("frames").alias("a_frames"), F.col("data_sha").alias("a_sha"), F.col("rep").alias("a_rep"),
-        "sample_rate",
+    by_anchor = copies_.where(F.col("probe").isNotNull()).select("coding", "b_sha", "b_frames", F.col("probe").alias("key")).join(
+        originals.select("coding", "a_sha", "a_frames", "a_rep", "sample_rate", F.explode("anchors").alias("key")),
+        ["coding", "key"],
     )
-    b = contents.select("coding", "tail", F.col("frames").alias("b_frames"), F.col("data_sha").alias("b_sha"))
-    candidates = a.join(b, ["coding", "tail"]).where(F.col("a_frames") > F.col("b_frames")).withColumn(
-        "k", F.col("a_frames") - F.col("b_frames")
+    by_tail = copies_.where(F.col("probe").isNull() & F.col("tail").isNotNull()).select("coding", "b_sha", "b_frames", "tail").join(
+        originals.where(F.col("tail").isNotNull()).select("coding", "a_sha", "a_frames", "a_rep", "sample_rate", "tail"),
+        ["coding", "tail"],
+    )
+    cols = ["a_sha", "a_rep", "a_frames", "sample_rate", "b_sha", "b_frames"]
+    candidates = (
+        by_anchor.select(*cols)
+        .unionByName(by_tail.select(*cols))
+        .where(F.col("a_frames") > F.col("b_frames"))
+        .dropDuplicates(["a_sha", "b_sha"])
+        .withColumn("k", F.col("a_frames") - F.col("b_frames"))
     )
     candidates = cut_lineage(candidates)
     wanted = candidates.groupBy("a_rep").agg(F.array_distinct(F.collect_list("k")).alias("offsets"))
@@ -87,12 +152,12 @@ def trimmed_copies(recordings: DataFrame) -> DataFrame:
     )
     ship_package(recordings.sparkSession)
     hashed = sources.mapInPandas(_suffix_hashes, "path string, k bigint, suffix_sha string")
-    verified = candidates.join(
-        hashed.withColumnRenamed("path", "a_rep"), ["a_rep", "k"]
-    ).where(F.col("suffix_sha") == F.col("b_sha"))
-    members_a = fp.select(F.col("path").alias("original_path"), F.col("data_sha").alias("a_sha"), "coding", "tail")
-    members_b = fp.select(F.col("path").alias("copy_path"), F.col("data_sha").alias("b_sha"), "coding", "tail")
-    pairs = verified.join(members_a, ["a_sha", "coding", "tail"]).join(members_b, ["b_sha", "coding", "tail"])
+    verified = candidates.join(hashed.withColumnRenamed("path", "a_rep"), ["a_rep", "k"]).where(
+        F.col("suffix_sha") == F.col("b_sha")
+    )
+    members_a = fp.select(F.col("path").alias("original_path"), F.col("data_sha").alias("a_sha"))
+    members_b = fp.select(F.col("path").alias("copy_path"), F.col("data_sha").alias("b_sha"))
+    pairs = verified.join(members_a, "a_sha").join(members_b, "b_sha")
     return pairs.select(
         "original_path",
         "copy_path",

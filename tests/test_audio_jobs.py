@@ -173,3 +173,29 @@ def test_export_writes_exact_bytes_and_rejects_collisions(recordings, scratch):
     assert not any(name.startswith("_staging") for name in os.listdir(os.path.join(scratch, "out")))
     assert out["file:/r/4801.wav"].written and out["file:/r/48/copy.wav"].written
     assert out["file:/r/empty.wav"].out_path.endswith("/empty.wav")
+
+
+def test_anchors_of_a_trim_are_anchors_of_its_original():
+    rng = np.random.default_rng(5)
+    original = rng.integers(-3000, 3000, size=(40000, 2)).astype("<i2").tobytes()
+    keys = set(copies.anchor_keys(original, 4).tolist())
+    for k in (1, 777, 12345):
+        trimmed = copies.anchor_keys(original[k * 4 :], 4)
+        assert len(trimmed) > 0 and set(trimmed.tolist()) <= keys
+    silence = np.zeros((40000, 2), dtype="<i2").tobytes()
+    assert len(copies.anchor_keys(silence, 4)) == 0
+
+
+def test_shared_endings_are_not_copies(spark):
+    rng = np.random.default_rng(9)
+    ending = rng.integers(-2000, 2000, size=(16000, 1))
+    rows = []
+    for i in range(5):
+        call = np.concatenate([rng.integers(-2000, 2000, size=(12000 + 100 * i, 1)), ending])
+        content = wav.encode_pcm16(call, 8000)
+        rows.append((f"file:/r/{i}.wav", T0, len(content), content))
+    last = rows[-1][3]
+    cut = wav.trim_frames(last, wav.parse_header(last), 5000)
+    rows.append(("file:/r/cut.wav", T0, len(cut), cut))
+    pairs = {(r.original_path, r.copy_path, r.offset_frames) for r in copies.trimmed_copies(spark.createDataFrame(rows, AUDIO_FILE_SCHEMA)).collect()}
+    assert pairs == {("file:/r/4.wav", "file:/r/cut.wav", 5000)}
