@@ -155,8 +155,7 @@ def transcript_dedup(spark: SparkSession, base_dir: str, target: str | None = No
 def bronze_upsert_latest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Merge the stored rows into a target table holding one current transcript per path."""
     target = target or scratch_dir(spark, "bronze-latest")
-    existing = tables.read_table(spark, target) if tables.table_exists(spark, target) else None
-    tables.write_table(corpus.upsert_latest(existing, _stored(spark, base_dir)), target)
+    tables.merge_by_key(_stored(spark, base_dir), target, "path", corpus.upsert_latest)
     return tables.read_table(spark, target)
 
 

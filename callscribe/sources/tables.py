@@ -112,4 +112,50 @@ def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFr
     if version is None:
         raise FileNotFoundError(f"no committed table at {target}")
     folders = [f"{target.rstrip('/')}/{part}" for part in _parts(spark, target, version)]
+    if not folders:
+        raise FileNotFoundError(f"the committed table at {target} has no rows")
     return spark.read.format(fmt).load(folders)
+
+
+BUCKET_COLUMN = "_bucket"
+
+
+def _bucket_of(part: str) -> int | None:
+    marker = f"/{BUCKET_COLUMN}="
+    return int(part.rsplit(marker, 1)[1]) if marker in part else None
+
+
+def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int = 256) -> str:
+    """Merge ``updates`` into the table at ``target``, rewriting only the key buckets they touch.
+
+    The table is kept as ``buckets`` hash buckets of ``key``; choose ``buckets`` so that one
+    bucket (written by one task) stays around a gigabyte. ``merge(current, updates)``
+    receives the current rows of the touched buckets (or None for a new table) and the updates,
+    and returns those buckets' new rows; untouched buckets are carried into the new version by
+    reference. The new version becomes current only when its commit marker is written.
+    """
+    from pyspark.sql import functions as F
+
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    current_version = _latest_version(spark, target)
+    parts = _parts(spark, target, current_version) if current_version else []
+    bucketed = [p for p in parts if _bucket_of(p) is not None]
+    if current_version and len(bucketed) != len(parts):
+        raise ValueError(f"{target} is not stored in key buckets; rewrite it with merge_by_key first")
+    touched = {r[0] for r in updates.select(bucket.alias("b")).distinct().collect()}
+    keep = [p for p in bucketed if _bucket_of(p) not in touched]
+    rewrite = [f"{target.rstrip('/')}/{p}" for p in bucketed if _bucket_of(p) in touched]
+    current = spark.read.parquet(*rewrite) if rewrite else None
+    merged = merge(current, updates).withColumn(BUCKET_COLUMN, bucket)
+    version = _new_version()
+    folder = f"{target.rstrip('/')}/{version}"
+    merged.repartition(BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(folder)
+    fs, root = _fs(spark, folder)
+    written = [
+        f"{version}/{status.getPath().getName()}"
+        for status in fs.listStatus(root)
+        if status.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
+    ]
+    _commit(spark, target, version, sorted(keep + written))
+    return folder

@@ -98,12 +98,14 @@ def bronze_stream_dedup(stored: DataFrame, target: str, checkpoint: str, availab
 
 
 def bronze_stream_upsert(stored: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``target`` holding each path's latest stored row as rows arrive."""
+    """Keep ``target`` holding each path's latest stored row as rows arrive.
+
+    The target is stored in hash buckets of path; each micro-batch rewrites only the buckets
+    its rows fall in.
+    """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = tables.read_table(spark, target) if tables.table_exists(spark, target) else None
-        tables.write_table(corpus.upsert_latest(current, batch), target)
+        tables.merge_by_key(batch.select(*BRONZE_COLUMNS), target, "path", corpus.upsert_latest)
 
     return _start(stored.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 

@@ -199,3 +199,21 @@ def test_shared_endings_are_not_copies(spark):
     rows.append(("file:/r/cut.wav", T0, len(cut), cut))
     pairs = {(r.original_path, r.copy_path, r.offset_frames) for r in copies.trimmed_copies(spark.createDataFrame(rows, AUDIO_FILE_SCHEMA)).collect()}
     assert pairs == {("file:/r/4.wav", "file:/r/cut.wav", 5000)}
+
+
+def test_merge_by_key_rewrites_only_touched_buckets(spark, scratch):
+    from callscribe.operators.corpus import upsert_latest
+    from callscribe.schemas import BRONZE_SCHEMA
+
+    target = os.path.join(scratch, "latest")
+    first = [(f"p{i}", T0, i, ["{}"], "m", T0) for i in range(50)]
+    tables.merge_by_key(spark.createDataFrame(first, BRONZE_SCHEMA), target, "path", upsert_latest, buckets=8)
+    before = set(tables._parts(spark, target, tables._latest_version(spark, target)))
+    later = T0 + dt.timedelta(hours=1)
+    update = [("p3", T0, 999, ["{}"], "m", later), ("p3", T0, 5, ["{}"], "m", T0 - dt.timedelta(days=1))]
+    tables.merge_by_key(spark.createDataFrame(update, BRONZE_SCHEMA), target, "path", upsert_latest, buckets=8)
+    after = set(tables._parts(spark, target, tables._latest_version(spark, target)))
+    assert len(after - before) == 1 and len(before - after) == 1
+    rows = {r.path: r.length for r in tables.read_table(spark, target).collect()}
+    assert len(rows) == 50 and rows["p3"] == 999 and rows["p7"] == 7
+    assert "_bucket" not in tables.read_table(spark, target).columns
