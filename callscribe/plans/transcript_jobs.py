@@ -476,3 +476,10 @@ SELECT path, who, CAST(count(*) AS INTEGER) AS responses, avg(latency) AS mean_l
        CAST(sum(CASE WHEN latency < 0 THEN 1 ELSE 0 END) AS INTEGER) AS interruptions
 FROM responses GROUP BY path, who
 """
+
+
+ACCOUNT_NUMBER_MENTIONS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, ordered AS (SELECT *, row_number() OVER (PARTITION BY path {_CONVERSATION_ORDER}) AS seq FROM segs)
+SELECT path, seq, who, id, start, "end", text FROM ordered
+WHERE contains(trim(regexp_replace(lower(nfc_normalize(text)), '\\s+', ' ', 'g')), 'account number')
+"""

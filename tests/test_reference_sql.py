@@ -34,6 +34,7 @@ CASES = [
     (J.conversation_text, J.CALL_SCRIPTS_SQL),
     (J.transcript_json_validation, J.TRANSCRIPT_STATUS_SQL),
     (J.response_latency, J.RESPONSE_LATENCY_SQL),
+    (J.transcript_phrase_search, J.ACCOUNT_NUMBER_MENTIONS_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
     (A.audio_scan, A.FILES_NAMED_48_WAV_SQL),
     (A.audio_count, A.COUNT_FILES_NAMED_48_WAV_SQL),
@@ -59,7 +60,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_matches_reference_sql(spark, tables_dir, scale, job, sql):
     base = os.path.join(tables_dir, scale)
