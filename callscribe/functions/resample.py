@@ -18,6 +18,7 @@ MAX_POLYPHASE_CALLS = 64
 
 
 def output_frames(frames: int, src: int, dst: int) -> int:
+    """Frames after resampling ``frames`` from ``src`` to ``dst`` Hz: ceil(frames * dst / src)."""
     return -(-frames * dst // src)
 
 

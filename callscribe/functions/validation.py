@@ -75,6 +75,7 @@ def _classify(texts: pd.Series) -> pd.Series:
 
 
 def transcript_status(text: str | Column) -> Column:
+    """Column with the status of each transcript text (see :func:`classify`)."""
     from callscribe.session import ship_package
 
     ship_package()

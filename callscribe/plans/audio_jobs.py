@@ -86,34 +86,42 @@ def audio_decode(spark: SparkSession, base_dir: str, channel: str = "mix", rate:
 
 
 def audio_select_channel(spark: SparkSession, base_dir: str, channel: str = "left") -> DataFrame:
+    """The left (default) or right channel of each decodable recording as a mono 16-bit WAV."""
     return audio.select_channel(_recordings(spark, base_dir), channel)
 
 
 def audio_split_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two mono 16-bit WAVs, left and right, per decodable recording."""
     return audio.split_channels(_recordings(spark, base_dir))
 
 
 def audio_downmix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All channels of each decodable recording mixed into one mono 16-bit WAV."""
     return audio.downmix(_recordings(spark, base_dir))
 
 
 def audio_resample(spark: SparkSession, base_dir: str, rate: int = 16000) -> DataFrame:
+    """Each decodable recording converted to ``rate`` Hz, channels kept, as a 16-bit WAV."""
     return audio.resample_audio(_recordings(spark, base_dir), rate)
 
 
 def audio_trim(spark: SparkSession, base_dir: str, start: float = 10.0) -> DataFrame:
+    """Each decodable recording without its first ``start`` seconds, in its own coding."""
     return audio.trim(_recordings(spark, base_dir), start)
 
 
 def trim_variants(spark: SparkSession, base_dir: str, offsets: Sequence[float] = (0.5, 1.0, 2.0)) -> DataFrame:
+    """One trimmed copy of each decodable recording per offset in ``offsets`` (seconds)."""
     return audio.trim_variants(_recordings(spark, base_dir), offsets)
 
 
 def audio_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signal statistics per channel, and pooled over all channels, of each decodable recording."""
     return audio.stats(_recordings(spark, base_dir))
 
 
 def audio_pcm_to_float(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headerless 16-bit clips as float waveforms; WAV files and odd byte counts are rejected."""
     return audio.pcm_to_float(read_table(spark, base_dir, "pcm_clips"))
 
 
@@ -130,10 +138,12 @@ def transcript_time_bounds_check(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def trimmed_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recordings that are another recording with its beginning cut off, with the offset."""
     return copies.trimmed_copies(_recordings(spark, base_dir))
 
 
 def recording_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recordings grouped into families linked by identical content or trimming, through any chain."""
     return copies.recording_families(_recordings(spark, base_dir))
 
 

@@ -106,42 +106,52 @@ def bronze_to_conversation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def speaker_talk_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per call and side: segments, talk seconds, tokens, first start and last end, from the current transcripts."""
     return analytics.speaker_talk_time(_current(spark, base_dir))
 
 
 def crosstalk_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per call: seconds both sides speak at once and the number of overlapping left-right segment pairs."""
     return analytics.crosstalk_overlaps(_current(spark, base_dir))
 
 
 def silent_sides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls whose current transcript has no segments on one side (``left``/``right``) or on ``both``."""
     return analytics.silent_sides(_current(spark, base_dir))
 
 
 def conversation_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each call as a readable script, one ``who: text`` line per segment in conversation order."""
     return analytics.conversation_text(_current(spark, base_dir))
 
 
 def transcript_phrase_search(spark: SparkSession, base_dir: str, phrase: str = "account number") -> DataFrame:
+    """Segments mentioning ``phrase``, whatever the case, accent encoding or spacing."""
     return analytics.phrase_search(_current(spark, base_dir), phrase)
 
 
 def low_confidence_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments the recognizer was unsure of: low log-probability, repetitive text or likely silence."""
     return analytics.low_confidence_segments(_current(spark, base_dir))
 
 
 def transcript_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each word is spoken over all calls, and in how many calls."""
     return analytics.word_counts(_current(spark, base_dir))
 
 
 def segment_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of segment length per detected language."""
     return analytics.segment_duration_quantiles(_current(spark, base_dir))
 
 
 def transcript_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of transcripts per detected language and side, over the current transcripts."""
     return analytics.transcript_languages(_current(spark, base_dir))
 
 
 def distinct_paths_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct files ever transcribed (HyperLogLog++, within about 2%)."""
     return corpus.distinct_paths_estimate(_stored(spark, base_dir))
 
 
@@ -167,18 +177,22 @@ def transcript_write(spark: SparkSession, base_dir: str, target: str | None = No
 
 
 def untranscribed_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recordings whose current version has no stored transcript: the next run's work list."""
     return corpus.untranscribed(read_table(spark, base_dir, "recordings"), _stored(spark, base_dir))
 
 
 def stale_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files whose stored transcripts all describe an older or different version of the file."""
     return corpus.stale_transcripts(read_table(spark, base_dir, "recordings"), _stored(spark, base_dir))
 
 
 def manifest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A download manifest's distinct entries with their copies and a status, before fetching."""
     return corpus.manifest_validation(read_table(spark, base_dir, "manifest"))
 
 
 def duplicate_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recordings stored more than once under different names with byte-identical content."""
     return corpus.duplicate_recordings(read_table(spark, base_dir, "recordings"))
 
 

@@ -34,6 +34,7 @@ FETCH_SCHEMA = T.StructType(
 
 
 def fetch_bytes(url: str, timeout: float, retries: int) -> bytes:
+    """The bytes at ``url``, retrying transient failures with a short backoff."""
     last: Exception | None = None
     for attempt in range(retries + 1):
         try:

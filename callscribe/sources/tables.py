@@ -63,6 +63,7 @@ def _new_version() -> str:
 
 
 def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool:
+    """True when ``target`` holds a committed table."""
     if fmt == "delta":
         fs, path = _fs(spark, f"{target.rstrip('/')}/_delta_log")
         return bool(fs.exists(path))
