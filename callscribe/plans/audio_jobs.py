@@ -167,3 +167,82 @@ SELECT count(*) AS n FROM {_NAMED} WHERE {_VISIBLE} AND name LIKE '48%.wav'
 WAV_PATHS_CONTAINING_48_SQL = """
 SELECT path, length FROM recordings WHERE path LIKE '%.wav' AND contains(path, '/48')
 """
+
+
+def _le(hex_col: str, byte_offset: str, width: int) -> str:
+    """SQL reading an unsigned little-endian integer of ``width`` bytes from a hex string."""
+    pairs = " || ".join(f"substr({hex_col}, 2 * ({byte_offset}) + {2 * i + 1}, 2)" for i in reversed(range(width)))
+    return f"CAST(('0x' || {pairs}) AS BIGINT)"
+
+
+# The RIFF/WAVE header rules, stated in SQL: walk the chunks by declared size (odd sizes
+# padded); the last `fmt ` chunk seen before the first `data` chunk describes the coding.
+WAV_HEADERS_SQL = f"""
+WITH RECURSIVE files AS (
+  SELECT path, hex(content) AS hx, octet_length(content) AS n FROM recordings
+),
+walk AS (
+  SELECT path, 12::BIGINT AS off, NULL::BIGINT AS fmt_body, NULL::BIGINT AS fmt_len,
+         NULL::BIGINT AS data_body, NULL::BIGINT AS data_size, false AS stop
+  FROM files WHERE n >= 12 AND substr(hx, 1, 8) = '52494646' AND substr(hx, 17, 8) = '57415645'
+  UNION ALL
+  SELECT w.path,
+         w.off + 8 + {_le('f.hx', 'w.off + 4', 4)} + ({_le('f.hx', 'w.off + 4', 4)} % 2),
+         CASE WHEN substr(f.hx, 2 * w.off + 1, 8) = '666D7420' THEN w.off + 8 ELSE w.fmt_body END,
+         CASE WHEN substr(f.hx, 2 * w.off + 1, 8) = '666D7420'
+              THEN least({_le('f.hx', 'w.off + 4', 4)}, f.n - (w.off + 8)) ELSE w.fmt_len END,
+         CASE WHEN substr(f.hx, 2 * w.off + 1, 8) = '64617461' THEN w.off + 8 END,
+         CASE WHEN substr(f.hx, 2 * w.off + 1, 8) = '64617461' THEN {_le('f.hx', 'w.off + 4', 4)} END,
+         substr(f.hx, 2 * w.off + 1, 8) = '64617461'
+           OR (substr(f.hx, 2 * w.off + 1, 8) = '666D7420' AND w.off + 8 + 16 > f.n)
+  FROM walk w JOIN files f ON f.path = w.path
+  WHERE NOT w.stop AND w.off + 8 <= f.n
+),
+found AS (
+  SELECT w.path, f.hx, f.n, w.fmt_body, w.fmt_len, w.data_body, w.data_size
+  FROM walk w JOIN files f ON f.path = w.path
+  WHERE w.stop AND w.data_body IS NOT NULL AND w.fmt_body IS NOT NULL AND w.fmt_len >= 16
+),
+fields AS (
+  SELECT path, n, data_body, data_size, fmt_len,
+         {_le('hx', 'fmt_body', 2)} AS tag0, {_le('hx', 'fmt_body + 2', 2)} AS channels,
+         {_le('hx', 'fmt_body + 4', 4)} AS rate, {_le('hx', 'fmt_body + 14', 2)} AS bits,
+         CASE WHEN fmt_len >= 26 THEN {_le('hx', 'fmt_body + 24', 2)} END AS sub_tag
+  FROM found
+),
+coded AS (
+  SELECT *, CASE WHEN tag0 = 65534 THEN sub_tag ELSE tag0 END AS tag FROM fields
+  WHERE tag0 <> 65534 OR fmt_len >= 26
+),
+described AS (
+  SELECT path, n, data_body, data_size, channels, rate, bits,
+         CASE WHEN tag = 1 AND bits = 8 THEN 'pcm_u8' WHEN tag = 1 AND bits = 16 THEN 'pcm_s16'
+              WHEN tag = 1 AND bits = 24 THEN 'pcm_s24' WHEN tag = 1 AND bits = 32 THEN 'pcm_s32'
+              WHEN tag = 3 AND bits = 32 THEN 'float32' WHEN tag = 7 AND bits = 8 THEN 'mulaw'
+              WHEN tag = 6 AND bits = 8 THEN 'alaw' END AS codec
+  FROM coded WHERE channels >= 1 AND rate >= 1
+),
+decodable AS (
+  SELECT path, codec, CAST(rate AS INTEGER) AS sample_rate, CAST(channels AS INTEGER) AS channels,
+         CAST(bits AS INTEGER) AS bits_per_sample,
+         CAST(greatest(least(data_size, n - data_body), 0) // (channels * bits // 8) AS BIGINT) AS frames,
+         data_size > greatest(least(data_size, n - data_body), 0) AS truncated
+  FROM described WHERE codec IS NOT NULL
+)
+SELECT r.path, d.codec, d.sample_rate, d.channels, d.bits_per_sample, d.frames,
+       d.frames / d.sample_rate AS duration_s, d.truncated, r.length
+FROM recordings r LEFT JOIN decodable d ON d.path = r.path
+"""
+
+PROBED_HEADERS_SQL = f"""
+SELECT path, codec, sample_rate, channels, bits_per_sample, frames, duration_s, truncated FROM ({WAV_HEADERS_SQL})
+"""
+
+DECODABLE_RECORDINGS_SQL = f"""
+SELECT path, codec IS NOT NULL AS decodable FROM ({WAV_HEADERS_SQL})
+"""
+
+FORMAT_INVENTORY_SQL = f"""
+SELECT codec, sample_rate, channels, bits_per_sample, count(*) AS files, sum(length) AS bytes, sum(duration_s) AS seconds
+FROM ({WAV_HEADERS_SQL}) GROUP BY codec, sample_rate, channels, bits_per_sample
+"""

@@ -35,12 +35,21 @@ CASES = [
     (J.transcript_json_validation, J.TRANSCRIPT_STATUS_SQL),
     (J.response_latency, J.RESPONSE_LATENCY_SQL),
     (J.transcript_phrase_search, J.ACCOUNT_NUMBER_MENTIONS_SQL),
+    (A.audio_probe, A.PROBED_HEADERS_SQL),
+    (A.audio_format_summary, A.FORMAT_INVENTORY_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
     (A.audio_scan, A.FILES_NAMED_48_WAV_SQL),
     (A.audio_count, A.COUNT_FILES_NAMED_48_WAV_SQL),
     (A.audio_path_filter, A.WAV_PATHS_CONTAINING_48_SQL),
 ]
 
+def decodable_flags(spark, base):
+    """The quarantine job's verdicts (its reasons are free text, not stated in SQL)."""
+    return A.audio_decode_quarantine(spark, base).select("path", "decodable")
+
+
+CASES.append((decodable_flags, A.DECODABLE_RECORDINGS_SQL))
+
 TABLES = ("recordings", "transcriptions", "manifest", "models", "pcm_clips")
 
 
