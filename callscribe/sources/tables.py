@@ -38,22 +38,28 @@ def _latest_version(spark: SparkSession, target: str) -> str | None:
     return names[-1][: -len(".commit")]
 
 
-def _parts(spark: SparkSession, target: str, version: str) -> list[str]:
-    """Folders making up a committed version (the marker lists them)."""
+def _marker(spark: SparkSession, target: str, version: str) -> dict:
     fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
     stream = fs.open(marker)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return json.loads(text) if text else [version]
+    content = json.loads(text) if text else [version]
+    return content if isinstance(content, dict) else {"parts": content}
+
+
+def _parts(spark: SparkSession, target: str, version: str) -> list[str]:
+    """Folders making up a committed version (the marker lists them)."""
+    return _marker(spark, target, version)["parts"]
 
 
-def _commit(spark: SparkSession, target: str, version: str, parts: list[str]) -> None:
+def _commit(spark: SparkSession, target: str, version: str, parts: list[str], buckets: int | None = None) -> None:
     fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
     stream = fs.create(marker, False)
+    content = {"parts": parts, "buckets": buckets} if buckets else parts
     try:
-        stream.write(bytearray(json.dumps(parts).encode("utf-8")))
+        stream.write(bytearray(json.dumps(content).encode("utf-8")))
     finally:
         stream.close()
 
@@ -126,11 +132,12 @@ def _bucket_of(part: str) -> int | None:
     return int(part.rsplit(marker, 1)[1]) if marker in part else None
 
 
-def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int = 256) -> str:
+def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int = 64) -> str:
     """Merge ``updates`` into the table at ``target``, rewriting only the key buckets they touch.
 
     The table is kept as ``buckets`` hash buckets of ``key``; choose ``buckets`` so that one
-    bucket (written by one task) stays around a gigabyte. ``merge(current, updates)``
+    bucket (written by one task) stays around a gigabyte. The count is fixed when the table is
+    first written and recorded with it; later merges use the recorded count. ``merge(current, updates)``
     receives the current rows of the touched buckets (or None for a new table) and the updates,
     and returns those buckets' new rows; untouched buckets are carried into the new version by
     reference. The new version becomes current only when its commit marker is written.
@@ -138,11 +145,13 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
     from pyspark.sql import functions as F
 
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
     current_version = _latest_version(spark, target)
-    parts = _parts(spark, target, current_version) if current_version else []
+    marker = _marker(spark, target, current_version) if current_version else {"parts": []}
+    parts = marker["parts"]
+    buckets = marker.get("buckets") or buckets
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
     bucketed = [p for p in parts if _bucket_of(p) is not None]
-    if current_version and len(bucketed) != len(parts):
+    if current_version and (len(bucketed) != len(parts) or not marker.get("buckets")):
         raise ValueError(f"{target} is not stored in key buckets; rewrite it with merge_by_key first")
     touched = {r[0] for r in updates.select(bucket.alias("b")).distinct().collect()}
     keep = [p for p in bucketed if _bucket_of(p) not in touched]
@@ -158,5 +167,5 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
         for status in fs.listStatus(root)
         if status.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
     ]
-    _commit(spark, target, version, sorted(keep + written))
+    _commit(spark, target, version, sorted(keep + written), buckets)
     return folder

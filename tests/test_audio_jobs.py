@@ -211,7 +211,7 @@ def test_merge_by_key_rewrites_only_touched_buckets(spark, scratch):
     before = set(tables._parts(spark, target, tables._latest_version(spark, target)))
     later = T0 + dt.timedelta(hours=1)
     update = [("p3", T0, 999, ["{}"], "m", later), ("p3", T0, 5, ["{}"], "m", T0 - dt.timedelta(days=1))]
-    tables.merge_by_key(spark.createDataFrame(update, BRONZE_SCHEMA), target, "path", upsert_latest, buckets=8)
+    tables.merge_by_key(spark.createDataFrame(update, BRONZE_SCHEMA), target, "path", upsert_latest, buckets=99)
     after = set(tables._parts(spark, target, tables._latest_version(spark, target)))
     assert len(after - before) == 1 and len(before - after) == 1
     rows = {r.path: r.length for r in tables.read_table(spark, target).collect()}
