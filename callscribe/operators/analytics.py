@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -289,3 +289,24 @@ def response_latency(chosen: DataFrame) -> DataFrame:
         F.array_max(lat).alias("max_latency_s"),
         F.size(F.filter(lat, lambda x: x < 0)).cast("int").alias("interruptions"),
     )
+
+
+def long_pauses(chosen: DataFrame, min_seconds: float = 2.0) -> DataFrame:
+    """Silences within a call where neither side speaks, at least ``min_seconds`` long.
+
+    Both sides' timed segments are taken in order of start; a pause lies between the latest
+    end seen so far and the next start, when that start is later. Output per pause: path,
+    pause_start, pause_s and the side that resumes. The window spans one call's segments.
+    """
+    segs = tr.segments(chosen, keep=("path",)).select("path", "who", "id", "start", "end").where(
+        F.col("start").isNotNull() & F.col("end").isNotNull() & ~F.isnan("start") & ~F.isnan("end") & (F.col("end") >= F.col("start"))
+    )
+    w = Window.partitionBy("path").orderBy("start", "end", "who", "id")
+    before = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = segs.select("path", "who", "start", before.alias("silent_from"))
+    return gaps.where(F.col("start") - F.col("silent_from") >= F.lit(min_seconds)).select(
+        "path",
+        F.col("silent_from").alias("pause_start"),
+        (F.col("start") - F.col("silent_from")).alias("pause_s"),
+        F.col("who").alias("resumed_by"),
+    )

@@ -497,3 +497,20 @@ ACCOUNT_NUMBER_MENTIONS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
 SELECT path, seq, who, id, start, "end", text FROM ordered
 WHERE contains(trim(regexp_replace(lower(nfc_normalize(text)), '\\s+', ' ', 'g')), 'account number')
 """
+
+
+def long_pauses(spark: SparkSession, base_dir: str, min_seconds: float = 2.0) -> DataFrame:
+    """Silences of at least ``min_seconds`` within each call where neither side speaks."""
+    return analytics.long_pauses(_current(spark, base_dir), min_seconds)
+
+
+LONG_PAUSES_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, timed AS (
+  SELECT path, who, start,
+         max("end") OVER (PARTITION BY path ORDER BY start, "end", who, id NULLS FIRST
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS silent_from
+  FROM segs WHERE {_TIMED}
+)
+SELECT path, silent_from AS pause_start, start - silent_from AS pause_s, who AS resumed_by
+FROM timed WHERE start - silent_from >= 2.0
+"""

@@ -188,3 +188,17 @@ def test_normalization_fast_path_matches_python(spark):
     for collapse in (True, False):
         got = {r.i: r.n for r in with_normalized(df, "text", "n", collapse).collect()}
         assert got == {i: normalize(t, collapse) for i, t in enumerate(texts)}
+
+
+def test_long_pauses_match_brute_force(spark):
+    left = [seg(0, 0.0, 2.0, "a"), seg(1, 9.0, 10.0, "b"), seg(2, 3.0, 7.5, "c")]
+    right = [seg(0, 1.0, 3.0, "x"), seg(1, 13.0, 14.0, "y"), seg(2, 14.5, 15.0, "z")]
+    df = spark.createDataFrame([("p", T0, 1, [tj(left), tj(right)], None, T0)], BRONZE_SCHEMA)
+    got = sorted((r.pause_start, r.pause_s, r.resumed_by) for r in analytics.long_pauses(df, 1.0).collect())
+    spans = sorted([(s["start"], s["end"], "left") for s in left] + [(s["start"], s["end"], "right") for s in right])
+    want, latest = [], None
+    for start, end, who in spans:
+        if latest is not None and start - latest >= 1.0:
+            want.append((latest, start - latest, who))
+        latest = end if latest is None else max(latest, end)
+    assert got == sorted(want) and len(want) == 2
