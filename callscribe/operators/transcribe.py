@@ -141,3 +141,46 @@ def register_sql(spark: SparkSession, spec: RecognizerSpec | None = None, model_
     spark.udf.register("transcribe_from_model", transcriber(model_spec or spec, "stereo", spark=spark))
     names.append("transcribe_from_model")
     return names
+
+
+def _load_or_none(spec: RecognizerSpec):
+    try:
+        return load(spec)
+    except Exception:  # a model that cannot be loaded gives null transcripts, not a failed job
+        return None
+
+
+def _with_models(batches, specs):
+    models = [(spec, _load_or_none(spec)) for spec in specs]
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            buf = bytes(content) if content is not None else None
+            info = wav.parse_header(buf) if buf is not None else "null content"
+            if isinstance(info, str):
+                continue
+            decoded: dict[int, list] = {}
+            for spec, model in models:
+                if model is None:
+                    out.append(dict(path=path, model_uri=spec.uri, transcription=[None, None]))
+                    continue
+                sides = decoded.get(spec.sample_rate)
+                if sides is None:
+                    sides = [waveform(buf, info, side, spec.sample_rate) for side in ("left", "right")]
+                    decoded[spec.sample_rate] = sides
+                out.append(dict(path=path, model_uri=spec.uri, transcription=[to_json(model.transcribe(w)) for w in sides]))
+        yield pd.DataFrame(out, columns=["path", "model_uri", "transcription"])
+
+
+def transcribe_with_models(recordings: DataFrame, specs) -> DataFrame:
+    """Every decodable recording's ``[left, right]`` pair from each of ``specs``, in one pass.
+
+    The audio is read once; each file is decoded once per distinct model sample rate and every
+    model transcribes it in the same task, so a worker keeps all the models loaded. Output:
+    ``path, model_uri, transcription``.
+    """
+    resolved = [spec.resolved() for spec in specs]
+    ship_package(recordings.sparkSession)
+    return recordings.select("path", "content").mapInPandas(
+        lambda it: _with_models(it, resolved), "path string, model_uri string, transcription array<string>"
+    )

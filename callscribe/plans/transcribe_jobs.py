@@ -19,7 +19,7 @@ from callscribe.models.recognizers import RecognizerSpec, load, to_json
 from callscribe.operators import corpus
 from callscribe.operators import transcripts as tr
 from callscribe.operators.audio import waveform
-from callscribe.operators.transcribe import register_sql, transcribe
+from callscribe.operators.transcribe import register_sql, transcribe, transcribe_with_models
 from callscribe.functions import wav
 from callscribe.session import read_table, scratch_dir, ship_package
 from callscribe.sources import files, tables
@@ -164,16 +164,14 @@ def call_conversations(spark: SparkSession, base_dir: str, glob: str = "*.wav",
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every decodable recording transcribed per side by every catalogued model, side by side."""
+    """Every decodable recording transcribed per side by every catalogued model, side by side.
+
+    One pass over the audio: each file is decoded once per model sample rate and transcribed
+    by every model in the same task.
+    """
     specs = catalogue_specs(read_table(spark, base_dir, "models"))
-    recs = _recordings(spark, base_dir).select("path", "content")
-    per_model = None
-    for spec in specs:
-        one = recs.select("path", F.lit(spec.uri).alias("model_uri"), transcribe("content", spec, "stereo").alias("t"))
-        per_model = one if per_model is None else per_model.unionByName(one)
-    if per_model is None:
-        return spark.createDataFrame([], "path string, model_uri string, who string, segments int, text string, language string")
-    sides = tr.parsed_sides(per_model.where(F.col("t").isNotNull()), transcription="t", keep=("path", "model_uri"))
+    pairs = transcribe_with_models(_recordings(spark, base_dir), specs)
+    sides = tr.parsed_sides(pairs, keep=("path", "model_uri"))
     return sides.select(
         "path",
         "model_uri",

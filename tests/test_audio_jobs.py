@@ -217,3 +217,16 @@ def test_merge_by_key_rewrites_only_touched_buckets(spark, scratch):
     rows = {r.path: r.length for r in tables.read_table(spark, target).collect()}
     assert len(rows) == 50 and rows["p3"] == 999 and rows["p7"] == 7
     assert "_bucket" not in tables.read_table(spark, target).columns
+
+
+def test_models_in_one_pass_and_unloadable_model(spark, recordings):
+    from callscribe.operators.transcribe import transcribe_with_models
+
+    good = RecognizerSpec(backend="energy", uri="models:/good/1")
+    narrow = RecognizerSpec(backend="energy", sample_rate=8000, uri="models:/narrow/1")
+    broken = RecognizerSpec(backend="factory", factory="no_such_module:Nothing", uri="models:/broken/1")
+    rows = transcribe_with_models(recordings.where("path = 'file:/r/4801.wav'"), [good, narrow, broken]).collect()
+    by_model = {r.model_uri: r.transcription for r in rows}
+    assert set(by_model) == {"models:/good/1", "models:/narrow/1", "models:/broken/1"}
+    assert by_model["models:/broken/1"] == [None, None]
+    assert json.loads(by_model["models:/narrow/1"][0])["segments"][0]["start"] == pytest.approx(0.5, abs=0.03)
