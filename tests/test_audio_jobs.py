@@ -230,3 +230,28 @@ def test_models_in_one_pass_and_unloadable_model(spark, recordings):
     assert set(by_model) == {"models:/good/1", "models:/narrow/1", "models:/broken/1"}
     assert by_model["models:/broken/1"] == [None, None]
     assert json.loads(by_model["models:/narrow/1"][0])["segments"][0]["start"] == pytest.approx(0.5, abs=0.03)
+
+
+def test_incremental_run_then_rerun_adds_nothing(spark, recordings, scratch):
+    from callscribe.plans.transcribe_jobs import transcribe_incremental
+    from callscribe.schemas import BRONZE_SCHEMA
+
+    bronze = os.path.join(scratch, "bronze")
+    seed = [("file:/r/0001.wav", T0, recordings.where("path = 'file:/r/0001.wav'").first().length, ["{}", "{}"], "base", T0)]
+    tables.write_table(spark.createDataFrame(seed, BRONZE_SCHEMA), bronze)
+    spec = RecognizerSpec(backend="energy")
+    added = {r.path for r in transcribe_incremental(recordings, bronze, spec).collect()}
+    assert "file:/r/0001.wav" not in added and "file:/r/_hidden.wav" not in added
+    assert {"file:/r/4801.wav", "file:/r/empty.wav"} <= added
+    assert transcribe_incremental(recordings, bronze, spec).count() == 0
+    assert tables.read_table(spark, bronze).count() == 1 + len(added)
+
+
+def test_unknown_model_fails_before_audio(spark):
+    from callscribe.plans.transcribe_jobs import model_spec
+
+    models = spark.createDataFrame([("models:/a/1", "a", "base", 16000, None, None)],
+                                   "model_uri string, name string, size string, sample_rate int, device string, registered_at timestamp")
+    assert model_spec(models, "models:/a/1").sample_rate == 16000
+    with pytest.raises(KeyError):
+        model_spec(models, "models:/missing/9")
