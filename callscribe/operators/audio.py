@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callscribe.functions import wav
 from callscribe.functions.resample import output_frames, resample
-from callscribe.session import ship_package
+from callscribe.session import cut_lineage, ship_package
 
 HEADER_PREFIX = 65536
 
@@ -60,12 +60,15 @@ def _bytes(content) -> bytes | None:
 # --- probe -----------------------------------------------------------------------------------
 
 
+_PAST_PREFIX = "header beyond the first 64 KiB"
+
+
 def _probe_row(path, length, prefix, content):
     head = _bytes(prefix) or b""
     info = wav.parse_header(head, int(length))
     if info == wav.NEED_MORE:
         full = _bytes(content)
-        info = wav.parse_header(full, int(length)) if full is not None else "header beyond the first 64 KiB"
+        info = wav.parse_header(full, int(length)) if full is not None else _PAST_PREFIX
     if isinstance(info, str):
         return [dict(path=path, length=length, codec=None, sample_rate=None, channels=None, bits_per_sample=None, frames=None,
                      duration_s=None, truncated=None, reason=info)]
@@ -75,32 +78,35 @@ def _probe_row(path, length, prefix, content):
 
 
 _PROBE_COLS = ["path", "length", "codec", "sample_rate", "channels", "bits_per_sample", "frames", "duration_s", "truncated", "reason"]
+BROADCAST_ROWS = 100_000
 
 
 def _probe_batches(batches):
     return _rows(batches, _probe_row, _PROBE_COLS)
 
 
-def probe(recordings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def probe(recordings: DataFrame) -> DataFrame:
     """Coding, rate, channels, bits, frames, duration and truncation from each file's header.
 
-    Only the first 64 KiB of each file crosses into Python; the whole file is sent only when
-    its header does not end there and no ``data`` chunk marker appears in those bytes.
-    ``reason`` says why an undecodable file is undecodable.
+    Only the first 64 KiB of each file crosses into Python, plus the whole file when no
+    ``data`` chunk marker occurs in those bytes. Files whose header still turns out to run
+    past 64 KiB (a marker appeared inside another chunk) are probed again from their full
+    content in a second pass. ``reason`` says why an undecodable file is undecodable.
     """
     prefix = F.substring("content", 1, HEADER_PREFIX)
-    header_inside = (F.col("length") <= HEADER_PREFIX) | (F.instr(F.hex(prefix), "64617461") > 0)
+    header_inside = (F.col("length") <= HEADER_PREFIX) | F.contains(prefix, F.lit(b"data"))
     src = recordings.select(
-        "path",
-        "length",
-        prefix.alias("prefix"),
-        F.when(~header_inside, F.col("content")).alias("content"),
-        *keep,
+        "path", "length", prefix.alias("prefix"), F.when(~header_inside, F.col("content")).alias("content")
     )
-    probed = _map(src, ["path", "length", "prefix", "content"], _probe_batches, PROBE_SCHEMA)
-    if keep:
-        probed = probed.join(recordings.select("path", *keep), "path")
-    return probed
+    first = cut_lineage(_map(src, ["path", "length", "prefix", "content"], _probe_batches, PROBE_SCHEMA))
+    again = first.where(F.col("reason") == _PAST_PREFIX).select("path")
+    n = again.count()
+    if n == 0:
+        return first
+    wanted = F.broadcast(again) if n <= BROADCAST_ROWS else again
+    full = recordings.join(wanted, "path").select("path", "length", F.col("content").alias("prefix"), F.col("content"))
+    redone = _map(full, ["path", "length", "prefix", "content"], _probe_batches, PROBE_SCHEMA)
+    return first.where(F.col("reason").isNull() | (F.col("reason") != _PAST_PREFIX)).unionByName(redone)
 
 
 # --- decode to a waveform ---------------------------------------------------------------------

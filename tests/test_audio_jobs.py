@@ -255,3 +255,18 @@ def test_unknown_model_fails_before_audio(spark):
     assert model_spec(models, "models:/a/1").sample_rate == 16000
     with pytest.raises(KeyError):
         model_spec(models, "models:/missing/9")
+
+
+def test_probe_reads_headers_past_the_prefix(spark):
+    # A made-up file whose LIST chunk holds the bytes "data" and pushes the real data chunk
+    # past the first 64 KiB.
+    samples = np.arange(100, dtype=np.int16).reshape(50, 2)
+    base = wav.encode_pcm16(samples, 8000)
+    info = wav.parse_header(base)
+    listing = b"LIST" + (70000).to_bytes(4, "little") + b"data" + b"\x00" * 69996
+    body = base[12 : info.data_offset - 8] + listing + base[info.data_offset - 8 :]
+    buf = b"RIFF" + (len(body) + 4).to_bytes(4, "little") + b"WAVE" + body
+    assert wav.parse_header(buf).frames == 50
+    df = spark.createDataFrame([("file:/r/long.wav", T0, len(buf), buf)], AUDIO_FILE_SCHEMA)
+    row = audio.probe(df).first()
+    assert (row.codec, row.frames, row.reason) == ("pcm_s16", 50, None)
