@@ -78,23 +78,18 @@ def _row_key(cols: list[str]):
     return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
-def bronze_stream_dedup(stored: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each distinct stored row once to the table at ``target``.
+def bronze_stream_dedup(stored: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each distinct stored row once to the file sink at ``sink``; the first arrival is kept.
 
-    Every micro-batch is reduced to distinct rows and anti-joined with the rows already in the
-    target, so replaying a batch adds nothing.
+    Rows are keyed by a hash of all their columns; the keys already seen live in the query's
+    state store (partitioned by key and restored from the checkpoint), so a restart emits no row
+    twice and no micro-batch rereads the rows already written. For large state use the RocksDB
+    state store provider.
     """
     cols = list(BRONZE_COLUMNS)
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.select(*cols).withColumn("_key", _row_key(cols)).dropDuplicates(["_key"])
-        if tables.table_exists(spark, target):
-            seen = tables.read_table(spark, target).select(_row_key(cols).alias("_key"))
-            keyed = keyed.join(seen, "_key", "left_anti")
-        tables.append_table(keyed.drop("_key"), target)
-
-    return _start(stored.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
+    distinct = stored.select(*cols).withColumn("_key", _row_key(cols)).dropDuplicates(["_key"]).drop("_key")
+    writer = distinct.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _start(writer, available_now)
 
 
 def bronze_stream_upsert(stored: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
