@@ -232,6 +232,18 @@ def _local_path(path: str) -> str:
     return path
 
 
+def _read_file(path: str) -> bytes:
+    """The bytes of a local path or ``file:`` URI, or of any URI pyarrow's file systems open."""
+    if "://" not in path or path.startswith("file:"):
+        with open(_local_path(path), "rb") as fh:
+            return fh.read()
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    with filesystem.open_input_stream(inner) as stream:
+        return stream.read()
+
+
 def _transcribe_paths(batches, spec: RecognizerSpec):
     model = load(spec)
     for batch in batches:
@@ -240,12 +252,11 @@ def _transcribe_paths(batches, spec: RecognizerSpec):
             started = dt.datetime.now(dt.timezone.utc)
             text = None
             try:
-                with open(_local_path(path), "rb") as fh:
-                    buf = fh.read()
+                buf = _read_file(path)
                 info = wav.parse_header(buf)
                 if not isinstance(info, str):
                     text = to_json(model.transcribe(waveform(buf, info, "mix", spec.sample_rate)))
-            except OSError:
+            except (OSError, ValueError):
                 text = None
             out.append(dict(path=path, started_at=started, transcription=text))
         yield pd.DataFrame(out, columns=["path", "started_at", "transcription"])
