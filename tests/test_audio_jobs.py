@@ -40,6 +40,8 @@ def bursts(rate, spans, seconds, freq=440.0):
 
 @pytest.fixture()
 def recordings(spark):
+    # Recordings made up for the tests: closed-form signals, tone bursts, a copy, a trim,
+    # a hidden and an empty file and a text note.
     stereo = wav.encode_pcm16(square_and_dc(8000, 1000, 1200, -250), 8000)
     mono = wav.encode_pcm16(np.arange(-50, 50) * 100, 16000)
     call = wav.encode_pcm16(np.stack([bursts(8000, [(0.5, 1.5)], 3.0), bursts(8000, [(1.0, 2.5)], 3.0)], axis=1), 8000)

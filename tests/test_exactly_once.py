@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 3, 1)
 
 
 def tone_call(seconds, start_left, start_right):
+    """A call made up for the tests: the word "hello" as tones on each side."""
     rate = 8000
     x = np.zeros((rate * seconds, 2))
     t = np.arange(40) / rate

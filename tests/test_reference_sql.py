@@ -45,7 +45,7 @@ CASES = [
 ]
 
 def decodable_flags(spark, base):
-    """The quarantine job's verdicts (its reasons are free text, not stated in SQL)."""
+    """The quarantine job's decodable flags (its reasons are free text, not stated in SQL)."""
     return A.audio_decode_quarantine(spark, base).select("path", "decodable")
 
 
