@@ -14,15 +14,15 @@ from pyspark.sql import types as T
 
 from callscribe.functions.text import WORD_PATTERN, normalize, with_normalized
 from callscribe.operators import transcripts as tr
-from callscribe.schemas import SEGMENT_SCHEMA, SIDES
+from callscribe.schemas import SIDES, transcript_schema
 
 
-def _side_arrays(df: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """Per row: ``keep``, then ``left`` and ``right`` segment arrays (empty when none)."""
-    empty = F.array().cast(T.ArrayType(SEGMENT_SCHEMA))
+def _side_arrays(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Per row: ``keep``, then ``left`` and ``right`` arrays of the segments' ``fields`` (empty when none)."""
+    empty = F.array().cast(transcript_schema(fields)["segments"].dataType)
     return df.select(
         *keep,
-        *[F.coalesce(tr.parse(tr.side_element("transcription", s))["segments"], empty).alias(s) for s in SIDES],
+        *[F.coalesce(tr.parse(tr.side_element("transcription", s), fields)["segments"], empty).alias(s) for s in SIDES],
     )
 
 
@@ -32,7 +32,7 @@ def _timed(s: Column) -> Column:
 
 def speaker_talk_time(chosen: DataFrame) -> DataFrame:
     """Per path and side with segments: count, talk seconds, tokens, first start, last end."""
-    arrays = _side_arrays(chosen)
+    arrays = _side_arrays(chosen, ("start", "end", "tokens"))
     per_side = arrays.select(
         "path",
         F.inline(
@@ -57,7 +57,7 @@ def speaker_talk_time(chosen: DataFrame) -> DataFrame:
 
 def silent_sides(chosen: DataFrame) -> DataFrame:
     """Paths whose chosen row gives no segments on one side (``left``/``right``) or ``both``."""
-    arrays = _side_arrays(chosen)
+    arrays = _side_arrays(chosen, ("id",))
     left_silent = F.size("left") == 0
     right_silent = F.size("right") == 0
     silent = (
@@ -79,7 +79,7 @@ def crosstalk_overlaps(chosen: DataFrame) -> DataFrame:
     pairs with positive overlap. Event order at equal times: right end, left end, left start,
     right start, so touching segments do not count.
     """
-    arrays = _side_arrays(chosen)
+    arrays = _side_arrays(chosen, ("start", "end"))
 
     def events(side: str, end_kind: int, start_kind: int) -> Column:
         proper = F.filter(F.col(side), lambda s: _timed(s) & (s["end"] > s["start"]))
@@ -136,7 +136,7 @@ def conversation_text(chosen: DataFrame) -> DataFrame:
 
     Built inside each chosen row from its ordered segment array, so no shuffle regroups lines.
     """
-    ordered = tr.ordered_segments(chosen, keep=("path",))
+    ordered = tr.ordered_segments(chosen, keep=("path",), extra=())
     lines = F.filter(
         F.transform("_segs", lambda s: F.struct(s["who"].alias("who"), F.regexp_replace(s["text"], _EDGE_SPACE, "").alias("t"))),
         lambda x: x["t"].isNotNull() & (F.length(x["t"]) > 0),
@@ -194,7 +194,7 @@ def word_counts(chosen: DataFrame) -> DataFrame:
     Counted in two aggregations, (word, path) then word, each combining partially before its
     shuffle, so a very common word never gathers its rows in one task.
     """
-    segs = with_normalized(tr.segments(chosen, keep=("path",)).select("path", "text"), "text", "_norm", collapse_space=False)
+    segs = with_normalized(tr.segments(chosen, keep=("path",), fields=("text",)).select("path", "text"), "text", "_norm", collapse_space=False)
     words = segs.select("path", F.explode(F.regexp_extract_all("_norm", F.lit(WORD_PATTERN), 0)).alias("word"))
     per_call = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
     return per_call.groupBy("word").agg(
@@ -204,7 +204,7 @@ def word_counts(chosen: DataFrame) -> DataFrame:
 
 def segment_duration_quantiles(chosen: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of timed segment length per language (null is a group)."""
-    segs = tr.segments(chosen, keep=("path",))
+    segs = tr.segments(chosen, keep=("path",), fields=("start", "end"))
     timed = segs.where(
         F.col("start").isNotNull() & F.col("end").isNotNull() & ~F.isnan("start") & ~F.isnan("end") & (F.col("end") >= F.col("start"))
     ).select("language", (F.col("end") - F.col("start")).alias("len"))
@@ -228,7 +228,7 @@ def time_bounds_check(stored: DataFrame, durations: DataFrame) -> DataFrame:
     one row per file version.
     """
     matched = stored.join(durations, ["path", "modificationTime", "length"])
-    segs = tr.segments(matched, keep=("path", "transcribed_at", "duration_s"))
+    segs = tr.segments(matched, keep=("path", "transcribed_at", "duration_s"), fields=("id", "start", "end"))
     # NaN compares as false, as in IEEE arithmetic (Spark would order NaN above every number).
     start_ok = ~F.isnan("start")
     end_ok = ~F.isnan("end")
@@ -251,7 +251,7 @@ def response_latency(chosen: DataFrame) -> DataFrame:
     finished: an interruption). Per path and responding side: responses, mean, median (lower),
     least and greatest latency in seconds, and interruptions. Computed inside each row.
     """
-    arrays = _side_arrays(chosen)
+    arrays = _side_arrays(chosen, ("id", "start", "end"))
 
     def tagged(side: str) -> Column:
         return F.transform(
@@ -298,7 +298,7 @@ def long_pauses(chosen: DataFrame, min_seconds: float = 2.0) -> DataFrame:
     end seen so far and the next start, when that start is later. Output per pause: path,
     pause_start, pause_s and the side that resumes. The window spans one call's segments.
     """
-    segs = tr.segments(chosen, keep=("path",)).select("path", "who", "id", "start", "end").where(
+    segs = tr.segments(chosen, keep=("path",), fields=("id", "start", "end")).select("path", "who", "id", "start", "end").where(
         F.col("start").isNotNull() & F.col("end").isNotNull() & ~F.isnan("start") & ~F.isnan("end") & (F.col("end") >= F.col("start"))
     )
     w = Window.partitionBy("path").orderBy("start", "end", "who", "id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscribe.schemas import BRONZE_COLUMNS, SEGMENT_NAMES, SEGMENT_SCHEMA, SIDES, TRANSCRIPT_SCHEMA
+from callscribe.schemas import BRONZE_COLUMNS, SEGMENT_NAMES, SIDES, transcript_schema
 
 # Options that make the JSON reader accept NaN and +/-Infinity as numbers (Spark's default,
 # stated so that a changed default cannot alter results).
@@ -50,13 +50,14 @@ def channels(df: DataFrame, transcription: str = "transcription") -> DataFrame:
     )
 
 
-def parse(json_text: str | Column) -> Column:
+def parse(json_text: str | Column, fields: Sequence[str] | None = None) -> Column:
     """Parse transcript JSON text with the fixed schema.
 
     Unknown keys are ignored, absent or wrong-typed fields become null, NaN and infinities are
-    numbers. Null, blank or unparsable text gives no segments.
+    numbers. Null, blank or unparsable text gives no segments. ``fields`` limits the segment
+    fields read (the JSON reader then skips the others, token lists included).
     """
-    return F.from_json(_col(json_text), TRANSCRIPT_SCHEMA, JSON_OPTIONS)
+    return F.from_json(_col(json_text), transcript_schema(fields), JSON_OPTIONS)
 
 
 def is_json_object(json_text: str | Column) -> Column:
@@ -115,23 +116,25 @@ def segments(
     keep: Sequence[str] = ("path",),
     side: str | None = None,
     keep_empty: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bronze to silver: one row per segment of both sides (or of ``side``), in one pass.
 
-    Output: ``keep`` columns, ``who``, ``language`` and the ten segment fields. The whole
-    transcript is not repeated per row. With ``keep_empty`` a side without segments gives one
-    row of nulls instead of none.
+    Output: ``keep`` columns, ``who``, ``language`` and the segment fields (all ten, or
+    ``fields``). The whole transcript is not repeated per row. With ``keep_empty`` a side
+    without segments gives one row of nulls instead of none.
     """
+    names = [n for n in SEGMENT_NAMES if fields is None or n in fields]
     rows = sides(df, transcription, keep)
     if side is not None:
         rows = rows.where(F.col("who") == side)
-    rows = rows.withColumn("_p", parse("json"))
+    rows = rows.withColumn("_p", parse("json", names))
     exploded = rows.select(
         *keep, "who", F.col("_p.language").alias("language"), F.posexplode_outer("_p.segments").alias("_pos", "_s")
     )
     if not keep_empty:
         exploded = exploded.where(F.col("_pos").isNotNull())
-    return exploded.select(*keep, "who", "language", *[F.col("_s")[n].alias(n) for n in SEGMENT_NAMES])
+    return exploded.select(*keep, "who", "language", *[F.col("_s")[n].alias(n) for n in names])
 
 
 def segments_of_side(df: DataFrame, side: str, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -156,8 +159,9 @@ def union_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 _ORDER_FIELDS = ("end", "start", "who", "id", "text")
 
 
-def _side_segments(parsed: Column, side: str) -> Column:
-    empty = F.array().cast(T.ArrayType(SEGMENT_SCHEMA))
+def _side_segments(parsed: Column, side: str, extra: Sequence[str]) -> Column:
+    names = [n for n in SEGMENT_NAMES if n in set(_ORDER_FIELDS) | set(extra)]
+    empty = F.array().cast(transcript_schema(names)["segments"].dataType)
     segs = F.coalesce(parsed["segments"], empty)
     return F.transform(
         segs,
@@ -168,27 +172,36 @@ def _side_segments(parsed: Column, side: str) -> Column:
             s["id"].alias("id"),
             s["text"].alias("text"),
             parsed["language"].alias("language"),
-            *[s[n].alias(n) for n in SEGMENT_NAMES if n not in _ORDER_FIELDS],
+            *[s[n].alias(n) for n in names if n not in _ORDER_FIELDS],
         ),
     )
 
 
-def ordered_segments(df: DataFrame, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:
+def ordered_segments(
+    df: DataFrame,
+    transcription: str = "transcription",
+    keep: Sequence[str] = ("path",),
+    extra: Sequence[str] = tuple(SEGMENT_NAMES),
+) -> DataFrame:
     """Per stored row: ``keep`` and ``_segs``, both sides' segments in conversation order.
 
     The order is end, then start, then side, then id, then text, nulls first: a short
     interjection comes before the utterance it interrupts. It is computed inside each row by
-    sorting one array, so it needs no shuffle and no window.
+    sorting one array, so it needs no shuffle and no window. ``extra`` names the segment fields
+    carried besides the ordering ones.
     """
     t = _col(transcription)
+    names = [n for n in SEGMENT_NAMES if n in set(_ORDER_FIELDS) | set(extra)]
     parsed = df.select(
         *keep,
-        parse(side_element(t, "left")).alias("_pl"),
-        parse(side_element(t, "right")).alias("_pr"),
+        parse(side_element(t, "left"), names).alias("_pl"),
+        parse(side_element(t, "right"), names).alias("_pr"),
     )
     return parsed.select(
         *keep,
-        F.sort_array(F.concat(_side_segments(F.col("_pl"), "left"), _side_segments(F.col("_pr"), "right"))).alias("_segs"),
+        F.sort_array(
+            F.concat(_side_segments(F.col("_pl"), "left", names), _side_segments(F.col("_pr"), "right", names))
+        ).alias("_segs"),
     )
 
 
@@ -199,7 +212,7 @@ def conversation(
     columns: Sequence[str] = ("who", "id", "start", "end", "text", "language"),
 ) -> DataFrame:
     """Each stored row's segments of both sides in conversation order, with ``seq`` from 1."""
-    merged = ordered_segments(df, transcription, keep)
+    merged = ordered_segments(df, transcription, keep, [c for c in columns if c in SEGMENT_NAMES])
     exploded = merged.select(*keep, F.posexplode_outer("_segs").alias("_pos", "_s")).where(F.col("_pos").isNotNull())
     return exploded.select(
         *keep,

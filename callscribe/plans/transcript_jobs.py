@@ -67,7 +67,9 @@ def segments_explode(spark: SparkSession, base_dir: str, side: str = "left") ->
 
 def segments_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segments of both sides flattened to path, who, start, end, text."""
-    return tr.segments(_stored(spark, base_dir), keep=("path",)).select("path", "who", "start", "end", "text")
+    return tr.segments(_stored(spark, base_dir), keep=("path",), fields=("start", "end", "text")).select(
+        "path", "who", "start", "end", "text"
+    )
 
 
 def segments_union(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,9 +95,9 @@ def conversation_order(spark: SparkSession, base_dir: str) -> DataFrame:
     All rows count, so one file (an always-on line) can hold a large share of the segments;
     the numbering spreads such a file over many tasks instead of one window partition.
     """
-    segs = tr.segments(_stored(spark, base_dir), keep=("path", "transcribed_at")).select(
-        "path", "who", "id", "start", "end", "text", "transcribed_at"
-    )
+    segs = tr.segments(
+        _stored(spark, base_dir), keep=("path", "transcribed_at"), fields=("id", "start", "end", "text")
+    ).select("path", "who", "id", "start", "end", "text", "transcribed_at")
     order = [F.col(c).asc_nulls_first() for c in ("end", "start", "who", "id", "text", "transcribed_at")]
     return number_within(segs, "path", order, "seq")
 

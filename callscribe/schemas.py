@@ -56,3 +56,18 @@ BRONZE_SCHEMA = T.StructType(
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
 SIDES = ("left", "right")
+
+
+def transcript_schema(fields=None) -> T.StructType:
+    """The transcript schema with only the given segment fields (all when None), in schema order."""
+    if fields is None:
+        return TRANSCRIPT_SCHEMA
+    wanted = set(fields)
+    segment = T.StructType([T.StructField(n, t, True) for n, t in SEGMENT_FIELDS if n in wanted])
+    return T.StructType(
+        [
+            T.StructField("text", T.StringType(), True),
+            T.StructField("segments", T.ArrayType(segment), True),
+            T.StructField("language", T.StringType(), True),
+        ]
+    )
