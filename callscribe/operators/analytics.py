@@ -310,3 +310,34 @@ def long_pauses(chosen: DataFrame, min_seconds: float = 2.0) -> DataFrame:
         (F.col("start") - F.col("silent_from")).alias("pause_s"),
         F.col("who").alias("resumed_by"),
     )
+
+
+def speaker_dominance(chosen: DataFrame) -> DataFrame:
+    """Per call: how the talk time splits between the sides, and the longest single segment.
+
+    Over timed segments: talk seconds per side, the left side's share of all talk (null when
+    nobody talks), the side with more talk (null on a tie), and the longest segment's length
+    and side (the left side wins ties). Computed inside each row.
+    """
+    arrays = _side_arrays(chosen, ("start", "end"))
+
+    def talk(side: str) -> Column:
+        return F.aggregate(F.filter(side, _timed), F.lit(0.0), lambda acc, s: acc + (s["end"] - s["start"]))
+
+    def longest(side: str) -> Column:
+        return F.array_max(F.transform(F.filter(side, _timed), lambda s: s["end"] - s["start"]))
+
+    per_call = arrays.select("path", talk("left").alias("l"), talk("right").alias("r"), longest("left").alias("ll"), longest("right").alias("lr"))
+    total = F.col("l") + F.col("r")
+    longest_s = F.greatest("ll", "lr")
+    return per_call.where(F.col("ll").isNotNull() | F.col("lr").isNotNull()).select(
+        "path",
+        F.col("l").alias("left_talk_s"),
+        F.col("r").alias("right_talk_s"),
+        F.when(total > 0, F.col("l") / total).alias("left_share"),
+        F.when(F.col("l") > F.col("r"), F.lit("left")).when(F.col("r") > F.col("l"), F.lit("right")).alias("dominant"),
+        longest_s.alias("longest_segment_s"),
+        F.when(F.coalesce(F.col("ll"), F.lit(-1.0)) >= F.coalesce(F.col("lr"), F.lit(-1.0)), F.lit("left"))
+        .otherwise(F.lit("right"))
+        .alias("longest_segment_who"),
+    )

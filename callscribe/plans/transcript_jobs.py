@@ -516,3 +516,25 @@ LONG_PAUSES_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
 SELECT path, silent_from AS pause_start, start - silent_from AS pause_s, who AS resumed_by
 FROM timed WHERE start - silent_from >= 2.0
 """
+
+
+def speaker_dominance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per call: talk time per side, the left side's share, the dominant side and the longest segment."""
+    return analytics.speaker_dominance(_current(spark, base_dir))
+
+
+SPEAKER_DOMINANCE_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, per_side AS (
+  SELECT path,
+         coalesce(sum(CASE WHEN who = 'left' THEN "end" - start END), 0.0) AS l,
+         coalesce(sum(CASE WHEN who = 'right' THEN "end" - start END), 0.0) AS r,
+         max(CASE WHEN who = 'left' THEN "end" - start END) AS ll,
+         max(CASE WHEN who = 'right' THEN "end" - start END) AS lr
+  FROM segs WHERE {_TIMED} GROUP BY path
+)
+SELECT path, l AS left_talk_s, r AS right_talk_s, CASE WHEN l + r > 0 THEN l / (l + r) END AS left_share,
+       CASE WHEN l > r THEN 'left' WHEN r > l THEN 'right' END AS dominant,
+       greatest(coalesce(ll, lr), coalesce(lr, ll)) AS longest_segment_s,
+       CASE WHEN coalesce(ll, -1.0) >= coalesce(lr, -1.0) THEN 'left' ELSE 'right' END AS longest_segment_who
+FROM per_side
+"""

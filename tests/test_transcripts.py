@@ -202,3 +202,15 @@ def test_long_pauses_match_brute_force(spark):
             want.append((latest, start - latest, who))
         latest = end if latest is None else max(latest, end)
     assert got == sorted(want) and len(want) == 2
+
+
+def test_speaker_dominance_matches_brute_force(spark):
+    left = [seg(0, 0.0, 2.0, "a"), seg(1, 5.0, 9.5, "b"), seg(2, 9.0, 8.0, "reversed")]
+    right = [seg(0, 2.0, 4.0, "x"), seg(1, 10.0, 11.0, "y")]
+    df = spark.createDataFrame([("p", T0, 1, [tj(left), tj(right)], None, T0)], BRONZE_SCHEMA)
+    row = analytics.speaker_dominance(df).first()
+    lt = sum(s["end"] - s["start"] for s in left if s["end"] >= s["start"])
+    rt = sum(s["end"] - s["start"] for s in right)
+    assert (row.left_talk_s, row.right_talk_s) == pytest.approx((lt, rt))
+    assert row.left_share == pytest.approx(lt / (lt + rt)) and row.dominant == "left"
+    assert (row.longest_segment_s, row.longest_segment_who) == (4.5, "left")
