@@ -538,3 +538,36 @@ SELECT path, l AS left_talk_s, r AS right_talk_s, CASE WHEN l + r > 0 THEN l / (
        CASE WHEN coalesce(ll, -1.0) >= coalesce(lr, -1.0) THEN 'left' ELSE 'right' END AS longest_segment_who
 FROM per_side
 """
+
+
+CROSSTALK_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, timed AS (SELECT path, who, start, "end" FROM segs WHERE {_TIMED}),
+both_sides AS (
+  SELECT path FROM timed GROUP BY path HAVING count(DISTINCT who) = 2
+),
+pairs AS (
+  SELECT l.path, count(*) AS n
+  FROM timed l JOIN timed r ON r.path = l.path AND l.who = 'left' AND r.who = 'right'
+  WHERE least(l."end", r."end") - greatest(l.start, r.start) > 0
+  GROUP BY l.path
+),
+marked AS (
+  SELECT *, CASE WHEN start > max("end") OVER (PARTITION BY path, who ORDER BY start, "end"
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 THEN 1 ELSE 0 END AS fresh
+  FROM timed
+),
+islands AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY path, who ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS island FROM marked
+),
+merged AS (
+  SELECT path, who, island, min(start) AS s, max("end") AS e FROM islands GROUP BY path, who, island
+),
+overlap AS (
+  SELECT l.path, sum(greatest(least(l.e, r.e) - greatest(l.s, r.s), 0)) AS seconds
+  FROM merged l JOIN merged r ON r.path = l.path AND l.who = 'left' AND r.who = 'right'
+  GROUP BY l.path
+)
+SELECT b.path, coalesce(o.seconds, 0.0) AS overlap_seconds, coalesce(p.n, 0) AS overlapping_pairs
+FROM both_sides b LEFT JOIN overlap o ON o.path = b.path LEFT JOIN pairs p ON p.path = b.path
+"""

@@ -37,6 +37,7 @@ CASES = [
     (J.transcript_phrase_search, J.ACCOUNT_NUMBER_MENTIONS_SQL),
     (J.long_pauses, J.LONG_PAUSES_SQL),
     (J.speaker_dominance, J.SPEAKER_DOMINANCE_SQL),
+    (J.crosstalk_overlaps, J.CROSSTALK_SQL),
     (A.audio_probe, A.PROBED_HEADERS_SQL),
     (A.audio_format_summary, A.FORMAT_INVENTORY_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
