@@ -29,6 +29,7 @@ MIN_COPY_FRAMES = 1000
 ANCHOR_WINDOW = 256
 ANCHOR_SPACING = 4096
 BROADCAST_ROWS = 100_000
+BROADCAST_PROBES = 1_000_000
 
 _FP_SCHEMA = (
     "path string, coding string, frames bigint, sample_rate int, tail string, data_sha string, "
@@ -127,10 +128,15 @@ def trimmed_copies(recordings: DataFrame) -> DataFrame:
     copies_ = contents.where(F.col("frames") >= MIN_COPY_FRAMES).select(
         "coding", F.col("data_sha").alias("b_sha"), F.col("frames").alias("b_frames"), "probe", "tail"
     )
-    by_anchor = copies_.where(F.col("probe").isNotNull()).select("coding", "b_sha", "b_frames", F.col("probe").alias("key")).join(
-        originals.select("coding", "a_sha", "a_frames", "a_rep", "sample_rate", F.explode("anchors").alias("key")),
-        ["coding", "key"],
-    )
+    probes = copies_.where(F.col("probe").isNotNull()).select("coding", "b_sha", "b_frames", F.col("probe").alias("key"))
+    # The anchor index holds one row per anchor of every recording; the probes one row per
+    # distinct content. Broadcasting the probes, when their count is checked to be small enough,
+    # keeps the much larger anchor index from being shuffled.
+    if probes.count() <= BROADCAST_PROBES:
+        probes = F.broadcast(probes)
+    by_anchor = originals.select(
+        "coding", "a_sha", "a_frames", "a_rep", "sample_rate", F.explode("anchors").alias("key")
+    ).join(probes, ["coding", "key"])
     by_tail = copies_.where(F.col("probe").isNull() & F.col("tail").isNotNull()).select("coding", "b_sha", "b_frames", "tail").join(
         originals.where(F.col("tail").isNotNull()).select("coding", "a_sha", "a_frames", "a_rep", "sample_rate", "tail"),
         ["coding", "tail"],
