@@ -53,3 +53,18 @@ def test_audio_stream_transcribes_arriving_files(spark, scratch):
         by_file.setdefault(r.path, []).append((r.seq, r.who))
     for segs in by_file.values():
         assert [who for _seq, who in sorted(segs)] == ["left", "right"]
+
+
+def test_transcribe_path_list_reads_files_by_path(spark, scratch):
+    from callscribe.plans.transcribe_jobs import transcribe_path_list
+
+    root = os.path.join(scratch, "by-path")
+    make_folder(root)
+    paths = [f"file:{root}/4801.wav", f"{root}/0001.wav", f"file:{root}/4801.wav", f"file:{root}/missing.wav",
+             f"file:{root}/note.txt"]
+    rows = {r.path: r for r in transcribe_path_list(spark.createDataFrame([(p,) for p in paths], "path string"),
+                                                     RecognizerSpec(backend="energy"), partitions=3).collect()}
+    assert len(rows) == 4
+    assert rows[f"file:{root}/4801.wav"].transcription is not None and rows[f"{root}/0001.wav"].transcription is not None
+    assert rows[f"file:{root}/missing.wav"].transcription is None and rows[f"file:{root}/note.txt"].transcription is None
+    assert all(r.started_at is not None for r in rows.values())
