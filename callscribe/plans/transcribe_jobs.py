@@ -119,21 +119,24 @@ def transcribe_sql(spark: SparkSession, base_dir: str, spec: RecognizerSpec | No
 
 
 def write_bronze(recordings: DataFrame, target: str, spec: RecognizerSpec, glob: str = "*.wav",
-                 model_uri: str | None = None) -> DataFrame:
+                 model_uri: str | None = None, keep_content: bool = False) -> DataFrame:
     """Transcribe both channels of every selected file and replace the bronze table at ``target``.
 
     Undecodable files are kept with a null transcription and an error text. The table is
     stored before anything reads it back, so the recognizer runs exactly once per file and side.
+    Audio bytes are not stored unless ``keep_content`` is set.
     """
     selected = files.select_files(recordings.select("path", "length", "content"), glob)
     result = transcribe("content", spec, "stereo", on_error="record")
     cols = [F.col("path"), F.col("length")]
     if model_uri is not None:
         cols.append(F.lit(model_uri).alias("model_uri"))
-    bronze = selected.select(*cols, result.alias("_r")).select(
+    kept = [F.col("content")] if keep_content else []
+    bronze = selected.select(*cols, *kept, result.alias("_r")).select(
         *[c for c in ["path", "length", "model_uri"] if c != "model_uri" or model_uri is not None],
         F.col("_r.transcription").alias("transcription"),
         F.col("_r.error").alias("error"),
+        *kept,
     )
     tables.write_table(bronze, target)
     return tables.read_table(recordings.sparkSession, target)

@@ -272,3 +272,33 @@ def test_probe_reads_headers_past_the_prefix(spark):
     df = spark.createDataFrame([("file:/r/long.wav", T0, len(buf), buf)], AUDIO_FILE_SCHEMA)
     row = audio.probe(df).first()
     assert (row.codec, row.frames, row.reason) == ("pcm_s16", 50, None)
+
+
+def test_bronze_keeps_audio_only_on_request(spark, recordings, scratch):
+    spec = RecognizerSpec(backend="energy")
+    plain = write_bronze(recordings, os.path.join(scratch, "plain"), spec)
+    assert "content" not in plain.columns
+    kept = write_bronze(recordings, os.path.join(scratch, "kept"), spec, keep_content=True)
+    row = kept.where("path = 'file:/r/4801.wav'").first()
+    assert row.content == recordings.where("path = 'file:/r/4801.wav'").first().content
+
+
+def test_time_bounds_flags_each_problem(spark, recordings):
+    from callscribe.operators.analytics import time_bounds_check
+    from callscribe.schemas import BRONZE_SCHEMA
+
+    call = recordings.where("path = 'file:/r/4801.wav'").first()
+
+    def tj(*segs):
+        return json.dumps({"text": "", "language": "en", "segments": [
+            {"id": i, "start": a, "end": b, "text": ""} for i, (a, b) in enumerate(segs)]})
+
+    # Made-up stored transcripts for the 3-second test call; the second row names another version.
+    stored = spark.createDataFrame([
+        (call.path, call.modificationTime, call.length, [tj((-0.5, 1.0), (2.0, 1.0)), tj((1.0, 3.4), (0.5, 2.0))], "m", T0),
+        (call.path, call.modificationTime, call.length + 1, [tj((-1.0, 9.0))], "m", T0),
+    ], BRONZE_SCHEMA)
+    durations = spark.createDataFrame([(call.path, call.modificationTime, call.length, 3.0)],
+                                      "path string, modificationTime timestamp, length bigint, duration_s double")
+    got = sorted((r.who, r.id, r.problem) for r in time_bounds_check(stored, durations).collect())
+    assert got == [("left", 0, "negative_start"), ("left", 1, "reversed"), ("right", 0, "past_end")]
