@@ -68,3 +68,33 @@ def test_transcribe_path_list_reads_files_by_path(spark, scratch):
     assert rows[f"file:{root}/4801.wav"].transcription is not None and rows[f"{root}/0001.wav"].transcription is not None
     assert rows[f"file:{root}/missing.wav"].transcription is None and rows[f"file:{root}/note.txt"].transcription is None
     assert all(r.started_at is not None for r in rows.values())
+
+
+def test_fetch_manifest_downloads_and_records_failures(spark, scratch):
+    from callscribe.sources.fetch import fetch_manifest
+
+    src = os.path.join(scratch, "mirror")
+    os.makedirs(src)
+    call = burst_call()
+    with open(os.path.join(src, "a.wav"), "wb") as fh:
+        fh.write(call)
+    # A made-up manifest: a good entry listed twice (once with blanks), a dead link, an unsafe
+    # name, an odd scheme and a name listed with two URLs.
+    rows = [
+        ("a.wav", f"file://{src}/a.wav"), ("a.wav", f"  file://{src}/a.wav "), ("gone.wav", f"file://{src}/gone.wav"),
+        ("../evil.wav", f"file://{src}/a.wav"), ("ftp.wav", "ftp://host/x.wav"),
+        ("twice.wav", f"file://{src}/a.wav"), ("twice.wav", f"file://{src}/other.wav"), ("none.wav", None),
+    ]
+    target = os.path.join(scratch, "corpus")
+    got = {(r.name, r.url): r for r in fetch_manifest(spark.createDataFrame(rows, "name string, url string"), target, timeout=2).collect()}
+    good = got[("a.wav", f"file://{src}/a.wav")]
+    assert good.status == "ok" and good.written and good.length == len(call)
+    with open(good.out_path, "rb") as fh:
+        assert fh.read() == call
+    assert got[("gone.wav", f"file://{src}/gone.wav")].status == "ok" and not got[("gone.wav", f"file://{src}/gone.wav")].written
+    assert got[("gone.wav", f"file://{src}/gone.wav")].error
+    assert got[("../evil.wav", f"file://{src}/a.wav")].status == "unsafe_name"
+    assert got[("ftp.wav", "ftp://host/x.wav")].status == "bad_scheme"
+    assert got[("twice.wav", f"file://{src}/a.wav")].status == "conflict"
+    assert got[("none.wav", None)].status == "missing_url"
+    assert sorted(os.listdir(target)) == ["a.wav"]
