@@ -302,3 +302,24 @@ def test_time_bounds_flags_each_problem(spark, recordings):
                                       "path string, modificationTime timestamp, length bigint, duration_s double")
     got = sorted((r.who, r.id, r.problem) for r in time_bounds_check(stored, durations).collect())
     assert got == [("left", 0, "negative_start"), ("left", 1, "reversed"), ("right", 0, "past_end")]
+
+
+def test_headerless_clips_and_their_transcripts(spark):
+    from callscribe.plans.transcribe_jobs import DEFAULT_SPEC
+
+    samples = (np.arange(-8, 8) * 1000).astype("<i2").tobytes()
+    wav_file = wav.encode_pcm16(np.zeros(10), 16000)
+    # Made-up clips: good samples, nothing, no bytes, an odd byte count and a whole WAV file.
+    clips = spark.createDataFrame(
+        [("c/ok.raw", samples), ("c/null.raw", None), ("c/empty.raw", b""), ("c/odd.raw", samples + b"\x01"), ("c/wav.raw", wav_file)],
+        "path string, content binary",
+    )
+    got = {r.path: r for r in audio.pcm_to_float(clips).collect()}
+    assert got["c/ok.raw"].frames == 16 and got["c/ok.raw"].waveform[0] == pytest.approx(-8000 / 32768)
+    assert (got["c/null.raw"].frames, got["c/null.raw"].error) == (None, None)
+    assert (got["c/empty.raw"].frames, got["c/empty.raw"].waveform) == (0, [])
+    assert got["c/odd.raw"].error == "odd_length" and got["c/wav.raw"].error == "riff_header"
+    spec = RecognizerSpec(backend="energy", size=DEFAULT_SPEC.size)
+    texts = {r.path: r.transcription for r in clips.select("path", transcribe("content", spec, "pcm").alias("transcription")).collect()}
+    assert json.loads(texts["c/empty.raw"])["segments"] == [] and texts["c/ok.raw"] is not None
+    assert texts["c/null.raw"] is None and texts["c/odd.raw"] is None and texts["c/wav.raw"] is None
