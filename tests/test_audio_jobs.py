@@ -323,3 +323,19 @@ def test_headerless_clips_and_their_transcripts(spark):
     texts = {r.path: r.transcription for r in clips.select("path", transcribe("content", spec, "pcm").alias("transcription")).collect()}
     assert json.loads(texts["c/empty.raw"])["segments"] == [] and texts["c/ok.raw"] is not None
     assert texts["c/null.raw"] is None and texts["c/odd.raw"] is None and texts["c/wav.raw"] is None
+
+
+def test_sql_functions_match_the_column_api(spark, recordings):
+    from callscribe.operators.transcribe import register_sql
+
+    spec = RecognizerSpec(backend="energy")
+    names = register_sql(spark, spec, RecognizerSpec(backend="energy", sample_rate=8000))
+    assert names == ["transcribe_udf", "transcribe_left", "transcribe_right", "transcribe_lr", "transcribe_from_model"]
+    recordings.where("path = 'file:/r/4801.wav'").createOrReplaceTempView("calls_for_sql")
+    row = spark.sql(
+        "SELECT transcribe_udf(content) AS m, transcribe_left(content) AS l, transcribe_right(content) AS r, "
+        "transcribe_lr(content) AS lr, transcribe_from_model(content) AS fm FROM calls_for_sql"
+    ).first()
+    assert row.lr == [row.l, row.r]
+    direct = recordings.where("path = 'file:/r/4801.wav'").select(transcribe("content", spec, "mix").alias("m")).first()
+    assert row.m == direct.m and len(row.fm) == 2
