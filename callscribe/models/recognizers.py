@@ -18,15 +18,14 @@ Backends:
 
 from __future__ import annotations
 
+import importlib
 import importlib.util
 import json
-import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
+# Whisper model sizes a spec may name.
 MODEL_SIZES = ("tiny", "base", "small", "medium", "large", "large-v2")
 
 
