@@ -68,3 +68,23 @@ def test_transcripts_are_well_formed_for_their_audio(spark, tables_dir):
                 assert 0 <= s["start"] <= s["end"] <= durations[r.path] + 0.5
                 assert set(s) == {"id", "seek", "start", "end", "text", "tokens", "temperature", "avg_logprob",
                                   "compression_ratio", "no_speech_prob"}
+
+
+def test_word_counts_match_a_python_count(spark, tables_dir):
+    import unicodedata
+
+    import regex
+
+    base = os.path.join(tables_dir, "sf0.1")
+    segs = transcript_jobs.bronze_to_conversation(spark, base).select("path", "text").toPandas()
+    word = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}\p{M}\p{N}]+)*")
+    occurrences, calls = {}, {}
+    for path, text in zip(segs.path, segs.text):
+        if text is None:
+            continue
+        for w in word.findall(unicodedata.normalize("NFC", text).casefold()):
+            occurrences[w] = occurrences.get(w, 0) + 1
+            calls.setdefault(w, set()).add(path)
+    want = {w: (n, len(calls[w])) for w, n in occurrences.items()}
+    got = {r.word: (r.occurrences, r.calls) for r in transcript_jobs.transcript_word_counts(spark, base).collect()}
+    assert got == want
