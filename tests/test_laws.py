@@ -88,3 +88,36 @@ def test_word_counts_match_a_python_count(spark, tables_dir):
     want = {w: (n, len(calls[w])) for w, n in occurrences.items()}
     got = {r.word: (r.occurrences, r.calls) for r in transcript_jobs.transcript_word_counts(spark, base).collect()}
     assert got == want
+
+
+def _ideal(x, src, dst):
+    """Band-limited resampling of a periodic signal: zero-padded spectrum, then decimation."""
+    from math import gcd
+
+    g = gcd(src, dst)
+    up, down = dst // g, src // g
+    n = len(x)
+    spectrum = np.fft.rfft(x)
+    cutoff = int(n * min(src, dst) / (2 * src))
+    spectrum[cutoff + 1 :] = 0
+    fine = np.fft.irfft(spectrum, n * up) * up
+    return fine[::down]
+
+
+def test_resampling_real_recordings_is_close_to_ideal(tables_dir):
+    from callscribe.functions.resample import resample
+
+    rec = pd.read_parquet(os.path.join(tables_dir, "sf0.01", "recordings.parquet"))
+    checked = set()
+    for content in rec.content:
+        info = wav.parse_header(bytes(content))
+        if isinstance(info, str) or info.sample_rate == 16000 or info.sample_rate in checked or info.frames < info.sample_rate:
+            continue
+        checked.add(info.sample_rate)
+        x = wav.samples16(bytes(content), info)[: 2 * info.sample_rate, 0].astype(np.float64)
+        y = resample(x, info.sample_rate, 16000)
+        ideal = _ideal(x, info.sample_rate, 16000)[: len(y)]
+        edge = int(0.02 * 16000)
+        err = np.sqrt(np.mean((y[edge:-edge] - ideal[edge:-edge]) ** 2)) / 32768
+        assert err <= 0.01, (info.sample_rate, err)
+    assert checked
