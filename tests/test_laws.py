@@ -121,3 +121,30 @@ def test_resampling_real_recordings_is_close_to_ideal(tables_dir):
         err = np.sqrt(np.mean((y[edge:-edge] - ideal[edge:-edge]) ** 2)) / 32768
         assert err <= 0.01, (info.sample_rate, err)
     assert checked
+
+
+def test_pcm_samples_match_the_standard_wave_reader(tables_dir):
+    import io
+    import wave
+
+    compared = 0
+    for scale in ("sf0.01", "sf0.1", "odd"):
+        for content in pd.read_parquet(os.path.join(tables_dir, scale, "recordings.parquet")).content:
+            buf = bytes(content)
+            info = wav.parse_header(buf)
+            if isinstance(info, str) or info.codec not in ("pcm_u8", "pcm_s16") or info.truncated:
+                continue
+            try:
+                with wave.open(io.BytesIO(buf)) as w:
+                    raw = w.readframes(w.getnframes())
+                    width, channels = w.getsampwidth(), w.getnchannels()
+            except (wave.Error, EOFError):
+                continue
+            if width == 1:
+                ref = (np.frombuffer(raw, dtype=np.uint8).astype(np.int32) - 128) * 256
+            else:
+                ref = np.frombuffer(raw, dtype="<i2").astype(np.int32)
+            ref = ref[: len(ref) // channels * channels].reshape(-1, channels)
+            assert np.array_equal(wav.samples16(buf, info), ref)
+            compared += 1
+    assert compared > 5
