@@ -214,3 +214,23 @@ def test_speaker_dominance_matches_brute_force(spark):
     assert (row.left_talk_s, row.right_talk_s) == pytest.approx((lt, rt))
     assert row.left_share == pytest.approx(lt / (lt + rt)) and row.dominant == "left"
     assert (row.longest_segment_s, row.longest_segment_who) == (4.5, "left")
+
+
+def test_hot_path_is_spread_over_tasks_and_numbered_exactly(spark):
+    from callscribe.operators import ranking
+
+    # Made-up segments: one always-on path holds a third of the rows.
+    rows = [("hot", float(i % 997), i % 3, i) for i in range(6000)]
+    rows += [(f"call{i % 400}", float(i % 50), i % 2, i) for i in range(12000)]
+    df = spark.createDataFrame(rows, "path string, end double, who int, id int")
+    order = [F.col("end").asc_nulls_first(), F.col("who").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    numbered = ranking.number_within(df, "path", order, "seq", num_partitions=8, max_window_group_rows=1000)
+    hot = numbered.where("path = 'hot'")
+    got = [r.id for r in hot.orderBy("seq").collect()]
+    assert got == [i for _e, _w, i in sorted((float(i % 997), i % 3, i) for i in range(6000))]
+    assert sorted(r.seq for r in hot.collect()) == list(range(1, 6001))
+    spread = df.repartitionByRange(8, "path", *order).where("path = 'hot'").select(F.spark_partition_id().alias("p"))
+    assert spread.distinct().count() > 1
+    latest = tr.latest_per_path(spark.createDataFrame(
+        [("hot", T0 + dt.timedelta(seconds=i), i, None, None, T0) for i in range(3000)], BRONZE_SCHEMA))
+    assert latest.first().length == 2999
