@@ -148,3 +148,42 @@ def test_pcm_samples_match_the_standard_wave_reader(tables_dir):
             assert np.array_equal(wav.samples16(buf, info), ref)
             compared += 1
     assert compared > 5
+
+
+def test_audio_jobs_keep_their_promises_on_real_recordings(spark, tables_dir):
+    from callscribe.functions.resample import output_frames
+    from callscribe.operators import audio
+    from callscribe.session import read_table
+
+    base = os.path.join(tables_dir, "sf0.01")
+    recordings = read_table(spark, base, "recordings")
+    source = {}
+    for r in pd.read_parquet(os.path.join(base, "recordings.parquet")).itertuples():
+        info = wav.parse_header(bytes(r.content))
+        if not isinstance(info, str):
+            source[r.path] = (bytes(r.content), info)
+
+    for r in audio.resample_audio(recordings, 16000).collect():
+        buf, info = source[r.path]
+        out = wav.parse_header(bytes(r.content))
+        assert r.frames == out.frames == output_frames(info.frames, info.sample_rate, 16000)
+        if info.sample_rate == 16000:
+            assert np.array_equal(wav.samples16(bytes(r.content), out), wav.samples16(buf, info))
+
+    for r in audio.split_channels(recordings).collect():
+        buf, info = source[r.path]
+        mono = wav.samples16(bytes(r.content), wav.parse_header(bytes(r.content)))[:, 0]
+        col = 0 if r.who == "left" or info.channels == 1 else 1
+        assert np.array_equal(mono, wav.samples16(buf, info)[:, col])
+
+    for r in audio.downmix(recordings).collect():
+        buf, info = source[r.path]
+        mono = wav.samples16(bytes(r.content), wav.parse_header(bytes(r.content)))[:, 0]
+        assert np.all(np.abs(mono - wav.samples16(buf, info).mean(axis=1)) <= 1)
+
+    for r in audio.trim(recordings, 0.5).collect():
+        buf, info = source[r.path]
+        out = wav.parse_header(bytes(r.content))
+        skip = int(round(0.5 * info.sample_rate))
+        assert out.codec == info.codec and r.frames == max(0, info.frames - skip)
+        assert np.array_equal(wav.samples16(bytes(r.content), out), wav.samples16(buf, info)[skip:])
