@@ -187,3 +187,32 @@ def test_audio_jobs_keep_their_promises_on_real_recordings(spark, tables_dir):
         skip = int(round(0.5 * info.sample_rate))
         assert out.codec == info.codec and r.frames == max(0, info.frames - skip)
         assert np.array_equal(wav.samples16(bytes(r.content), out), wav.samples16(buf, info)[skip:])
+
+
+def test_audio_stats_match_direct_formulas(spark, tables_dir):
+    from callscribe.operators import audio
+    from callscribe.session import read_table
+
+    base = os.path.join(tables_dir, "sf0.01")
+    got = {(r.path, r.channel): r for r in audio.stats(read_table(spark, base, "recordings")).collect()}
+    checked = 0
+    for r in pd.read_parquet(os.path.join(base, "recordings.parquet")).itertuples():
+        buf = bytes(r.content)
+        info = wav.parse_header(buf)
+        if isinstance(info, str):
+            continue
+        x = wav.samples_full_scale(buf, info)
+        crossings = [int(np.sum(x[1:, c] * x[:-1, c] < 0)) for c in range(info.channels)]
+        for c in range(info.channels + 1):
+            v = x.reshape(-1) if c == 0 else x[:, c - 1]
+            row = got[(r.path, c)]
+            assert row.samples == v.size
+            assert row.dc_offset == np.float64(v.mean()) or abs(row.dc_offset - v.mean()) < 1e-12
+            assert (row.min_level, row.max_level) == (v.min(), v.max())
+            rms = np.sqrt(np.mean(v * v))
+            assert (row.rms_db is None) == (rms == 0)
+            if rms:
+                assert abs(row.rms_db - 20 * np.log10(rms)) < 1e-9
+            assert row.zero_crossings == (sum(crossings) if c == 0 else crossings[c - 1])
+        checked += 1
+    assert checked > 5
