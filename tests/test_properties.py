@@ -61,3 +61,30 @@ def test_flattening_independent_of_partitioning(spark, tables_dir):
         return sorted(map(repr, tr.conversation(tr.latest_per_path(df), keep=("path",)).collect()))
 
     assert rows(stored.repartition(1)) == rows(stored.repartition(7, "transcribed_at"))
+
+
+intervals = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 6)), min_size=1, max_size=6)
+
+
+@given(intervals, intervals)
+@settings(max_examples=25, deadline=None)
+def test_crosstalk_sweep_matches_brute_force(spark, left, right):
+    import datetime as dt
+    import json
+
+    from callscribe.operators.analytics import crosstalk_overlaps
+    from callscribe.schemas import BRONZE_SCHEMA
+
+    def side(spans):
+        segs = [{"id": i, "start": float(a), "end": float(a + d), "text": ""} for i, (a, d) in enumerate(spans)]
+        return json.dumps({"text": "", "segments": segs, "language": "en"})
+
+    t0 = dt.datetime(2026, 3, 1)
+    df = spark.createDataFrame([("p", t0, 1, [side(left), side(right)], None, t0)], BRONZE_SCHEMA)
+    row = crosstalk_overlaps(df).first()
+    ls = [(a, a + d) for a, d in left]
+    rs = [(a, a + d) for a, d in right]
+    pairs = sum(1 for a in ls for b in rs if min(a[1], b[1]) - max(a[0], b[0]) > 0)
+    both = sum(1 for t in range(0, 40) if any(a <= t + 0.5 < b for a, b in ls) and any(a <= t + 0.5 < b for a, b in rs))
+    assert row.overlapping_pairs == pairs
+    assert row.overlap_seconds == both
