@@ -88,3 +88,23 @@ def test_crosstalk_sweep_matches_brute_force(spark, left, right):
     both = sum(1 for t in range(0, 40) if any(a <= t + 0.5 < b for a, b in ls) and any(a <= t + 0.5 < b for a, b in rs))
     assert row.overlapping_pairs == pairs
     assert row.overlap_seconds == both
+
+
+keyed_rows = st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 5), st.integers(0, 50)), min_size=1, max_size=80)
+
+
+@given(keyed_rows, st.sampled_from([3, 10**6]))
+@settings(max_examples=15, deadline=None)
+def test_number_within_ranks_like_python(spark, rows, limit):
+    from pyspark.sql import functions as F
+
+    from callscribe.operators.ranking import number_within
+
+    df = spark.createDataFrame(rows, "path string, end int, id int")
+    order = [F.col("end").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = {}
+    for r in number_within(df, "path", order, "seq", num_partitions=4, max_window_group_rows=limit).collect():
+        got.setdefault(r.path, []).append((r.seq, r.end, r.id))
+    for path, items in got.items():
+        assert [s for s, _e, _i in sorted(items)] == list(range(1, len(items) + 1))
+        assert [(e, i) for _s, e, i in sorted(items)] == sorted((e, i) for p, e, i in rows if p == path)
