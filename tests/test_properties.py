@@ -108,3 +108,42 @@ def test_number_within_ranks_like_python(spark, rows, limit):
     for path, items in got.items():
         assert [s for s, _e, _i in sorted(items)] == list(range(1, len(items) + 1))
         assert [(e, i) for _s, e, i in sorted(items)] == sorted((e, i) for p, e, i in rows if p == path)
+
+
+times = st.one_of(st.none(), st.sampled_from([float("nan"), 0.0, 1.0, 1.5, 2.0]))
+segments_st = st.lists(st.tuples(times, times, st.sampled_from(["a", "b", None])), min_size=0, max_size=5)
+
+
+@given(segments_st, segments_st)
+@settings(max_examples=20, deadline=None)
+def test_conversation_order_with_null_and_nan_times(spark, left, right):
+    import datetime as dt
+    import json
+    import math
+
+    from callscribe.operators import transcripts as tr
+    from callscribe.schemas import BRONZE_SCHEMA
+
+    def side(segs):
+        items = []
+        for i, (s, e, text) in enumerate(segs):
+            item = {"id": i, "text": text}
+            if s is not None:
+                item["start"] = s
+            if e is not None:
+                item["end"] = e
+            items.append(item)
+        return json.dumps({"text": "", "segments": items, "language": "en"})
+
+    def key(v):
+        # Ascending with nulls first and NaN after every number.
+        if v is None:
+            return (0, 0.0)
+        return (2, 0.0) if isinstance(v, float) and math.isnan(v) else (1, v)
+
+    t0 = dt.datetime(2026, 3, 1)
+    df = spark.createDataFrame([("p", t0, 1, [side(left), side(right)], None, t0)], BRONZE_SCHEMA)
+    got = [(r.who, r.id) for r in tr.conversation(df).orderBy("seq").collect()]
+    rows = [("left", i, s, e, t) for i, (s, e, t) in enumerate(left)] + [("right", i, s, e, t) for i, (s, e, t) in enumerate(right)]
+    want = sorted(rows, key=lambda r: (key(r[3]), key(r[2]), r[0], r[1], (r[4] is not None, r[4] or "")))
+    assert got == [(w, i) for w, i, _s, _e, _t in want]
