@@ -216,3 +216,18 @@ def test_audio_stats_match_direct_formulas(spark, tables_dir):
             assert row.zero_crossings == (sum(crossings) if c == 0 else crossings[c - 1])
         checked += 1
     assert checked > 5
+
+
+def test_json_round_trip_on_all_stored_transcripts(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from callscribe.operators import transcripts as tr
+
+    base = os.path.join(tables_dir, "sf0.1")
+    out = transcript_jobs.transcript_to_json(spark, base)
+    stored = tr.sides(spark.read.parquet(os.path.join(base, "transcriptions.parquet")), keep=("path", "transcribed_at"))
+    joined = out.join(stored.where(tr.is_json_object("json")).withColumnRenamed("json", "src"), ["path", "transcribed_at", "who"])
+    pairs = joined.select(F.to_json(tr.parse("src")).alias("a"), F.to_json(tr.parse("json")).alias("b")).collect()
+    assert len(pairs) >= out.count() > 0
+    assert all(p.a == p.b for p in pairs)
+    assert all("words" not in r.json and "duration" not in r.json for r in out.collect())
