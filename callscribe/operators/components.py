@@ -19,9 +19,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     smaller ones. Chains shorten by a factor each time, so rounds grow with the logarithm of the
     longest chain, and they go on until no link changes. The number of links never grows.
     """
-    nodes = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("a"), F.col(b).alias("b"))
     # Every link runs from the larger node to the smaller one.
-    edges = cut_lineage(nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    larger, smaller = F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
+    nodes = cut_lineage(links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(larger, smaller).distinct())
+    edges = nodes.where("a <> b")
     state = _state(edges)
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
