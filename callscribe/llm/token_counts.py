@@ -68,7 +68,7 @@ def pre_token_cuts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def count_tokens(
     docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text",
-    common: int = 1 << 17, sample_share: float = 0.02,
+    common: int = 1 << 18, sample_share: float = 0.05,
 ) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes`` (UTF-8) and ``n_tokens``, both 0 for a null or empty text.
 
@@ -97,7 +97,8 @@ def count_tokens(
         .groupBy("word").agg(F.sum("times").alias("times")).where("times > 1 and length(word) <= 64")
         .orderBy(F.desc("times"), "word").limit(common).select("word")
     )
-    table = spark.sparkContext.broadcast({bytes(r.word): r.tokens for r in often.mapInArrow(counted, "word binary, tokens int").collect()})
+    often = often.mapInArrow(counted, "word binary, tokens int").toArrow()
+    table = spark.sparkContext.broadcast(dict(zip(often["word"].to_pylist(), often["tokens"].to_pylist(), strict=True)))
 
     result = pa.struct([("known", pa.int64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])
 
@@ -122,20 +123,18 @@ def count_tokens(
 
         return by_chunk(texts, result, part)
 
-    # Rows equal in id, length and text hash are summed together and counted, then told apart again.
-    row = ["_id", "n_bytes", "_hash"]
-    parts = docs.select("_id", F.octet_length("_text").cast("long").alias("n_bytes"), F.xxhash64("_text").alias("_hash"), split("_text").alias("s"))
-    parts = parts.select(*row, "s.known", F.posexplode_outer("s.rare").alias("_at", "r")).select(
-        *row,
-        F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("known")).alias("known"),
+    # A text's first row carries its id, size and the sum over common pre-tokens; each further row
+    # has the text's number and a rare pre-token, so that little is moved.
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct("_id", F.octet_length("_text").cast("long").alias("n_bytes")).alias("doc"), split("_text").alias("s")
+    )
+    first = F.coalesce("at", F.lit(0)) == 0
+    parts = numbered.select("row", "doc", "s.known", F.posexplode_outer("s.rare").alias("at", "r")).select(
+        "row", F.when(first, F.col("doc")).alias("doc"), F.when(first, F.col("known")).otherwise(0).alias("known"),
         # A text without rare pre-tokens gets a key that matches none: they begin with a space.
-        F.coalesce("r.word", F.col("_hash").cast("string").cast("binary")).alias("word"), F.col("r.times").alias("times"),
+        F.coalesce("r.word", F.col("row").cast("string").cast("binary")).alias("word"), F.col("r.times").alias("times"),
     )
     rare = parts.where("times is not null").select("word").distinct().mapInArrow(counted, "word binary, tokens int")
-    sums = parts.join(rare, "word", "left").groupBy(*row).agg(
-        F.sum(F.coalesce("known", F.lit(0)) + F.coalesce(F.col("times") * F.col("tokens"), F.lit(0))).alias("sum"),
-        F.count("known").alias("rows"),
-    )
-    return sums.select(F.explode(F.array_repeat(F.struct("_id", "n_bytes", F.expr("sum div rows").alias("n_tokens")), F.col("rows").cast("int"))).alias("r")).select(
-        F.col("r._id").alias(id_column), "r.n_bytes", "r.n_tokens"
-    )
+    tokens = F.col("known") + F.coalesce(F.col("times") * F.col("tokens"), F.lit(0))
+    sums = parts.join(rare, "word", "left").groupBy("row").agg(F.first("doc", ignorenulls=True).alias("doc"), F.sum(tokens).alias("n_tokens"))
+    return sums.select(F.col("doc._id").alias(id_column), "doc.n_bytes", "n_tokens")
