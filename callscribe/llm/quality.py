@@ -83,7 +83,8 @@ def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, gra
     levels = sorted(set(grades.tolist()))
     above = np.stack([grades >= g for g in levels[1:]], axis=1).astype(float) if len(levels) > 1 else np.zeros((len(grades), 0))
     size, n = 1 << BUCKET_BITS, len(grades)
-    used, buckets = np.unique(buckets, return_inverse=True)
+    present = np.bincount(buckets, minlength=size) > 0
+    used, buckets = np.flatnonzero(present), (np.cumsum(present) - 1)[buckets]
     weights, thresholds = np.zeros(len(used)), np.linspace(-1, 1, above.shape[1]) if above.shape[1] > 1 else np.zeros(above.shape[1])
     moments = [np.zeros((2, len(used))), np.zeros((2, len(thresholds)))]
     for step in range(1, _STEPS + 1 if len(levels) > 1 else 1):
