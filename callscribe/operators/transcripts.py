@@ -15,16 +15,24 @@ from pyspark.sql import types as T
 
 from callscribe.schemas import BRONZE_COLUMNS, SEGMENT_NAMES, SIDES, transcript_schema
 
-# Options that make the JSON reader accept NaN and +/-Infinity as numbers (Spark's default,
-# stated so that a changed default cannot alter results).
+# The JSON reader must accept NaN and +/-Infinity as numbers (its default, stated so that a changed
+# default cannot alter results).
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
-_OBJECT_PROBE = T.StructType(
-    [
-        T.StructField("_callscribe_absent", T.StringType(), True),
-        T.StructField("_corrupt", T.StringType(), True),
-    ]
-)
+_INT_FIELDS = ("id", "seek")
+_NUMBER_FIELDS = ("start", "end", "temperature", "avg_logprob", "compression_ratio", "no_speech_prob")
+
+# Kinds of JSON values, as Spark describes them.
+_STRING = "STRING"
+_INTEGER = "BIGINT"
+_NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT)"
+
+# What the typed reader takes without complaint although it isn't what the schema says: strings
+# that spell a number, and numbers, truth values, lists and objects in place of a string.
+_SPELLED_NUMBERS = ('"NaN"', 'Infinity"', 'INF"')
+_UNLIKE_TEXT = "-0123456789[{tf"
+
+
 
 
 def _col(c: str | Column) -> Column:
@@ -50,28 +58,82 @@ def channels(df: DataFrame, transcription: str = "transcription") -> DataFrame:
     )
 
 
+def _objects(json_text: str | Column, kind: str) -> Column:
+    """The text's JSON object in a list of one; null, empty or longer for any other text.
+
+    The text is read as the only element of a list, so that anything after the object counts too.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
+    return F.when((F.size(wrapped) == 1) & F.startswith(F.ltrim(_col(json_text)), F.lit("{")), wrapped)
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == _STRING, F.try_variant_get(value, "$", "string"))
+
+
+def _checked_segment(segment: Column, names: Sequence[str]) -> Column:
+    """A segment field by field; what has another kind than the schema says is null."""
+
+    def field(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(segment, f"$.{name}", "variant"))
+        if name == "tokens":
+            return F.when(F.rlike(kind, F.lit(f"^ARRAY<({_INTEGER}|VOID)>$")), F.try_variant_get(segment, "$.tokens", "array<int>"))
+        if name == "text":
+            return F.when(kind == _STRING, F.try_variant_get(segment, "$.text", "string"))
+        if name in _INT_FIELDS:
+            return F.when(kind == _INTEGER, F.try_variant_get(segment, f"$.{name}", "int"))
+        return F.when(F.rlike(kind, F.lit(f"^{_NUMBER}$")), F.try_variant_get(segment, f"$.{name}", "double"))
+
+    return F.when(F.startswith(F.schema_of_variant(segment), F.lit("OBJECT")), F.struct(*[field(n).alias(n) for n in names]))
+
+
+def _checked(json_text: str | Column, schema: T.StructType) -> Column:
+    """The text's object, every value checked against the schema's type."""
+    kind = schema["segments"].dataType
+
+    def typed(root: Column) -> Column:
+        elements = F.try_variant_get(root["segments"], "$", "array<variant>")
+        segments_ = F.transform(elements, lambda s: _checked_segment(s, kind.elementType.names)).cast(kind)
+        values = {"text": _string(root["text"]), "language": _string(root["language"]), "segments": segments_}
+        return F.struct(*[values[n].alias(n) for n in schema.names])
+
+    return F.get(F.transform(_objects(json_text, "struct<text variant, language variant, segments variant>"), typed), F.lit(0))
+
+
+def _doubtful(json_text: str | Column, parsed: Column, schema: T.StructType) -> Column:
+    """Whether the typed reader may have let a value of the wrong type pass, or lost a whole list."""
+
+    def unlike(text: Column) -> Column:
+        return F.coalesce(F.contains(F.lit(_UNLIKE_TEXT), F.substring(text, 1, 1)) & (text != ""), F.lit(False))
+
+    found = parsed["segments"].isNull() | unlike(parsed["text"]) | unlike(parsed["language"])
+    if "text" in schema["segments"].dataType.elementType.names:
+        found |= F.exists(parsed["segments"], lambda s: unlike(s["text"]))
+    for spelled in _SPELLED_NUMBERS:
+        found |= F.contains(_col(json_text), F.lit(spelled))
+    return found
+
+
 def parse(json_text: str | Column, fields: Sequence[str] | None = None) -> Column:
     """Parse transcript JSON text with the fixed schema.
 
-    Unknown keys are ignored, absent or wrong-typed fields become null, NaN and infinities are
-    numbers. Null, blank or unparsable text gives no segments. ``fields`` limits the segment
-    fields read (the JSON reader then skips the others, token lists included).
+    Unknown keys are ignored, absent or wrong-typed fields become null (a list element that is no
+    object becomes a null segment), NaN and infinities are numbers. Null, blank or unparsable text,
+    also an object that other text follows, gives null. ``fields`` limits the segment fields read
+    (the JSON reader then skips the others, token lists included).
     """
-    return F.from_json(_col(json_text), transcript_schema(fields), JSON_OPTIONS)
+    schema = transcript_schema(fields)
+    # The typed reader is several times faster; only texts that it may misread are read again.
+    either = F.transform(
+        _objects(json_text, schema.simpleString()),
+        lambda parsed: F.when(_doubtful(json_text, parsed, schema), _checked(json_text, schema)).otherwise(parsed),
+    )
+    return F.get(either, F.lit(0))
 
 
 def is_json_object(json_text: str | Column) -> Column:
-    """True when the text is a well-formed JSON object (NaN and infinities allowed)."""
-    text = _col(json_text)
-    probe = F.from_json(
-        text,
-        _OBJECT_PROBE,
-        {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    return F.coalesce(
-        F.startswith(F.ltrim(text), F.lit("{")) & probe.isNotNull() & probe["_corrupt"].isNull(),
-        F.lit(False),
-    )
+    """True when the text is one well-formed JSON object (NaN and infinities allowed)."""
+    return _objects(json_text, "struct<text string>").isNotNull()
 
 
 def sides(df: DataFrame, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -93,17 +155,7 @@ def sides(df: DataFrame, transcription: str = "transcription", keep: Sequence[st
 def parsed_sides(df: DataFrame, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:
     """As :func:`sides`, with ``valid`` and the parsed fields ``text``, ``language``, ``segments``."""
     rows = sides(df, transcription, keep).withColumn("_p", parse("json"))
-    valid = is_json_object("json")
-    return rows.select(
-        *keep,
-        "who",
-        "json",
-        "present",
-        valid.alias("valid"),
-        F.when(valid, F.col("_p.text")).alias("text"),
-        F.when(valid, F.col("_p.language")).alias("language"),
-        F.when(valid, F.col("_p.segments")).alias("segments"),
-    )
+    return rows.select(*keep, "who", "json", "present", F.col("_p").isNotNull().alias("valid"), "_p.text", "_p.language", "_p.segments")
 
 
 # Generators are used in their "outer" form followed by a filter on the position: for plain
@@ -238,5 +290,9 @@ def latest_per_path(df: DataFrame, columns: Sequence[str] = tuple(BRONZE_COLUMNS
 
 
 def to_json_text(parsed: str | Column) -> Column:
-    """Serialize a parsed transcript struct back to JSON text (schema keys only)."""
-    return F.to_json(_col(parsed), {"ignoreNullFields": "false"})
+    """Serialize a parsed transcript struct back to JSON text (schema keys only).
+
+    NaN and infinities are written as bare words, as the texts have them, not as strings.
+    """
+    text = F.to_json(_col(parsed), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, rf'"({"|".join(_NUMBER_FIELDS)})":"(NaN|-?Infinity)"', '"$1":$2')
