@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from callscribe.functions import wav
 from callscribe.operators.corpus import duplicate_recordings
+from callscribe.operators.components import connected_components
 from callscribe.session import cut_lineage, ship_package
 
 MIN_COPY_FRAMES = 1000
@@ -172,30 +173,6 @@ def trimmed_copies(recordings: DataFrame) -> DataFrame:
     ).dropDuplicates(["original_path", "copy_path"])
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node of an undirected edge list (``src``, ``dst``) with the least node of its
-    component, by repeated min-label propagation. Each round is one join and one grouped
-    minimum; lineage is cut every round so long chains stay cheap."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.dropDuplicates())
-    labels = cut_lineage(
-        both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    )
-    for _ in range(max_iterations):
-        proposed = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("cand")
-        )
-        updated = cut_lineage(
-            labels.join(proposed.withColumnRenamed("src", "node"), "node", "left").select(
-                "node", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("changed")
-            )
-        )
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
-
 def recording_families(recordings: DataFrame) -> DataFrame:
     """Recordings linked by identical content or by trimming, through any chain of links.
 
@@ -205,8 +182,8 @@ def recording_families(recordings: DataFrame) -> DataFrame:
         F.col("path").alias("src"), F.col("first_path").alias("dst")
     )
     trims = trimmed_copies(recordings).select(F.col("original_path").alias("src"), F.col("copy_path").alias("dst"))
-    labels = connected_components(dup.unionByName(trims))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
-    return labels.join(sizes, "label").where(F.col("members") >= 2).select(
-        F.col("node").alias("path"), F.col("label").alias("family"), F.col("members").cast("int").alias("members")
+    families = connected_components(dup.unionByName(trims), "src", "dst")
+    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return families.join(sizes, "component").where(F.col("members") >= 2).select(
+        F.col("node").alias("path"), F.col("component").alias("family"), F.col("members").cast("int").alias("members")
     )
