@@ -16,32 +16,17 @@ from pyspark.sql import functions as F
 from callscribe.session import cut_lineage
 
 
-# Largest group a single window task is trusted with.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
-
 def number_within(
     df: DataFrame,
     key: str,
     order: Sequence[Column],
     name: str = "seq",
     num_partitions: int | None = None,
-    max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``key`` under ``order``.
 
     Rows equal in key and every order column get consecutive positions in an arbitrary order.
-    The largest group is counted first (a partial aggregation over the key alone): when every
-    group fits one task a plain window is used, otherwise the range-partitioned numbering.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_group_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    return _number_spread(df, key, order, name, num_partitions)
-
-
-def _number_spread(df: DataFrame, key: str, order: Sequence[Column], name: str, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(key).asc_nulls_first(), *order]

@@ -93,9 +93,9 @@ def test_crosstalk_sweep_matches_brute_force(spark, left, right):
 keyed_rows = st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 5), st.integers(0, 50)), min_size=1, max_size=80)
 
 
-@given(keyed_rows, st.sampled_from([3, 10**6]))
+@given(keyed_rows, st.sampled_from([1, 4]))
 @settings(max_examples=15, deadline=None)
-def test_number_within_ranks_like_python(spark, rows, limit):
+def test_number_within_ranks_like_python(spark, rows, partitions):
     from pyspark.sql import functions as F
 
     from callscribe.operators.ranking import number_within
@@ -103,7 +103,7 @@ def test_number_within_ranks_like_python(spark, rows, limit):
     df = spark.createDataFrame(rows, "path string, end int, id int")
     order = [F.col("end").asc_nulls_first(), F.col("id").asc_nulls_first()]
     got = {}
-    for r in number_within(df, "path", order, "seq", num_partitions=4, max_window_group_rows=limit).collect():
+    for r in number_within(df, "path", order, "seq", num_partitions=partitions).collect():
         got.setdefault(r.path, []).append((r.seq, r.end, r.id))
     for path, items in got.items():
         assert [s for s, _e, _i in sorted(items)] == list(range(1, len(items) + 1))

@@ -93,8 +93,8 @@ def test_number_within_matches_sorted_rank(spark):
     data = [("hot", float(i % 7), i) for i in range(400)] + [("cold", 1.0, 1), ("cold", 0.5, 2)]
     df = spark.createDataFrame(data, "path string, end double, id int")
     order = [F.col("end").asc_nulls_first(), F.col("id").asc_nulls_first()]
-    for limit in (10, 10**9):
-        got = number_within(df, "path", order, "seq", 5, max_window_group_rows=limit)
+    for partitions in (1, 5):
+        got = number_within(df, "path", order, "seq", partitions)
         by_path = {}
         for r in got.collect():
             by_path.setdefault(r.path, []).append((r.seq, r.end, r.id))
@@ -224,7 +224,7 @@ def test_hot_path_is_spread_over_tasks_and_numbered_exactly(spark):
     rows += [(f"call{i % 400}", float(i % 50), i % 2, i) for i in range(12000)]
     df = spark.createDataFrame(rows, "path string, end double, who int, id int")
     order = [F.col("end").asc_nulls_first(), F.col("who").asc_nulls_first(), F.col("id").asc_nulls_first()]
-    numbered = ranking.number_within(df, "path", order, "seq", num_partitions=8, max_window_group_rows=1000)
+    numbered = ranking.number_within(df, "path", order, "seq", num_partitions=8)
     hot = numbered.where("path = 'hot'")
     got = [r.id for r in hot.orderBy("seq").collect()]
     assert got == [i for _e, _w, i in sorted((float(i % 997), i % 3, i) for i in range(6000))]
