@@ -12,15 +12,16 @@ Backends:
 * ``factory``: any recognizer of your own, named as ``"module:callable"`` in ``factory``; the
   callable receives the spec and returns an object with ``transcribe(waveform) -> dict``. The
   module must be importable on the workers.
-* ``auto`` (default): ``whisper`` when the package is installed, otherwise ``energy``. The
-  backend actually used is recorded in :meth:`RecognizerSpec.label`.
+* ``auto`` (default): ``factory`` or ``mlflow`` if the spec names such a recognizer, otherwise
+  ``whisper``. If its package is missing on a worker, the job fails. The environment variable
+  CALLSCRIBE_RECOGNIZER asks for another backend by name, such as ``energy``.
 """
 
 from __future__ import annotations
 
 import importlib
-import importlib.util
 import json
+import os
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -39,16 +40,20 @@ class RecognizerSpec:
     factory: str | None = None
 
     def resolved(self) -> RecognizerSpec:
-        """The spec with ``auto`` replaced by the backend this machine can run."""
+        """The spec with ``auto`` replaced by the backend that its other fields ask for.
+
+        What is installed plays no part: a worker without the backend's package fails. Only the
+        environment variable CALLSCRIBE_RECOGNIZER, read where the job is started, names another one.
+        """
         if self.backend != "auto":
             return self
         if self.factory:
             return replace(self, backend="factory")
-        if self.uri and self.uri.startswith(("runs:/", "models:/")) and _installed("mlflow"):
+        if chosen := os.environ.get("CALLSCRIBE_RECOGNIZER"):
+            return replace(self, backend=chosen)
+        if self.uri and self.uri.startswith(("runs:/", "models:/")):
             return replace(self, backend="mlflow")
-        if _installed("whisper"):
-            return replace(self, backend="whisper")
-        return replace(self, backend="energy")
+        return replace(self, backend="whisper")
 
     def label(self) -> str:
         """How the transcripts were made: the URI or size, and the backend when not Whisper."""
@@ -57,10 +62,6 @@ class RecognizerSpec:
         return name if spec.backend in ("whisper", "mlflow", "factory") else f"{name} ({spec.backend})"
 
 
-def _installed(module: str) -> bool:
-    return importlib.util.find_spec(module) is not None
-
-
 class EnergySegmenter:
     """Timed speech segments from frame energy: active 20 ms frames, gaps under 0.3 s bridged."""
 

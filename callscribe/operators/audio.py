@@ -112,9 +112,8 @@ def probe(recordings: DataFrame) -> DataFrame:
 # --- decode to a waveform ---------------------------------------------------------------------
 
 
-def to_mono16(buf: bytes, info: wav.WavInfo, channel: str) -> np.ndarray:
-    """One channel (``left``/``right``) or the mean of all channels (``mix``), as float64 16-bit units."""
-    s = wav.samples16(buf, info)
+def to_mono16(s: np.ndarray, info: wav.WavInfo, channel: str) -> np.ndarray:
+    """One channel (``left``/``right``) of 16-bit samples, or the mean of all (``mix``), as float64."""
     if channel == "mix":
         return s.mean(axis=1)
     return s[:, wav.channel_index(info, channel)].astype(np.float64)
@@ -122,7 +121,17 @@ def to_mono16(buf: bytes, info: wav.WavInfo, channel: str) -> np.ndarray:
 
 def waveform(buf: bytes, info: wav.WavInfo, channel: str, rate: int) -> np.ndarray:
     """Mono float32 waveform at ``rate``: 16-bit samples, rounded after mixing and resampling, / 32768."""
-    mono = to_mono16(buf, info, channel)
+    return _waveform(wav.samples16(buf, info), info, channel, rate)
+
+
+def side_waveforms(buf: bytes, info: wav.WavInfo, rate: int) -> list[np.ndarray]:
+    """Waveforms of the real channels among left and right, from one decode: one if the file is mono."""
+    samples = wav.samples16(buf, info)
+    return [_waveform(samples, info, side, rate) for side in ("left", "right")[: info.channels]]
+
+
+def _waveform(samples: np.ndarray, info: wav.WavInfo, channel: str, rate: int) -> np.ndarray:
+    mono = to_mono16(samples, info, channel)
     if info.sample_rate != rate:
         mono = resample(mono, info.sample_rate, rate)
     return (np.clip(np.round(mono), -32768, 32767) / 32768.0).astype(np.float32)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from callscribe.functions import wav
 from callscribe.models.recognizers import SILENT_TRANSCRIPT, RecognizerSpec, load, to_json
-from callscribe.operators.audio import waveform
+from callscribe.operators.audio import side_waveforms, waveform
 from callscribe.session import ship_package
 
 MODES = ("mix", "left", "right", "stereo", "pcm")
@@ -39,6 +39,12 @@ class UndecodableAudio(ValueError):
     pass
 
 
+def _pair(sides: list[np.ndarray], model) -> list[str]:
+    """``[left, right]`` transcripts; the one channel of a mono file is transcribed once for both."""
+    texts = [to_json(model.transcribe(w)) for w in sides]
+    return [texts[0], texts[-1]]
+
+
 def _decode_and_transcribe(content, mode: str, spec: RecognizerSpec, model):
     """Transcript JSON (or the pair for ``stereo``) of one file's bytes."""
     if content is None:
@@ -57,7 +63,7 @@ def _decode_and_transcribe(content, mode: str, spec: RecognizerSpec, model):
     if isinstance(info, str):
         raise UndecodableAudio(info)
     if mode == "stereo":
-        return [to_json(model.transcribe(waveform(buf, info, side, spec.sample_rate))) for side in ("left", "right")]
+        return _pair(side_waveforms(buf, info, spec.sample_rate), model)
     return to_json(model.transcribe(waveform(buf, info, mode, spec.sample_rate)))
 
 
@@ -166,9 +172,9 @@ def _with_models(batches, specs):
                     continue
                 sides = decoded.get(spec.sample_rate)
                 if sides is None:
-                    sides = [waveform(buf, info, side, spec.sample_rate) for side in ("left", "right")]
+                    sides = side_waveforms(buf, info, spec.sample_rate)
                     decoded[spec.sample_rate] = sides
-                out.append(dict(path=path, model_uri=spec.uri, transcription=[to_json(model.transcribe(w)) for w in sides]))
+                out.append(dict(path=path, model_uri=spec.uri, transcription=_pair(sides, model)))
         yield pd.DataFrame(out, columns=["path", "model_uri", "transcription"])
 
 

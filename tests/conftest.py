@@ -6,6 +6,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+# Tests run without a speech model; those of other recognizers name theirs.
+os.environ.setdefault("CALLSCRIBE_RECOGNIZER", "energy")
+
 
 @pytest.fixture(scope="session")
 def spark():
