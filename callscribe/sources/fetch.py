@@ -59,7 +59,7 @@ def _fetch(batches, staging: str, timeout: float, retries: int):
                 stage_file(staging, name, data)
                 out.append(dict(name=name, url=url, out_path=name, length=len(data), written=True, error=None))
             except OSError as exc:
-                out.append(dict(name=name, url=url, out_path=None, length=None, written=False, error=str(exc)[:500]))
+                out.append(dict(name=name, url=url, out_path=None, length=None, written=False, error=str(exc)))
         yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
 
 

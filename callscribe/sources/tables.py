@@ -162,6 +162,9 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
     folder = f"{target.rstrip('/')}/{version}"
     merged.repartition(BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(folder)
     fs, root = _fs(spark, folder)
+    if not keep and not any(status.isDirectory() for status in fs.listStatus(root)):
+        # Without any row there is no bucket; an empty one keeps the schema readable.
+        merged.drop(BUCKET_COLUMN).limit(0).write.parquet(f"{folder}/{BUCKET_COLUMN}=0")
     written = [
         f"{version}/{status.getPath().getName()}"
         for status in fs.listStatus(root)

@@ -74,8 +74,10 @@ def bronze_stream_to_conversation(stored: DataFrame, sink: str, checkpoint: str,
 
 
 def _row_key(cols: list[str]):
-    """A hash identifying a whole row: arrays element by element, nulls equal to nulls."""
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    """A hash identifying a whole row: arrays element by element, times to the microsecond, nulls equal to nulls."""
+    times = {f.name for f in BRONZE_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
+    values = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
 
 
 def bronze_stream_dedup(stored: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
