@@ -102,5 +102,5 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row has: of equal texts, the smallest id stays."""
-    kept = duplicate_groups(docs, id_column, text_column).where("kept").select(id_column, F.unhex("text_sha256").alias("_sha256"))
-    return keep_listed(docs.withColumn("_sha256", text_digest(F.col(text_column))["sha256"]), kept, [id_column, "_sha256"])
+    kept = duplicate_groups(docs, id_column, text_column).where("kept").select(id_column, F.unhex("text_sha256").alias("__sha256"))
+    return keep_listed(docs.withColumn("__sha256", text_digest(F.col(text_column))["sha256"]), kept, id_column, "__sha256")

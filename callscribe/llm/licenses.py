@@ -74,7 +74,7 @@ NOTICE_RULES = [
 
 #: Every known sentence has one of these words; a text without them has no licence sentence.
 _CLUE = re.compile("licen[sc]|released under|distributed under|published under|available under|permission|redistribut|warranty|copyright|free software", re.I)
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s*\n|\n\s*\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s+(?=[^a-z])|\n\s*\n")
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
 
 

@@ -192,5 +192,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int
     """
     found = near_duplicate_groups(docs, shingle_words, most_bits, id_column, text_column)
     firsts = found.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy(id_column, "component_id").agg(F.min("fingerprint").alias("_fingerprint"))
-    return keep_listed(with_fingerprint(docs, shingle_words, text_column, "_fingerprint"), kept, [id_column, "_fingerprint"])
+    kept = firsts.groupBy(id_column, "component_id").agg(F.min("fingerprint").alias("__fingerprint"))
+    return keep_listed(with_fingerprint(docs, shingle_words, text_column, "__fingerprint"), kept, id_column, "__fingerprint")

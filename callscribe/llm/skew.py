@@ -22,16 +22,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: list[str], size: str) -
     return rows.join(large, key).unionByName(shuffled)
 
 
-def keep_listed(docs: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``docs`` whose ``keys`` are in ``kept``, one for each. Null keys count as equal.
+def keep_listed(docs: DataFrame, kept: DataFrame, id_column: str, computed: str) -> DataFrame:
+    """The rows of ``docs`` whose id and ``computed`` column are in ``kept``, one for each pair.
 
-    Where several rows agree in all keys, any one of them stays. ``keys`` are dropped from the
-    result if their names begin with an underscore.
+    Null ids count as equal. Where several rows agree in both, any one of them stays. The result has
+    all columns of ``docs`` but ``computed``.
     """
+    keys = [id_column, computed]
     wanted = kept.select(*(F.col(k).alias(f"{k}__kept") for k in keys)).distinct()
     same = F.lit(True)
     for k in keys:
         same &= F.col(k).eqNullSafe(F.col(f"{k}__kept"))
     found = docs.join(wanted, same, "left_semi")
     first = Window.partitionBy(*keys).orderBy(F.lit(0))
-    return found.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth", *(k for k in keys if k[0] == "_"))
+    return found.withColumn("__nth", F.row_number().over(first)).where("__nth = 1").drop("__nth", computed)
