@@ -49,7 +49,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def anchor_keys(raw: bytes, frame_bytes: int) -> np.ndarray:
-    """Keys of the anchor windows of one recording's sample bytes, in position order."""
+    """Keys of the anchor windows of one recording's sample bytes, in position order.
+
+    A key holds the window's content and its distance from the recording's end, which trimming the
+    beginning leaves unchanged. Calls that merely open alike therefore have different keys.
+    """
     frames = len(raw) // frame_bytes
     if frames < ANCHOR_WINDOW:
         return np.empty(0, dtype=np.int64)
@@ -64,8 +68,10 @@ def anchor_keys(raw: bytes, frame_bytes: int) -> np.ndarray:
     cc = np.cumsum(changed)
     # Window ending at p (p >= W-1) changes inside when cc[p] - cc[p-W+1] > 0.
     moving = (cc[ANCHOR_WINDOW - 1 :] - cc[: frames - ANCHOR_WINDOW + 1]) > 0
-    hits = (keys % _U64(ANCHOR_SPACING) == 0) & moving
-    return keys[hits].view(np.int64)
+    hits = np.flatnonzero((keys % _U64(ANCHOR_SPACING) == 0) & moving)
+    with np.errstate(over="ignore"):
+        placed = _mix(keys[hits] ^ _mix((frames - hits).astype(np.uint64)))
+    return placed.view(np.int64)
 
 
 def _fingerprint(batches):
