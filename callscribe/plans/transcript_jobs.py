@@ -14,7 +14,7 @@ from callscribe.operators import analytics, corpus
 from callscribe.operators import transcripts as tr
 from callscribe.operators.ranking import number_within
 from callscribe.schemas import SEGMENT_NAMES
-from callscribe.session import read_table, scratch_dir
+from callscribe.session import cut_lineage, read_table, scratch_dir
 from callscribe.sources import tables
 
 
@@ -188,9 +188,14 @@ def stale_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.stale_transcripts(read_table(spark, base_dir, "recordings"), _stored(spark, base_dir))
 
 
-def manifest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A download manifest's distinct entries with their copies and a status, before fetching."""
-    return corpus.manifest_validation(read_table(spark, base_dir, "manifest"))
+def manifest_validation(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """A download manifest's distinct entries with their copies and a status, before fetching.
+
+    Entries that can't be fetched as listed are also written to a quarantine table.
+    """
+    entries = cut_lineage(corpus.manifest_validation(read_table(spark, base_dir, "manifest")))
+    tables.write_table(entries.where("status <> 'ok'"), quarantine or scratch_dir(spark, "manifest-quarantine"))
+    return entries
 
 
 def duplicate_recordings(spark: SparkSession, base_dir: str) -> DataFrame:

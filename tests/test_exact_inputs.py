@@ -73,3 +73,25 @@ def test_a_missing_recognizer_is_not_replaced(monkeypatch):
     assert RecognizerSpec(uri="models:/m/1").resolved().backend == "mlflow"
     monkeypatch.setenv("CALLSCRIBE_RECOGNIZER", "energy")
     assert RecognizerSpec().resolved().backend == "energy"
+
+
+def test_calls_that_only_open_alike_share_no_anchor():
+    import numpy as np
+
+    from callscribe.operators.copies import anchor_keys
+
+    rng = np.random.default_rng(1)
+    greeting = rng.integers(0, 256, 60_000, dtype=np.uint8).tobytes()  # made-up samples
+    calls = [greeting + rng.integers(0, 256, 20_000 + 2 * k, dtype=np.uint8).tobytes() for k in range(6)]
+    keys = [set(anchor_keys(call, 2).tolist()) for call in calls]
+    assert all(keys) and not any(a & b for k, a in enumerate(keys) for b in keys[:k])
+    assert set(anchor_keys(calls[0][8_000:], 2).tolist()) <= keys[0]
+
+
+def test_unusable_manifest_entries_go_to_quarantine(spark, scratch):
+    from callscribe.plans.transcript_jobs import manifest_validation
+
+    rows = [("a.wav", "https://h/a"), ("b.wav", None), ("../c.wav", "https://h/c")]
+    spark.createDataFrame(rows, "name string, url string").write.parquet(f"{scratch}/manifest.parquet")
+    manifest_validation(spark, scratch, f"{scratch}/quarantine")
+    assert {r.name for r in tables.read_table(spark, f"{scratch}/quarantine").collect()} == {"b.wav", "../c.wav"}
