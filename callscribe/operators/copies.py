@@ -93,7 +93,10 @@ def _fingerprint(batches):
             out.append(dict(path=path, coding=coding, frames=info.frames, sample_rate=info.sample_rate, tail=tail,
                             data_sha=hashlib.sha256(raw).hexdigest(), probe=int(keys[0]) if len(keys) else None,
                             anchors=sorted(set(int(k) for k in keys))))
-        yield pd.DataFrame(out, columns=cols)
+        frame = pd.DataFrame(out, columns=cols)
+        # With a null among them, pandas would hold the 64-bit keys as floats and round them.
+        frame["probe"] = pd.array([row["probe"] for row in out], dtype="Int64")
+        yield frame
 
 
 def _suffix_hashes(batches):

@@ -95,3 +95,10 @@ def test_unusable_manifest_entries_go_to_quarantine(spark, scratch):
     spark.createDataFrame(rows, "name string, url string").write.parquet(f"{scratch}/manifest.parquet")
     manifest_validation(spark, scratch, f"{scratch}/quarantine")
     assert {r.name for r in tables.read_table(spark, f"{scratch}/quarantine").collect()} == {"b.wav", "../c.wav"}
+
+
+def test_a_copy_is_found_beside_recordings_without_anchors(spark, tables_dir):
+    from callscribe.operators.copies import trimmed_copies
+
+    recordings = spark.read.parquet(f"{tables_dir}/sf0.001/recordings.parquet").coalesce(1)
+    assert trimmed_copies(recordings).count() == 1
