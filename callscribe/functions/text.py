@@ -53,17 +53,15 @@ _ASCII_SPACE_RUN = r"[\s\x1c-\x1f]+"
 def with_normalized(df: DataFrame, column: str, out: str, collapse_space: bool = True) -> DataFrame:
     """Add ``out``: ``column`` NFC-normalized and case-folded (white space collapsed if asked).
 
-    For ASCII text NFC changes nothing and case folding is lowercasing, so those rows are
-    normalized by Spark itself; only rows holding other characters go through Python.
+    For ASCII text NFC changes nothing and case folding is lowercasing, so Spark normalizes those
+    texts itself; Python gets a null in their place.
     """
     c = F.col(column)
     ascii_only = c.rlike(r"^[\x00-\x7F]*$")
     jvm = F.lower(c)
     if collapse_space:
         jvm = F.regexp_replace(F.regexp_replace(jvm, _ASCII_SPACE_RUN, " "), r"^ | $", "")
-    fast = df.where(ascii_only).withColumn(out, jvm)
-    slow = df.where(~ascii_only | c.isNull()).withColumn(out, normalized(c, collapse_space))
-    return fast.unionByName(slow)
+    return df.withColumn(out, F.coalesce(normalized(F.when(~ascii_only, c), collapse_space), F.when(ascii_only, jvm)))
 
 
 # A word: a maximal run of Unicode letters, marks and digits, with single apostrophes allowed

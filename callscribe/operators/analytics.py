@@ -149,6 +149,81 @@ def conversation_text(chosen: DataFrame) -> DataFrame:
     )
 
 
+def conversation_turns(chosen: DataFrame) -> DataFrame:
+    """Consecutive segments of one side joined into turns, in conversation order.
+
+    Segments without text are left out first, so the turns of a call alternate between its sides.
+    ``start`` and ``end`` span the turn's known times. The rows are already spread by path, so
+    neither the window nor the grouping shuffles them again.
+    """
+    spoken = (
+        tr.conversation(chosen, keep=("path",), columns=("who", "start", "end", "text"))
+        .withColumn("text", F.regexp_replace("text", _EDGE_SPACE, ""))
+        .where(F.length("text") > 0)
+    )
+    call = Window.partitionBy("path").orderBy("seq")
+    changed = spoken.withColumn("_new", (F.lag("who", 1, "").over(call) != F.col("who")).cast("int"))
+    numbered = changed.withColumn("turn", F.sum("_new").over(call).cast("int"))
+
+    def known(time: str) -> Column:
+        return F.when(~F.isnan(time), F.col(time))
+
+    return numbered.groupBy("path", "turn").agg(
+        F.min("who").alias("who"),
+        F.count(F.lit(1)).cast("int").alias("segments"),
+        F.min(known("start")).alias("start"),
+        F.max(known("end")).alias("end"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("seq", "text")))["text"], " ").alias("text"),
+    )
+
+
+def _milliseconds(seconds: Column) -> Column:
+    """Whole milliseconds, halves up; null for null, NaN, infinite and unstorable times."""
+    return F.when(seconds.between(-0.0005, 0), F.lit(0).cast("bigint")).otherwise(
+        F.round(F.round(seconds, 3) * 1000).try_cast("bigint")
+    )
+
+
+def _clock(ms: Column) -> Column:
+    """``HH:MM:SS.mmm``, with more digits for the hours where they need them."""
+    parts = [F.floor(ms / F.lit(unit)) % modulus for unit, modulus in ((60_000, 60), (1000, 60))]
+    return F.format_string("%02d:%02d:%02d.%03d", F.floor(ms / F.lit(3_600_000)), *parts, ms % 1000)
+
+
+def captions(chosen: DataFrame) -> DataFrame:
+    """A WebVTT caption text per call: who says what while the recording plays.
+
+    A segment gives a cue if it has text and, in whole milliseconds, 0 <= start < end. Cues are in order
+    of start, end, side, id and text. Built inside each row; calls without a cue are left out.
+    """
+    segs = tr.ordered_segments(chosen, keep=("path",), extra=())
+    timed = F.transform(
+        "_segs",
+        lambda s: F.struct(
+            _milliseconds(s["start"]).alias("start"), _milliseconds(s["end"]).alias("end"), s["who"].alias("who"),
+            s["id"].alias("id"), s["text"].alias("text"),
+        ),
+    )
+    fit = F.filter(
+        timed, lambda c: (c["start"] >= 0) & (c["start"] < c["end"]) & F.rlike(c["text"], F.lit(r"(?U)\S"))
+    )
+
+    def cue(c: Column) -> Column:
+        text = F.trim(F.regexp_replace(c["text"], r"(?U)\s+", " "))
+        for char, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(char), F.lit(escaped))
+        return F.concat(
+            F.lit("\n"), _clock(c["start"]), F.lit(" --> "), _clock(c["end"]), F.lit("\n<v "), c["who"], F.lit(">"), text, F.lit("\n")
+        )
+
+    cues = segs.select("path", F.sort_array(fit).alias("_cues")).where(F.size("_cues") > 0)
+    return cues.select(
+        "path",
+        F.size("_cues").cast("int").alias("cues"),
+        F.concat(F.lit("WEBVTT\n"), F.array_join(F.transform("_cues", cue), "")).alias("captions"),
+    )
+
+
 def phrase_search(chosen: DataFrame, phrase: str = "account number") -> DataFrame:
     """Segments containing ``phrase``, ignoring case, accent encoding and spacing."""
     needle = normalize(phrase) or ""

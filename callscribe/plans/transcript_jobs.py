@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscribe.functions.validation import transcript_status
-from callscribe.operators import analytics, corpus
+from callscribe.operators import analytics, corpus, reruns
 from callscribe.operators import transcripts as tr
 from callscribe.operators.ranking import number_within
 from callscribe.schemas import SEGMENT_NAMES
 from callscribe.session import cut_lineage, read_table, scratch_dir
-from callscribe.sources import tables
+from callscribe.sources import files, tables
+from callscribe.sources.export import write_files
 
 
 def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,6 +128,41 @@ def conversation_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.conversation_text(_current(spark, base_dir))
 
 
+def conversation_turns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each speaker's consecutive segments joined into turns, so that a call reads as an exchange."""
+    return analytics.conversation_turns(_current(spark, base_dir))
+
+
+def call_captions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """A caption text per call, also written to ``target`` as a .vtt file named by the call and a hash of its path."""
+    texts = analytics.captions(_current(spark, base_dir))
+    stem = F.substring(F.regexp_replace(files.file_name(), r"[^\w.-]", "_"), 1, 180)
+    named = texts.select(
+        F.col("path").alias("key"),
+        F.concat(stem, F.lit("-"), F.sha2(F.encode("path", "UTF-8"), 256), F.lit(".vtt")).alias("rel"),
+        F.encode("captions", "UTF-8").alias("content"),
+        "cues",
+        "captions",
+    )
+    written = write_files(named, target or scratch_dir(spark, "captions"), carry=("cues", "captions"))
+    return written.select(F.col("key").alias("path"), "cues", "captions")
+
+
+def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All transcription runs, the first ones and those over files already transcribed."""
+    return _stored(spark, base_dir).unionByName(read_table(spark, base_dir, "transcription_reruns"))
+
+
+def transcript_run_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments added, dropped, retimed or reworded between any two runs over the same file version."""
+    return reruns.run_changes(_runs(spark, base_dir))
+
+
+def model_word_error_rate(spark: SparkSession, base_dir: str, baseline: str = "large-v2") -> DataFrame:
+    """How far each model's words stray from the baseline's on the same files: will a cheaper model do?"""
+    return reruns.word_error_rates(_runs(spark, base_dir), baseline)
+
+
 def transcript_phrase_search(spark: SparkSession, base_dir: str, phrase: str = "account number") -> DataFrame:
     """Segments mentioning ``phrase``, whatever the case, accent encoding or spacing."""
     return analytics.phrase_search(_current(spark, base_dir), phrase)
