@@ -141,10 +141,12 @@ class MlflowRecognizer(WhisperRecognizer):
 
 
 _CACHE: dict[RecognizerSpec, object] = {}
+#: Models a process keeps: a query may use two, and a job that goes through many must not hold them all.
+KEPT_MODELS = 2
 
 
 def load(spec: RecognizerSpec):
-    """The recognizer for ``spec``, built once per process."""
+    """The recognizer for ``spec``, built once per process while few models are in use."""
     spec = spec.resolved()
     model = _CACHE.get(spec)
     if model is None:
@@ -159,6 +161,8 @@ def load(spec: RecognizerSpec):
             model = getattr(importlib.import_module(module), attr)(spec)
         else:
             raise ValueError(f"unknown recognizer backend {spec.backend!r}")
+        while len(_CACHE) >= KEPT_MODELS:
+            _CACHE.pop(next(iter(_CACHE)))
         _CACHE[spec] = model
     return model
 

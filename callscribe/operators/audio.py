@@ -269,6 +269,25 @@ def trim(recordings: DataFrame, start: float = 10.0) -> DataFrame:
     return trim_variants(recordings, (start,)).drop("offset_s")
 
 
+def _side_and_trim_rows(path, content, start):
+    sides = _mono_rows(path, content, ("left", "right"))
+    rows = [{**r, "variant": r["who"], "channels": 1} for r in sides]
+    return rows + [{**r, "variant": "trim"} for r in _trim_rows(path, content, (start,))]
+
+
+_VARIANT_COLS = ["path", "variant", "sample_rate", "channels", "frames", "content"]
+
+
+def _side_and_trim_batches(batches, start):
+    return _rows(batches, functools.partial(_side_and_trim_rows, start=start), _VARIANT_COLS)
+
+
+def sides_and_trim(recordings: DataFrame, start: float = 10.0) -> DataFrame:
+    """Three WAVs per decodable recording from one read: ``left``, ``right``, and ``trim`` without its first ``start`` seconds."""
+    schema = "path string, variant string, sample_rate int, channels int, frames bigint, content binary"
+    return _map(recordings, ["path", "content"], functools.partial(_side_and_trim_batches, start=float(start)), schema)
+
+
 # --- headerless PCM ---------------------------------------------------------------------------
 
 

@@ -10,11 +10,12 @@ a filter or a second branch of the plan refers to their result).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,44 +150,32 @@ def register_sql(spark: SparkSession, spec: RecognizerSpec | None = None, model_
     return names
 
 
-def _load_or_none(spec: RecognizerSpec):
+def _with_model(batches, spec: RecognizerSpec):
+    model, error = None, None
     try:
-        return load(spec)
-    except Exception:  # a model that cannot be loaded gives null transcripts, not a failed job
-        return None
-
-
-def _with_models(batches, specs):
-    models = [(spec, _load_or_none(spec)) for spec in specs]
+        model = load(spec)
+    except Exception as exc:  # a model that cannot be loaded gives rows with an error, not a failed job
+        error = f"{type(exc).__name__}: {exc}"
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             buf = bytes(content) if content is not None else None
-            info = wav.parse_header(buf) if buf is not None else "null content"
-            if isinstance(info, str):
+            if buf is None or isinstance(info := wav.parse_header(buf), str):
                 continue
-            decoded: dict[int, list] = {}
-            for spec, model in models:
-                if model is None:
-                    out.append(dict(path=path, model_uri=spec.uri, transcription=[None, None]))
-                    continue
-                sides = decoded.get(spec.sample_rate)
-                if sides is None:
-                    sides = side_waveforms(buf, info, spec.sample_rate)
-                    decoded[spec.sample_rate] = sides
-                out.append(dict(path=path, model_uri=spec.uri, transcription=_pair(sides, model)))
-        yield pd.DataFrame(out, columns=["path", "model_uri", "transcription"])
-
-
-def transcribe_with_models(recordings: DataFrame, specs) -> DataFrame:
-    """Every decodable recording's ``[left, right]`` pair from each of ``specs``, in one pass.
-
-    The audio is read once; each file is decoded once per distinct model sample rate and every
-    model transcribes it in the same task, so a worker keeps all the models loaded. Output:
-    ``path, model_uri, transcription``.
+            pair = [None, None] if model is None else _pair(side_waveforms(buf, info, spec.sample_rate), model)
+            out.append((path, spec.uri, pair, error))
+        yield pd.DataFrame(out, columns=["path", "model_uri", "transcription", "error"])
+
+
+def transcribe_with_models(recordings: DataFrame, specs: Sequence[RecognizerSpec]) -> DataFrame:
+    """Every decodable recording's ``[left, right]`` pair from each of ``specs``, in one job.
+
+    Each task runs one model over its share of the recordings, so a worker never holds all of them.
+    Output: ``path, model_uri, transcription, error``; a model that can't be loaded gives null
+    transcripts and says why.
     """
-    resolved = [spec.resolved() for spec in specs]
     ship_package(recordings.sparkSession)
-    return recordings.select("path", "content").mapInPandas(
-        lambda it: _with_models(it, resolved), "path string, model_uri string, transcription array<string>"
-    )
+    audio = recordings.select("path", "content")
+    schema = "path string, model_uri string, transcription array<string>, error string"
+    by_model = [audio.mapInPandas(partial(_with_model, spec=spec.resolved()), schema) for spec in specs]
+    return reduce(DataFrame.unionByName, by_model)

@@ -9,23 +9,19 @@ workers, which load the model themselves.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from callscribe.models.recognizers import RecognizerSpec, load, to_json
-from callscribe.operators import corpus
+from callscribe.models.recognizers import RecognizerSpec
+from callscribe.operators import by_path, corpus, pieces
 from callscribe.operators import transcripts as tr
-from callscribe.operators.audio import waveform
 from callscribe.operators.transcribe import register_sql, transcribe, transcribe_with_models
-from callscribe.functions import wav
-from callscribe.session import read_table, scratch_dir, ship_package
+from callscribe.session import read_table, scratch_dir
 from callscribe.sources import files, tables
 
 DEFAULT_SPEC = RecognizerSpec(size="large-v2")
-MAX_CATALOGUE = 10_000
 
 
 def _recordings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,10 +49,7 @@ def latest_model(models: DataFrame) -> str:
 
 
 def catalogue_specs(models: DataFrame) -> list[RecognizerSpec]:
-    """All catalogued models as specs. The catalogue is a registry of models, checked to be small."""
-    n = models.count()
-    if n > MAX_CATALOGUE:
-        raise ValueError(f"model catalogue has {n} entries; compare at most {MAX_CATALOGUE} models per job")
+    """All catalogued models as specs: a row per registered model, however much audio there is."""
     return [
         RecognizerSpec(size=r["size"], sample_rate=int(r["sample_rate"]), device=r["device"], uri=r["model_uri"])
         for r in models.select("model_uri", "size", "sample_rate", "device").collect()
@@ -169,12 +162,11 @@ def call_conversations(spark: SparkSession, base_dir: str, glob: str = "*.wav",
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every decodable recording transcribed per side by every catalogued model, side by side.
 
-    One pass over the audio: each file is decoded once per model sample rate and transcribed
-    by every model in the same task.
+    A model that can't be loaded still gives its rows, with the reason in ``error``.
     """
     specs = catalogue_specs(read_table(spark, base_dir, "models"))
     pairs = transcribe_with_models(_recordings(spark, base_dir), specs)
-    sides = tr.parsed_sides(pairs, keep=("path", "model_uri"))
+    sides = tr.parsed_sides(pairs, keep=("path", "model_uri", "error"))
     return sides.select(
         "path",
         "model_uri",
@@ -182,107 +174,98 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("segments").isNotNull(), F.size("segments")).cast("int").alias("segments"),
         "text",
         "language",
+        "error",
     )
 
 
 # --- incremental runs -------------------------------------------------------------------------
 
 
-def incremental_candidates(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
+def incremental_candidates(recordings: DataFrame, bronze: DataFrame | None) -> DataFrame:
     """Recordings (``.wav`` in any case, not ``_``-prefixed) whose current version has no bronze row."""
     name = files.file_name()
     wav_files = recordings.where(F.lower(name).endswith(".wav") & ~name.startswith("_"))
+    if bronze is None:
+        return wav_files
     versions = bronze.select(*corpus.VERSION_KEY).dropDuplicates()
     return wav_files.join(versions, corpus.VERSION_KEY, "left_anti")
 
 
-def transcribe_incremental(recordings: DataFrame, bronze_target: str, spec: RecognizerSpec) -> DataFrame:
-    """Transcribe only recordings missing from bronze and append them; returns the rows added.
+def transcribe_incremental(recordings: DataFrame, bronze_target: str, spec: RecognizerSpec,
+                           known: DataFrame | None = None, slice_files: int = 10_000) -> DataFrame:
+    """Transcribe the recordings that bronze lacks, append them to it, and return the rows added.
 
-    New rows are written as one committed addition to the bronze table, so a rerun after a
-    success finds nothing to do and a rerun after a failure redoes only what was not committed.
+    ``known`` names further stored transcripts, in another table, that count as done. Work goes from the
+    oldest recordings to the newest in slices of about ``slice_files`` files, each committed as one
+    addition: a run that is stopped continues after its last slice, and a rerun after a success finds
+    nothing to do. Slices are ranges of the modification time, which the scan of the audio can prune by.
     """
     spark = recordings.sparkSession
-    bronze = tables.read_table(spark, bronze_target)
-    todo = incremental_candidates(recordings, bronze)
-    added = todo.select(
-        *corpus.VERSION_KEY,
-        transcribe("content", spec, "stereo").alias("transcription"),
-        F.lit(spec.label()).alias("model"),
-        F.current_timestamp().alias("transcribed_at"),
-    )
-    folder = tables.append_table(added, bronze_target)
-    return spark.read.parquet(folder)
+    done = [known] if known is not None else []
+    if tables.table_exists(spark, bronze_target):
+        done.append(tables.read_table(spark, bronze_target))
+    versions = reduce(DataFrame.unionByName, [d.select(*corpus.VERSION_KEY) for d in done]) if done else None
+    todo = incremental_candidates(recordings, versions)
+    micros = F.unix_micros("modificationTime")
+    files_left = todo.select(*corpus.VERSION_KEY).count()
+    shares = [i / n for n in [-(-files_left // slice_files)] for i in range(1, n)]
+    bounds = todo.agg(F.percentile_approx(micros, shares)).first()[0] if shares else []
+    edges = [F.timestamp_micros(F.lit(b)) for b in sorted(set(bounds))]
+    time = F.col("modificationTime")
+    folders = []
+    for after, until in zip([None, *edges], [*edges, None]):
+        # The first slice also takes files whose time is unknown.
+        inside = F.lit(True) if until is None else time <= until
+        inside = (inside | time.isNull()) if after is None else (inside & (time > after))
+        added = todo.where(inside).select(
+            *corpus.VERSION_KEY,
+            transcribe("content", spec, "stereo").alias("transcription"),
+            F.lit(spec.label()).alias("model"),
+            F.current_timestamp().alias("transcribed_at"),
+        )
+        folders.append(tables.append_table(added, bronze_target))
+    return spark.read.parquet(*folders)
 
 
 def incremental_transcription(spark: SparkSession, base_dir: str, spec: RecognizerSpec | None = None,
                               bronze: str | None = None) -> DataFrame:
-    """Merge transcripts of new or changed recordings into bronze (seeded from ``transcriptions``)."""
-    if bronze is None:
-        bronze = scratch_dir(spark, "bronze-incremental")
-        tables.write_table(read_table(spark, base_dir, "transcriptions"), bronze)
-    return transcribe_incremental(_recordings(spark, base_dir), bronze, spec or DEFAULT_SPEC)
+    """Add transcripts of new or changed recordings to bronze; those in ``transcriptions`` count as done."""
+    bronze = bronze or scratch_dir(spark, "bronze-incremental")
+    known = read_table(spark, base_dir, "transcriptions")
+    return transcribe_incremental(_recordings(spark, base_dir), bronze, spec or DEFAULT_SPEC, known)
 
 
 # --- by path ----------------------------------------------------------------------------------
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def _read_file(path: str) -> bytes:
-    """The bytes of a local path or ``file:`` URI, or of any URI pyarrow's file systems open."""
-    if "://" not in path or path.startswith("file:"):
-        with open(_local_path(path), "rb") as fh:
-            return fh.read()
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    with filesystem.open_input_stream(inner) as stream:
-        return stream.read()
-
-
-def _transcribe_paths(batches, spec: RecognizerSpec):
-    model = load(spec)
-    for batch in batches:
-        out = []
-        for path in batch["path"]:
-            started = dt.datetime.now(dt.timezone.utc)
-            text = None
-            try:
-                buf = _read_file(path)
-                info = wav.parse_header(buf)
-                if not isinstance(info, str):
-                    text = to_json(model.transcribe(waveform(buf, info, "mix", spec.sample_rate)))
-            except (OSError, ValueError):
-                text = None
-            out.append(dict(path=path, started_at=started, transcription=text))
-        yield pd.DataFrame(out, columns=["path", "started_at", "transcription"])
+def transcribe_path_list(paths: DataFrame, spec: RecognizerSpec | None = None, partitions: int | None = None) -> DataFrame:
+    """One transcript (all channels mixed) of each file named in ``paths.path``."""
+    return by_path.transcribe_files(paths, spec or RecognizerSpec(size="base"), "mix", partitions)
 
 
-def transcribe_path_list(paths: DataFrame, spec: RecognizerSpec | None = None, partitions: int | None = None) -> DataFrame:
-    """Transcribe the files named in ``paths.path`` (distinct), reading each file on a worker.
+def transcribe_stereo_path_list(paths: DataFrame, spec: RecognizerSpec | None = None, side: str = "both",
+                                partitions: int | None = None) -> DataFrame:
+    """The pair ``[left, right]`` of transcripts of each file named in ``paths.path``.
 
-    Paths are dealt round-robin over ``partitions`` tasks, so work is spread by file count
-    rather than by bytes, and only path strings cross the shuffle.
+    ``side`` is ``both``, ``left`` or ``right``; the side not asked for is null.
     """
-    spark = paths.sparkSession
-    ship_package(spark)
-    spec = (spec or RecognizerSpec(size="base")).resolved()
-    n = partitions or spark.sparkContext.defaultParallelism
-    distinct = paths.select("path").where(F.col("path").isNotNull()).dropDuplicates().repartition(n)
-    schema = T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("started_at", T.TimestampType()),
-         T.StructField("transcription", T.StringType())]
-    )
-    return distinct.mapInPandas(lambda it: _transcribe_paths(it, spec), schema)
+    return by_path.transcribe_files(paths, spec or RecognizerSpec(size="base"), side, partitions)
+
+
+def transcribe_stereo_paths(spark: SparkSession, base_dir: str, spec: RecognizerSpec | None = None, side: str = "both") -> DataFrame:
+    """Both sides (or one) of the files named by the recordings table's paths, read from storage by path."""
+    return transcribe_stereo_path_list(_recordings(spark, base_dir).select("path"), spec, side)
 
 
 def transcribe_paths(spark: SparkSession, base_dir: str, spec: RecognizerSpec | None = None) -> DataFrame:
     """Transcribe the files named by the recordings table's paths, read from storage by path."""
     return transcribe_path_list(_recordings(spark, base_dir).select("path"), spec)
+
+
+# --- long recordings --------------------------------------------------------------------------
+
+
+def transcribe_in_pieces(spark: SparkSession, base_dir: str, spec: RecognizerSpec | None = None,
+                         piece_seconds: float = 10.0) -> DataFrame:
+    """Each recording cut into short pieces for many workers, and joined into one transcript per side."""
+    return pieces.transcribe_pieces(_recordings(spark, base_dir), spec or DEFAULT_SPEC, piece_seconds)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from callscribe.operators.corpus import manifest_validation
 from callscribe.session import ship_package
-from callscribe.sources.export import new_staging, publish, stage_file
+from callscribe.sources.export import Staging, new_staging, publish
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -51,12 +51,13 @@ def fetch_bytes(url: str, timeout: float, retries: int) -> bytes:
 
 
 def _fetch(batches, staging: str, timeout: float, retries: int):
+    folder = Staging(staging)
     for batch in batches:
         out = []
         for name, url in zip(batch["name"], batch["url"]):
             try:
                 data = fetch_bytes(url, timeout, retries)
-                stage_file(staging, name, data)
+                folder.write(name, data)
                 out.append(dict(name=name, url=url, out_path=name, length=len(data), written=True, error=None))
             except OSError as exc:
                 out.append(dict(name=name, url=url, out_path=None, length=None, written=False, error=str(exc)))

@@ -27,15 +27,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _latest_version(spark: SparkSession, target: str) -> str | None:
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    """The committed versions, oldest first."""
     fs, commits = _fs(spark, f"{target.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
-        return None
-    names = sorted(status.getPath().getName() for status in fs.listStatus(commits))
-    names = [n for n in names if n.endswith(".commit")]
-    if not names:
-        return None
-    return names[-1][: -len(".commit")]
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    return sorted(n[: -len(".commit")] for n in names if n.endswith(".commit"))
+
+
+def _latest_version(spark: SparkSession, target: str) -> str | None:
+    return next(reversed(_versions(spark, target)), None)
 
 
 def _marker(spark: SparkSession, target: str, version: str) -> dict:
@@ -50,16 +52,21 @@ def _marker(spark: SparkSession, target: str, version: str) -> dict:
 
 
 def _parts(spark: SparkSession, target: str, version: str) -> list[str]:
-    """Folders making up a committed version (the marker lists them)."""
-    return _marker(spark, target, version)["parts"]
+    """Folders making up a committed version: those its marker lists, below additions since the last full list."""
+    parts: list[str] = []
+    for name in reversed([v for v in _versions(spark, target) if v <= version]):
+        marker = _marker(spark, target, name)
+        parts = marker["parts"] + parts
+        if not marker.get("adds"):
+            break
+    return parts
 
 
-def _commit(spark: SparkSession, target: str, version: str, parts: list[str], buckets: int | None = None) -> None:
+def _commit(spark: SparkSession, target: str, version: str, parts: list[str], **more) -> None:
     fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
     stream = fs.create(marker, False)
-    content = {"parts": parts, "buckets": buckets} if buckets else parts
     try:
-        stream.write(bytearray(json.dumps(content).encode("utf-8")))
+        stream.write(bytearray(json.dumps({"parts": parts, **more}).encode("utf-8")))
     finally:
         stream.close()
 
@@ -96,18 +103,17 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
 def append_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Add ``df``'s rows to the table at ``target`` without rewriting the rows already there.
 
-    The new rows become visible together, when their commit marker is written.
+    The new rows become visible together, when their commit marker is written. The marker lists only
+    what it adds, so writers that append at the same time lose none of each other's rows.
     """
     if fmt == "delta":
         df.write.format("delta").mode("append").save(target)
         return target
     spark = df.sparkSession
-    current = _latest_version(spark, target)
-    base = _parts(spark, target, current) if current else []
     version = _new_version()
     folder = f"{target.rstrip('/')}/{version}"
     df.write.format(fmt).mode("errorifexists").save(folder)
-    _commit(spark, target, version, [*base, version])
+    _commit(spark, target, _new_version(), [version], adds=True)
     return folder
 
 
@@ -135,9 +141,9 @@ def _bucket_of(part: str) -> int | None:
 def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int = 64) -> str:
     """Merge ``updates`` into the table at ``target``, rewriting only the key buckets they touch.
 
-    The table is kept as ``buckets`` hash buckets of ``key``; choose ``buckets`` so that one
-    bucket (written by one task) stays around a gigabyte. The count is fixed when the table is
-    first written and recorded with it; later merges use the recorded count. ``merge(current, updates)``
+    The table is kept as ``buckets`` hash buckets of ``key``, the unit that a merge rewrites. The count is
+    fixed when the table is first written and recorded with it; later merges use the recorded count.
+    However large a bucket is, Spark spreads its rows over as many tasks as their size asks for. ``merge(current, updates)``
     receives the current rows of the touched buckets (or None for a new table) and the updates,
     and returns those buckets' new rows; untouched buckets are carried into the new version by
     reference. The new version becomes current only when its commit marker is written.
@@ -147,7 +153,7 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
     spark = updates.sparkSession
     current_version = _latest_version(spark, target)
     marker = _marker(spark, target, current_version) if current_version else {"parts": []}
-    parts = marker["parts"]
+    parts = _parts(spark, target, current_version) if current_version else []
     buckets = marker.get("buckets") or buckets
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
     bucketed = [p for p in parts if _bucket_of(p) is not None]
@@ -160,7 +166,7 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
     merged = merge(current, updates).withColumn(BUCKET_COLUMN, bucket)
     version = _new_version()
     folder = f"{target.rstrip('/')}/{version}"
-    merged.repartition(BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(folder)
+    merged.hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(folder)
     fs, root = _fs(spark, folder)
     if not keep and not any(status.isDirectory() for status in fs.listStatus(root)):
         # Without any row there is no bucket; an empty one keeps the schema readable.
@@ -170,5 +176,5 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
         for status in fs.listStatus(root)
         if status.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
     ]
-    _commit(spark, target, version, sorted(keep + written), buckets)
+    _commit(spark, target, version, sorted(keep + written), buckets=buckets)
     return folder
