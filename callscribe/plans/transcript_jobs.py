@@ -612,3 +612,37 @@ overlap AS (
 SELECT b.path, coalesce(o.seconds, 0.0) AS overlap_seconds, coalesce(p.n, 0) AS overlapping_pairs
 FROM both_sides b LEFT JOIN overlap o ON o.path = b.path LEFT JOIN pairs p ON p.path = b.path
 """
+
+
+CONVERSATION_TURNS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, spoken AS (
+  SELECT path, who, CASE WHEN NOT isnan(start) THEN start END AS start, CASE WHEN NOT isnan("end") THEN "end" END AS "end",
+         regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS t,
+         row_number() OVER (PARTITION BY path {_CONVERSATION_ORDER}) AS seq
+  FROM segs
+), kept AS (
+  SELECT *, lag(who) OVER (PARTITION BY path ORDER BY seq) AS before FROM spoken WHERE t <> ''
+), numbered AS (
+  SELECT *, sum(CASE WHEN before = who THEN 0 ELSE 1 END) OVER (PARTITION BY path ORDER BY seq) AS turn FROM kept
+)
+SELECT path, turn, min(who) AS who, count(*) AS segments, min(start) AS start, max("end") AS "end",
+       string_agg(t, ' ' ORDER BY seq) AS text
+FROM numbered GROUP BY path, turn
+"""
+
+_CLOCK = "printf('%02d:%02d:%02d.%03d', {0} // 3600000, {0} // 60000 % 60, {0} // 1000 % 60, {0} % 1000)"
+
+CALL_CAPTIONS_SQL = _segment_rows_sql(_CURRENT_ROWS) + f"""
+, timed AS (
+  SELECT path, who, id, text, CAST(round(start * 1000) AS BIGINT) AS s, CAST(round("end" * 1000) AS BIGINT) AS e
+  FROM segs WHERE isfinite(start) AND isfinite("end") AND text IS NOT NULL
+), cues AS (
+  SELECT *, trim(regexp_replace(text, '\\s+', ' ', 'g')) AS t FROM timed WHERE 0 <= s AND s < e
+)
+SELECT path, count(*) AS cues,
+       'WEBVTT' || chr(10) || string_agg(
+         chr(10) || {_CLOCK.format("s")} || ' --> ' || {_CLOCK.format("e")} || chr(10) || '<v ' || who || '>'
+         || replace(replace(replace(t, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || chr(10),
+         '' ORDER BY s, e, who, id NULLS FIRST, text) AS captions
+FROM cues WHERE t <> '' GROUP BY path
+"""

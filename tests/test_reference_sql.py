@@ -38,6 +38,8 @@ CASES = [
     (J.long_pauses, J.LONG_PAUSES_SQL),
     (J.speaker_dominance, J.SPEAKER_DOMINANCE_SQL),
     (J.crosstalk_overlaps, J.CROSSTALK_SQL),
+    (J.conversation_turns, J.CONVERSATION_TURNS_SQL),
+    (J.call_captions, J.CALL_CAPTIONS_SQL),
     (A.audio_probe, A.PROBED_HEADERS_SQL),
     (A.audio_format_summary, A.FORMAT_INVENTORY_SQL),
     (A.audio_list, A.VISIBLE_FILES_SQL),
