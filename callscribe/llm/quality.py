@@ -21,7 +21,9 @@ BUCKET_BITS = 18
 #: At most so many rated texts are learned from, drawn by a hash of their ids.
 SAMPLE_ROWS = 8192
 
-_STEPS, _RATE, _PENALTY = 120, 0.3, 1e-5
+_STEPS, _RATE, _PENALTY = 300, 0.3, 1e-5
+#: A word marks bad texts if the grades of texts with it lie so many standard errors below the mean.
+_BAD_MARK = 3.0
 
 # Kinds of bytes: white space, ASCII symbols, and everything that words are made of.
 _KIND = np.where(WHITE, 0, np.where([b < 128 and not chr(b).isalnum() for b in range(256)], 1, 2))
@@ -64,15 +66,21 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """``grades`` in rising order, one threshold less than grades, and a weight per bucket."""
+    """``grades`` in rising order, one threshold less than grades, and a weight per bucket.
+
+    A bucket among ``marks`` counts in full wherever it occurs, so that a few insults in a long text
+    weigh as much as in a short one; the others count by their share of the text.
+    """
 
     grades: list[int]
     thresholds: np.ndarray
     weights: np.ndarray
+    marks: np.ndarray
 
     def reaching(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of reaching each grade but the lowest; 0 without any word."""
         owners, buckets, values = word_features(texts)
+        values = np.where(self.marks[buckets], 1.0, values)
         score = np.bincount(owners, weights=values * self.weights[buckets], minlength=len(texts))
         empty = np.bincount(owners, minlength=len(texts)) == 0
         return np.where(empty[:, None], 0.0, _logistic(score[:, None] - self.thresholds[None, :]))
@@ -83,7 +91,11 @@ def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, gra
     levels = sorted(set(grades.tolist()))
     above = np.stack([grades >= g for g in levels[1:]], axis=1).astype(float) if len(levels) > 1 else np.zeros((len(grades), 0))
     size, n = 1 << BUCKET_BITS, len(grades)
-    present = np.bincount(buckets, minlength=size) > 0
+    texts_with = np.bincount(buckets, minlength=size)
+    present = texts_with > 0
+    below = np.bincount(buckets, weights=(grades.mean() - grades)[owners], minlength=size)
+    marks = below > _BAD_MARK * grades.std() * np.sqrt(np.maximum(texts_with, 1))
+    values = np.where(marks[buckets], 1.0, values)
     used, buckets = np.flatnonzero(present), (np.cumsum(present) - 1)[buckets]
     weights, thresholds = np.zeros(len(used)), np.linspace(-1, 1, above.shape[1]) if above.shape[1] > 1 else np.zeros(above.shape[1])
     moments = [np.zeros((2, len(used))), np.zeros((2, len(thresholds)))]
@@ -101,7 +113,7 @@ def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, gra
         thresholds.sort()
     full = np.zeros(size, np.float32)
     full[used] = weights
-    return QualityModel(levels, thresholds, full)
+    return QualityModel(levels, thresholds, full, marks)
 
 
 def learn_quality(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -126,7 +138,7 @@ def learn_quality(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id"
 
     found = texts.join(F.broadcast(rated), "id").select("id", "grade", features("text").alias("f")).select("id", "grade", "f.*").orderBy("id", "grade").toArrow()
     if not len(found):
-        return QualityModel([0], np.zeros(0), np.zeros(1 << BUCKET_BITS, np.float32))
+        return QualityModel([0], np.zeros(0), np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(1 << BUCKET_BITS, bool))
     buckets, shares = found["buckets"].combine_chunks(), found["shares"].combine_chunks()
     owners = np.repeat(np.arange(len(found)), buckets.value_lengths().to_numpy())
     return fit_ordinal(owners, buckets.flatten().to_numpy().astype(np.int64), shares.flatten().to_numpy().astype(float), found["grade"].to_numpy())

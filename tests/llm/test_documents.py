@@ -200,3 +200,23 @@ def test_empty_tables_give_empty_results(spark):
         packing.pack(none, vocabulary("word_bpe_49k.json"), 2), token_counts.count_tokens(none, vocabulary("piece_bpe_32k.model")), licenses.scan_licences(none),
     ):
         assert result.count() == 0
+
+
+def test_a_single_insult_counts_in_a_long_text(spark):
+    """Texts made up for the test: random syllables, some with one insulting word."""
+    rng = random.Random(11)
+
+    def prose(words, insult=None):
+        text = ["".join(rng.choice(["ba", "ri", "mo", "te"]) for _ in range(rng.randrange(1, 4))) for _ in range(words)]
+        if insult:
+            text[rng.randrange(words)] = insult
+        return " ".join(text)
+
+    rows = [(i, prose(rng.randrange(20, 200), "moron" if i % 4 == 0 else None), 1 if i % 4 == 0 else 2) for i in range(400)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality.learn_quality(learned, learned.select("doc_id", "grade"))
+    fresh = [(i, prose(1500, "moron" if i % 2 else None)) for i in range(40)]
+    rated = spark.createDataFrame(fresh, "doc_id long, text string").select(
+        "doc_id", quality.rated_quality(F.col("text"), model, 2)["p_good"].alias("p")
+    )
+    assert all((r.p < 0.5) == (r.doc_id % 2 == 1) for r in rated.collect())
