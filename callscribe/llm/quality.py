@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from callscribe.llm.text_arrays import WHITE, chunks, flat_text, slice_hashes
 from callscribe.session import ship_package
 
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 #: At most so many rated texts are learned from, drawn by a hash of their ids.
 SAMPLE_ROWS = 8192
 
 _STEPS, _RATE, _PENALTY = 300, 0.3, 1e-5
-#: A word marks bad texts if the grades of texts with it lie so many standard errors below the mean.
-_BAD_MARK = 3.0
+#: A word marks bad texts if at least so many rated texts have it, and their grades lie so many standard
+#: errors below what the shares of all their words let expect after the first steps.
+_MARK_TEXTS, _BAD_MARK, _FIRST_STEPS = 20, 5.0, 60
 
 # Kinds of bytes: white space, ASCII symbols, and everything that words are made of.
 _KIND = np.where(WHITE, 0, np.where([b < 128 and not chr(b).isalnum() for b in range(256)], 1, 2))
@@ -64,12 +65,19 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _with_marks(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The features' values, with those of each text's marks adding up to 1."""
+    marked = marks[buckets]
+    return np.where(marked, 1 / np.maximum(np.bincount(owners, weights=marked)[owners], 1), values)
+
+
 @dataclass
 class QualityModel:
     """``grades`` in rising order, one threshold less than grades, and a weight per bucket.
 
     A bucket among ``marks`` counts in full wherever it occurs, so that a few insults in a long text
-    weigh as much as in a short one; the others count by their share of the text.
+    weigh as much as in a short one; the others count by their share of the text. Several marks in one
+    text divide one full count among them: a long text can't fail by the number of marks it meets.
     """
 
     grades: list[int]
@@ -80,26 +88,20 @@ class QualityModel:
     def reaching(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of reaching each grade but the lowest; 0 without any word."""
         owners, buckets, values = word_features(texts)
-        values = np.where(self.marks[buckets], 1.0, values)
+        values = _with_marks(owners, buckets, values, self.marks)
         score = np.bincount(owners, weights=values * self.weights[buckets], minlength=len(texts))
         empty = np.bincount(owners, minlength=len(texts)) == 0
         return np.where(empty[:, None], 0.0, _logistic(score[:, None] - self.thresholds[None, :]))
 
 
-def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, grades: np.ndarray) -> QualityModel:
-    """Fit shared weights and ordered thresholds by gradient steps on the cumulative links."""
-    levels = sorted(set(grades.tolist()))
-    above = np.stack([grades >= g for g in levels[1:]], axis=1).astype(float) if len(levels) > 1 else np.zeros((len(grades), 0))
-    size, n = 1 << BUCKET_BITS, len(grades)
-    texts_with = np.bincount(buckets, minlength=size)
-    present = texts_with > 0
-    below = np.bincount(buckets, weights=(grades.mean() - grades)[owners], minlength=size)
-    marks = below > _BAD_MARK * grades.std() * np.sqrt(np.maximum(texts_with, 1))
-    values = np.where(marks[buckets], 1.0, values)
+def _descend(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, above: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all buckets and ordered thresholds, after gradient steps on the cumulative links."""
+    present = np.bincount(buckets, minlength=1 << BUCKET_BITS) > 0
+    n = len(above)
     used, buckets = np.flatnonzero(present), (np.cumsum(present) - 1)[buckets]
     weights, thresholds = np.zeros(len(used)), np.linspace(-1, 1, above.shape[1]) if above.shape[1] > 1 else np.zeros(above.shape[1])
     moments = [np.zeros((2, len(used))), np.zeros((2, len(thresholds)))]
-    for step in range(1, _STEPS + 1 if len(levels) > 1 else 1):
+    for step in range(1, steps + 1 if above.shape[1] else 1):
         score = np.bincount(owners, weights=values * weights[buckets], minlength=n)
         error = _logistic(score[:, None] - thresholds) - above
         slopes = (
@@ -111,9 +113,24 @@ def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, gra
             moment[1] += 0.01 * (slope**2 - moment[1])
             parameters -= _RATE * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8)
         thresholds.sort()
-    full = np.zeros(size, np.float32)
+    full = np.zeros(len(present), np.float32)
     full[used] = weights
-    return QualityModel(levels, thresholds, full, marks)
+    return full, thresholds
+
+
+def fit_ordinal(owners: np.ndarray, buckets: np.ndarray, values: np.ndarray, grades: np.ndarray) -> QualityModel:
+    """Fit shared weights and ordered thresholds: first by shares alone, which shows the marks, then with them."""
+    levels = sorted(set(grades.tolist()))
+    above = np.stack([grades >= g for g in levels[1:]], axis=1).astype(float) if len(levels) > 1 else np.zeros((len(grades), 0))
+    weights, thresholds = _descend(owners, buckets, values, above, _FIRST_STEPS)
+    score = np.bincount(owners, weights=values * weights[buckets], minlength=len(grades))
+    # Words of texts that are bad throughout are explained by their shares; an insult in a fair text isn't.
+    missed = (_logistic(score[:, None] - thresholds) - above).sum(axis=1)
+    texts_with = np.bincount(buckets, minlength=len(weights))
+    below = np.bincount(buckets, weights=missed[owners], minlength=len(weights))
+    marks = (texts_with >= _MARK_TEXTS) & (below > _BAD_MARK * missed.std() * np.sqrt(texts_with))
+    weights, thresholds = _descend(owners, buckets, _with_marks(owners, buckets, values, marks), above, _STEPS)
+    return QualityModel(levels, thresholds, weights, marks)
 
 
 def learn_quality(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", sample_rows: int = SAMPLE_ROWS) -> QualityModel:

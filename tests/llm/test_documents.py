@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,3 +221,16 @@ def test_a_single_insult_counts_in_a_long_text(spark):
         "doc_id", quality.rated_quality(F.col("text"), model, 2)["p_good"].alias("p")
     )
     assert all((r.p < 0.5) == (r.doc_id % 2 == 1) for r in rated.collect())
+
+
+def test_clean_texts_stay_whatever_their_length(spark, tables_dir):
+    labels = spark.read.parquet(f"{tables_dir}/sf0.1/labels.parquet")
+    labels = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2))
+    docs = spark.read.parquet(f"{tables_dir}/sf0.1/documents.parquet")
+    model = quality.learn_quality(docs, labels.where("doc_id % 2 = 0"))
+    clean = [r.text for r in docs.join(labels.where("doc_id % 2 = 1 and grade = 2"), "doc_id").where("text is not null").orderBy("doc_id").select("text").collect()]
+    rng = random.Random(7)
+    for joined in (1, 5, 20, 60):
+        texts = [" ".join(rng.sample(clean, joined)) for _ in range(100)]
+        kept = (model.reaching(pa.array(texts))[:, 1] >= 0.7).mean()
+        assert kept >= 0.95, (joined, kept)
