@@ -52,6 +52,8 @@ NOTICE_SENTENCES = {
     "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-licensed": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "apache-obtain": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-obtain-at": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "gpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
@@ -64,6 +66,7 @@ NOTICE_RULES = [
     ("MIT-0", ["mit-grant", "mit-no-warranty"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["apache-licensed", "apache-obtain-at", "apache-address"]),
     ("Apache-2.0", ["apache-licensed", "apache-obtain"]),
     ("Apache-2.0", ["apache-licensed"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later", "gpl-no-warranty"]),
@@ -74,13 +77,16 @@ NOTICE_RULES = [
 
 #: Every known sentence has one of these words; a text without them has no licence sentence.
 _CLUE = re.compile("licen[sc]|released under|distributed under|published under|available under|permission|redistribut|warranty|copyright|free software", re.I)
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s+(?=[^a-z])|\n\s*\n")
+#: What opens or closes a comment, or stands before each of its lines, in source code.
+_COMMENT = re.compile(r"^[^\S\n]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|REM\b|dnl\b)|(?:\*/|-->)(?=[^\S\n]*$)", re.M)
+#: A line without any letter or digit ends a sentence, too.
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s+(?=[^a-z])|\n(?:[^\w\n]*\n)+")
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
 
 
 def normalized(sentence: str) -> str:
     """Lower-case ASCII letters and digits in runs, one space between them."""
-    return _NOT_WORD.sub(" ", sentence.lower()).strip()
+    return _NOT_WORD.sub(" ", sentence.lower().replace("https:", "http:")).strip()
 
 
 @lru_cache(1)
@@ -100,18 +106,58 @@ def licence_rules() -> list[tuple[str, list[str]]]:
     return sorted([*NOTICE_RULES, *((name, [f"declares-{name}"]) for name in LICENCE_NAMES)], key=lambda rule: -len(rule[1]))
 
 
+def sentence_name(normal: str) -> str | None:
+    """The name of a normalized sentence, or None if it isn't known."""
+    return known_sentences().get(normal)
+
+
+@lru_cache(1)
+def _sentence_shapes() -> tuple[set[str], int]:
+    """The first words of known sentences and the length of the longest."""
+    return {known.split(" ", 1)[0] for known in known_sentences()}, max(map(len, known_sentences()))
+
+
+def _unknown(lines: list[str]) -> list[tuple[str | None, str]]:
+    """Of lines without a known sentence, those that speak of licences."""
+    return [(None, line.strip()) for line in lines if _CLUE.search(line)]
+
+
+def _sentences_in_lines(lines: list[str]) -> list[tuple[str | None, str]]:
+    """Known sentences that begin and end with a line, though no full stop stands before or after them."""
+    first_words, longest = _sentence_shapes()
+    normal = [normalized(line) for line in lines]
+    found, rest, at = [], [], 0
+    while at < len(lines):
+        name, end, joined = None, at + 1, ""
+        if normal[at].split(" ", 1)[0] in first_words:
+            for k in range(at, len(lines)):
+                joined = f"{joined} {normal[k]}".strip()
+                if len(joined) > longest:
+                    break
+                if known := sentence_name(joined):
+                    name, end = known, k + 1
+        if name:
+            found += [*_unknown(rest), (name, "\n".join(lines[at:end]).strip())]
+            rest = []
+        else:
+            rest.append(lines[at])
+        at = end
+    return found + _unknown(rest)
+
+
 def licence_sentences(text: str | None) -> list[tuple[str | None, str]]:
-    """Sentences that speak of licences, in order: the known sentence's name, or None, and the text."""
+    """Sentences that speak of licences, in order: the known sentence's name, or None, and the text.
+
+    Signs of comments in source code are left out.
+    """
     if not text or not _CLUE.search(text):
         return []
-    known, found = known_sentences(), []
-    for sentence in _SENTENCE_END.split(text):
-        if not _CLUE.search(sentence):
-            continue
-        name = known.get(normalized(sentence))
-        # A sentence may run over lines, or a line may stand alone without a full stop before it.
-        parts = [sentence] if name or "\n" not in sentence else [line for line in sentence.split("\n") if _CLUE.search(line)]
-        found += [(known.get(normalized(part)), part.strip()) for part in parts]
+    found = []
+    for sentence in _SENTENCE_END.split(_COMMENT.sub("", text)):
+        # A clue may itself run over lines.
+        if _CLUE.search(" ".join(sentence.split())):
+            name = sentence_name(normalized(sentence))
+            found += [(name, sentence.strip())] if name else _sentences_in_lines(sentence.split("\n"))
     return found
 
 

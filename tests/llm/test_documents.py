@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -192,6 +193,29 @@ def test_licences_by_sentence_sequences(spark):
     assert all(licenses._CLUE.search(s) for s in licenses.known_sentences())
 
 
+def commented(sentences, before=" * ", width=70, opening="/*\n", closing="\n */\nint x;"):
+    """A notice as source code has it: wrapped lines below a copyright line, blank comment lines between."""
+    lines = ["Copyright 2020 Acme", "", *(line for s in sentences for line in [*textwrap.wrap(s, width), ""])]
+    return opening + "\n".join((before + line).rstrip() for line in lines) + closing
+
+
+@pytest.mark.parametrize("signs", [{}, {"before": "# ", "opening": "", "closing": "\nx = 1"}, {"before": "// ", "opening": "", "closing": ""}, {"before": "", "opening": "", "closing": ""}])
+def test_licences_in_wrapped_comments(signs):
+    notice = licenses.NOTICE_SENTENCES
+    bsd = [notice[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")]
+    cases = [
+        ([f"{notice['apache-licensed']} {notice['apache-obtain-at']}", notice["apache-address"]], ["Apache-2.0"]),
+        ([notice["mit-grant"], notice["mit-keep-notice"], notice["mit-no-warranty"]], ["MIT"]),
+        ([notice["gpl-3-or-later"]], ["GPL-3.0-or-later"]),
+        (bsd, ["BSD-2-Clause"]),
+    ]
+    for sentences, want in cases:
+        text = commented(sentences, **signs)
+        for variant in (text, text.replace("Acme\n" + signs.get("before", " * ").rstrip() + "\n", "Acme\n")):
+            names = [name for name, _ in licenses.licence_sentences(variant)]
+            assert licenses.licences_of(names) == want, variant
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, grade int")
     assert language.learn_languages(none).identify("text") == ("und", 0.0)
