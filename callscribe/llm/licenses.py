@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +50,7 @@ NOTICE_SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
     "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-licensed": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "apache-obtain": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -64,6 +66,7 @@ NOTICE_RULES = [
     ("MIT", ["mit-grant", "mit-keep-notice", "mit-no-warranty"]),
     ("MIT", ["mit-grant", "mit-keep-notice"]),
     ("MIT-0", ["mit-grant", "mit-no-warranty"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-licensed", "apache-obtain-at", "apache-address"]),
@@ -76,11 +79,16 @@ NOTICE_RULES = [
 ]
 
 #: Every known sentence has one of these words; a text without them has no licence sentence.
-_CLUE = re.compile("licen[sc]|released under|distributed under|published under|available under|permission|redistribut|warranty|copyright|free software", re.I)
+_CLUE = re.compile("licen[sc]|released under|distributed under|published under|available under|permission|redistribut|warranty|copyright|free software|advertising materials|endorse or promote", re.I)
 #: What opens or closes a comment, or stands before each of its lines, in source code.
 _COMMENT = re.compile(r"^[^\S\n]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|REM\b|dnl\b)|(?:\*/|-->)(?=[^\S\n]*$)", re.M)
 #: A line without any letter or digit ends a sentence, too.
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s+(?=[^a-z])|\n(?:[^\w\n]*\n)+")
+#: The holder's name in an endorsement sentence may hold full stops.
+_HOLDER = re.compile(r"\bneither\s+the\s+names?\s+of\s.{1,200}?\snor\s", re.I | re.S)
+_ENDORSEMENT = re.compile("(?:neither )?the names? of .{0,300}?may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission")
+#: Stands for an endorsement sentence in other words, which no rule knows.
+_OTHER_ENDORSEMENT = "other-endorsement"
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
 
 
@@ -107,18 +115,21 @@ def licence_rules() -> list[tuple[str, list[str]]]:
 
 
 def sentence_name(normal: str) -> str | None:
-    """The name of a normalized sentence, or None if it isn't known."""
-    return known_sentences().get(normal)
+    """The name of a normalized sentence, whoever holds the copyright; None if it isn't known."""
+    return known_sentences().get(normal) or ("bsd-endorsement" if _ENDORSEMENT.fullmatch(normal) else None)
 
 
 @lru_cache(1)
 def _sentence_shapes() -> tuple[set[str], int]:
-    """The first words of known sentences and the length of the longest."""
-    return {known.split(" ", 1)[0] for known in known_sentences()}, max(map(len, known_sentences()))
+    """The first words of known sentences, and the most characters that one has with a long holder's name."""
+    return {known.split(" ", 1)[0] for known in known_sentences()}, max(map(len, known_sentences())) + 300
 
 
 def _unknown(lines: list[str]) -> list[tuple[str | None, str]]:
-    """Of lines without a known sentence, those that speak of licences."""
+    """Of lines without a known sentence, those that speak of licences; an endorsement stays whole."""
+    whole = "\n".join(lines)
+    if "endorse or promote" in normalized(whole):
+        return [(_OTHER_ENDORSEMENT, whole.strip())]
     return [(None, line.strip()) for line in lines if _CLUE.search(line)]
 
 
@@ -153,7 +164,8 @@ def licence_sentences(text: str | None) -> list[tuple[str | None, str]]:
     if not text or not _CLUE.search(text):
         return []
     found = []
-    for sentence in _SENTENCE_END.split(_COMMENT.sub("", text)):
+    text = _HOLDER.sub(lambda m: re.sub(r"[.!?](?=\s)", "", m[0]), _COMMENT.sub("", text))
+    for sentence in _SENTENCE_END.split(text):
         # A clue may itself run over lines.
         if _CLUE.search(" ".join(sentence.split())):
             name = sentence_name(normalized(sentence))
@@ -166,9 +178,14 @@ def licences_of(names: list[str | None]) -> list[str]:
     found, at = [], 0
     while at < len(names):
         licence, size = next(((name, len(rule)) for name, rule in licence_rules() if names[at : at + len(rule)] == rule), (None, 1))
+        at += size
+        if licence == "BSD-2-Clause" and names[at - size] == "bsd-grant":
+            # With a further condition, perhaps in unknown words, it is another licence.
+            same_notice = takewhile(lambda name: name != "bsd-grant", names[at:])
+            if {"bsd-advertising", "bsd-endorsement", _OTHER_ENDORSEMENT} & set(same_notice):
+                continue
         if licence and licence not in found:
             found.append(licence)
-        at += size
     return found
 
 
@@ -188,8 +205,8 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             found = licence_sentences(text.as_py())
             names = [name for name, _ in found]
             columns[0].append(licences_of(names))
-            columns[1].append([name for name in names if name])
-            columns[2].append([sentence for name, sentence in found if not name])
+            columns[1].append([name for name in names if name and name != _OTHER_ENDORSEMENT])
+            columns[2].append([sentence for name, sentence in found if not name or name == _OTHER_ENDORSEMENT])
         return pa.StructArray.from_arrays([pa.array(c, pa.list_(pa.string())) for c in columns], ["licences", "sentences", "unknown"])
 
     return docs.select(F.col(id_column), scan(F.col(text_column).cast("string")).alias("s")).select(id_column, "s.*")

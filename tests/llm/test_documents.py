@@ -203,11 +203,15 @@ def commented(sentences, before=" * ", width=70, opening="/*\n", closing="\n */\
 def test_licences_in_wrapped_comments(signs):
     notice = licenses.NOTICE_SENTENCES
     bsd = [notice[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")]
+    google = notice["bsd-endorsement"].replace("the copyright holder", "Google Inc.")
     cases = [
         ([f"{notice['apache-licensed']} {notice['apache-obtain-at']}", notice["apache-address"]], ["Apache-2.0"]),
         ([notice["mit-grant"], notice["mit-keep-notice"], notice["mit-no-warranty"]], ["MIT"]),
         ([notice["gpl-3-or-later"]], ["GPL-3.0-or-later"]),
         (bsd, ["BSD-2-Clause"]),
+        ([bsd[0], f"1. {bsd[1]}", f"2. {bsd[2]}", f"3. {google}"], ["BSD-3-Clause"]),
+        ([*bsd, notice["bsd-advertising"], google], ["BSD-4-Clause"]),
+        ([*bsd, "Our name may never serve to endorse or promote products."], []),
     ]
     for sentences, want in cases:
         text = commented(sentences, **signs)
