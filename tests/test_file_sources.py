@@ -3,6 +3,8 @@
 import os
 
 import numpy as np
+import pandas as pd
+from pyarrow import fs
 
 from callscribe.functions import wav
 from callscribe.models.recognizers import RecognizerSpec
@@ -98,3 +100,18 @@ def test_fetch_manifest_downloads_and_records_failures(spark, scratch):
     assert got[("twice.wav", f"file://{src}/a.wav")].status == "conflict"
     assert got[("none.wav", None)].status == "missing_url"
     assert sorted(os.listdir(target)) == ["a.wav"]
+
+
+def test_files_are_published_in_storage_that_is_no_local_path(monkeypatch, scratch):
+    from callscribe.sources import export
+
+    bucket = fs.SubTreeFileSystem(scratch, fs.LocalFileSystem())
+    monkeypatch.setattr(export, "storage", lambda uri: (bucket, uri.removeprefix("store://")))
+    root, staging = export.new_staging("store://calls/out/")
+    rows = pd.DataFrame({"key": ["a", "b"], "rel": ["a.wav", "deep/b.wav"], "content": [b"one", b"two"]})
+    staged = list(export._stage([rows], staging, ()))
+    assert not os.path.exists(os.path.join(scratch, "calls/out/a.wav"))
+    for _ in range(2):  # a retried task publishes once more
+        assert [n for batch in export._publish(staged, staging, root) for n in batch["n"]] == [2]
+    assert root == "store://calls/out"
+    assert [bucket.open_input_file(f"calls/out/{rel}").read() for rel in rows["rel"]] == [b"one", b"two"]
