@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscribe.llm import byte_bpe, exact_copies, language, licenses, nearest, packing, quality, simhash, token_counts, url_rules
+from callscribe.llm import (
+    byte_bpe, divergence, exact_copies, language, licenses, nearest, ngrams, packing, quality, simhash, token_counts, url_rules, vector_codes,
+)
 from callscribe.session import read_table
 
 #: Grades of a rated text: unreadable, readable but toxic, fit for training.
@@ -103,3 +105,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), NEIGHBOURS)
+
+
+def short_vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector in eight bytes, and how far that is from the vector."""
+    return vector_codes.code_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words mark each source."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of word sequences learned from six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return ngrams.score_texts(read_table(spark, tables_dir, "documents").withColumn("held_out", held_out), "held_out")
