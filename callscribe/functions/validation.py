@@ -54,7 +54,7 @@ def classify(text: str | None) -> str:
         return "blank"
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):  # also texts nested too deeply to read
         return "malformed"
     if not isinstance(obj, dict):
         return "malformed"

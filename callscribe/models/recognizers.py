@@ -7,13 +7,16 @@ Backends:
 
 * ``whisper``: the Whisper model of the spec's size (imported lazily on the worker).
 * ``mlflow``: a stored model addressed by a ``runs:/`` or ``models:/`` URI.
+* ``folder``: a stored model in a folder that all workers reach, addressed by a ``file:`` URI. The
+  folder holds a model that MLflow has written, or ``recognizer.json`` with either ``checkpoint``
+  (the name of a Whisper checkpoint beside it) or ``factory`` (see below).
 * ``energy``: voice-activity segmentation by frame energy. It finds when each channel speaks
   and emits timed segments without words. It needs no model weights.
 * ``factory``: any recognizer of your own, named as ``"module:callable"`` in ``factory``; the
   callable receives the spec and returns an object with ``transcribe(waveform) -> dict``. The
   module must be importable on the workers.
-* ``auto`` (default): ``factory`` or ``mlflow`` if the spec names such a recognizer, otherwise
-  ``whisper``. If its package is missing on a worker, the job fails. The environment variable
+* ``auto`` (default): ``factory``, ``mlflow`` or ``folder`` if the spec names such a recognizer, otherwise
+  ``whisper``. If its package or model is missing on a worker, the job fails. The environment variable
   CALLSCRIBE_RECOGNIZER asks for another backend by name, such as ``energy``.
 """
 
@@ -23,6 +26,8 @@ import importlib
 import json
 import os
 from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
+from urllib.request import url2pathname
 
 import numpy as np
 
@@ -51,15 +56,18 @@ class RecognizerSpec:
             return replace(self, backend="factory")
         if chosen := os.environ.get("CALLSCRIBE_RECOGNIZER"):
             return replace(self, backend=chosen)
-        if self.uri and self.uri.startswith(("runs:/", "models:/")):
-            return replace(self, backend="mlflow")
-        return replace(self, backend="whisper")
+        if not self.uri:
+            return replace(self, backend="whisper")
+        for schemes, backend in ((("runs:/", "models:/"), "mlflow"), ("file:", "folder")):
+            if self.uri.startswith(schemes):
+                return replace(self, backend=backend)
+        raise ValueError(f"no way to load the stored model {self.uri!r}")
 
     def label(self) -> str:
         """How the transcripts were made: the URI or size, and the backend when not Whisper."""
         spec = self.resolved()
         name = spec.uri or (spec.factory if spec.backend == "factory" else spec.size)
-        return name if spec.backend in ("whisper", "mlflow", "factory") else f"{name} ({spec.backend})"
+        return name if spec.backend in ("whisper", "mlflow", "folder", "factory") else f"{name} ({spec.backend})"
 
 
 class EnergySegmenter:
@@ -140,6 +148,24 @@ class MlflowRecognizer(WhisperRecognizer):
         self.model = model
 
 
+def load_folder(spec: RecognizerSpec):
+    """The recognizer stored in the folder that the spec's ``file:`` URI names."""
+    folder = url2pathname(urlsplit(spec.uri).path)
+    if os.path.exists(os.path.join(folder, "MLmodel")):
+        return MlflowRecognizer(spec.uri, spec.device, spec.sample_rate)
+    with open(os.path.join(folder, "recognizer.json"), encoding="utf-8") as file:
+        stored = json.load(file)
+    if "factory" in stored:
+        return from_factory(replace(spec, factory=stored["factory"]))
+    # Whisper takes the path of a checkpoint in place of a size.
+    return WhisperRecognizer(os.path.join(folder, stored["checkpoint"]), spec.device, spec.sample_rate)
+
+
+def from_factory(spec: RecognizerSpec):
+    module, _, attr = (spec.factory or "").partition(":")
+    return getattr(importlib.import_module(module), attr)(spec)
+
+
 _CACHE: dict[RecognizerSpec, object] = {}
 #: Models a process keeps: a query may use two, and a job that goes through many must not hold them all.
 KEPT_MODELS = 2
@@ -156,9 +182,10 @@ def load(spec: RecognizerSpec):
             model = MlflowRecognizer(spec.uri, spec.device, spec.sample_rate)
         elif spec.backend == "energy":
             model = EnergySegmenter(spec.sample_rate)
+        elif spec.backend == "folder":
+            model = load_folder(spec)
         elif spec.backend == "factory":
-            module, _, attr = (spec.factory or "").partition(":")
-            model = getattr(importlib.import_module(module), attr)(spec)
+            model = from_factory(spec)
         else:
             raise ValueError(f"unknown recognizer backend {spec.backend!r}")
         while len(_CACHE) >= KEPT_MODELS:

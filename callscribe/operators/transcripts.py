@@ -7,7 +7,7 @@ Everything here is JVM-side Spark SQL: no Python runs per row. A stored row hold
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,10 @@ _NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT)"
 # What the typed reader takes without complaint although it isn't what the schema says: strings
 # that spell a number, and numbers, truth values, lists and objects in place of a string.
 _SPELLED_NUMBERS = ('"NaN"', 'Infinity"', 'INF"')
-_UNLIKE_TEXT = "-0123456789[{tf"
-
+_NO_TEXT = r'"(text|language)"\s*:\s*[^"\sn]'
 
+#: Follows each text when it is read, and must be found behind it.
+_END = "end of transcript"
 
 
 def _col(c: str | Column) -> Column:
@@ -58,13 +59,24 @@ def channels(df: DataFrame, transcription: str = "transcription") -> DataFrame:
     )
 
 
-def _objects(json_text: str | Column, kind: str) -> Column:
-    """The text's JSON object in a list of one; null, empty or longer for any other text.
+def _object(json_text: str | Column, kind: str, then: Callable[[Column], Column] = lambda found: found) -> Column:
+    """``then`` of the text's JSON object; null for any other text.
 
-    The text is read as the only element of a list, so that anything after the object counts too.
+    The text is read as the first of two elements of a list. Only if the second one is found where it
+    belongs is there nothing else after the object, not even a bracket that closes the list early.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
-    return F.when((F.size(wrapped) == 1) & F.startswith(F.ltrim(_col(json_text)), F.lit("{")), wrapped)
+    listed = F.concat(F.lit("["), _col(json_text), F.lit(f',{{"text":"{_END}"}}]'))
+    # Inside a lambda, the parsed text has a name and is parsed once however often it is used.
+    return F.get(
+        F.transform(
+            F.array(F.from_json(listed, f"array<{kind}>", JSON_OPTIONS)),
+            lambda found: F.when(
+                (F.size(found) == 2) & (F.get(found, F.lit(1))["text"].cast("string") == _END) & F.get(found, F.lit(0)).isNotNull(),
+                then(F.get(found, F.lit(0))),
+            ),
+        ),
+        F.lit(0),
+    )
 
 
 def _string(value: Column) -> Column:
@@ -97,18 +109,12 @@ def _checked(json_text: str | Column, schema: T.StructType) -> Column:
         values = {"text": _string(root["text"]), "language": _string(root["language"]), "segments": segments_}
         return F.struct(*[values[n].alias(n) for n in schema.names])
 
-    return F.get(F.transform(_objects(json_text, "struct<text variant, language variant, segments variant>"), typed), F.lit(0))
+    return _object(json_text, "struct<text variant, language variant, segments variant>", typed)
 
 
-def _doubtful(json_text: str | Column, parsed: Column, schema: T.StructType) -> Column:
+def _doubtful(json_text: str | Column, parsed: Column) -> Column:
     """Whether the typed reader may have let a value of the wrong type pass, or lost a whole list."""
-
-    def unlike(text: Column) -> Column:
-        return F.coalesce(F.contains(F.lit(_UNLIKE_TEXT), F.substring(text, 1, 1)) & (text != ""), F.lit(False))
-
-    found = parsed["segments"].isNull() | unlike(parsed["text"]) | unlike(parsed["language"])
-    if "text" in schema["segments"].dataType.elementType.names:
-        found |= F.exists(parsed["segments"], lambda s: unlike(s["text"]))
+    found = parsed["segments"].isNull() | F.rlike(_col(json_text), F.lit(_NO_TEXT))
     for spelled in _SPELLED_NUMBERS:
         found |= F.contains(_col(json_text), F.lit(spelled))
     return found
@@ -124,16 +130,15 @@ def parse(json_text: str | Column, fields: Sequence[str] | None = None) -> Colum
     """
     schema = transcript_schema(fields)
     # The typed reader is several times faster; only texts that it may misread are read again.
-    either = F.transform(
-        _objects(json_text, schema.simpleString()),
-        lambda parsed: F.when(_doubtful(json_text, parsed, schema), _checked(json_text, schema)).otherwise(parsed),
+    return _object(
+        json_text, schema.simpleString(),
+        lambda parsed: F.when(_doubtful(json_text, parsed), _checked(json_text, schema)).otherwise(parsed),
     )
-    return F.get(either, F.lit(0))
 
 
 def is_json_object(json_text: str | Column) -> Column:
     """True when the text is one well-formed JSON object (NaN and infinities allowed)."""
-    return _objects(json_text, "struct<text string>").isNotNull()
+    return _object(json_text, "struct<text string>").isNotNull()
 
 
 def sides(df: DataFrame, transcription: str = "transcription", keep: Sequence[str] = ("path",)) -> DataFrame:

@@ -8,6 +8,7 @@ same stage-then-publish path as exports, so a retried task leaves no partial or
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -21,6 +22,8 @@ from callscribe.operators.corpus import manifest_validation
 from callscribe.session import ship_package
 from callscribe.sources.export import Staging, new_staging, publish
 
+FILES_PER_TASK = 100
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -40,14 +43,14 @@ def fetch_bytes(url: str, timeout: float, retries: int) -> bytes:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
                 return response.read()
-        except (urllib.error.URLError, OSError, ValueError) as exc:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
             last = exc
             if isinstance(exc, urllib.error.HTTPError) and exc.code < 500:
                 break
-            if isinstance(exc, (FileNotFoundError, ValueError)):
+            if isinstance(exc, (FileNotFoundError, ValueError, http.client.InvalidURL)):
                 break
             time.sleep(min(2**attempt, 8) * 0.1)
-    raise OSError(str(last))
+    raise OSError(str(last) or type(last).__name__)
 
 
 def _fetch(batches, staging: str, timeout: float, retries: int):
@@ -70,13 +73,14 @@ def fetch_manifest(manifest: DataFrame, target: str, timeout: float = 10.0, retr
 
     Output per distinct (name, url): ``name, url, status, out_path, length, written, error``.
     Rows that fail validation are not fetched and keep their status. URLs are dealt
-    round-robin over tasks, so slow hosts do not pile up in one task.
+    round-robin over tasks of ``FILES_PER_TASK`` files, so slow hosts do not pile up in one task
+    and a lost worker has few files to fetch again.
     """
     spark = manifest.sparkSession
     ship_package(spark)
     checked = manifest_validation(manifest)
     ok = checked.where(F.col("status") == "ok").select("name", "url")
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or max(spark.sparkContext.defaultParallelism, ok.count() // FILES_PER_TASK)
     root, staging = new_staging(target)
     fetched = ok.repartition(n).mapInPandas(lambda it: _fetch(it, staging, timeout, retries), FETCH_SCHEMA)
     done = publish(fetched, staging, root)

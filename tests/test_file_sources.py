@@ -1,9 +1,12 @@
 """Spark's binaryFile source through the library: selection rules on real files, and a stream."""
 
+import http.client
+import io
 import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyarrow import fs
 
 from callscribe.functions import wav
@@ -86,6 +89,7 @@ def test_fetch_manifest_downloads_and_records_failures(spark, scratch):
         ("a.wav", f"file://{src}/a.wav"), ("a.wav", f"  file://{src}/a.wav "), ("gone.wav", f"file://{src}/gone.wav"),
         ("../evil.wav", f"file://{src}/a.wav"), ("ftp.wav", "ftp://host/x.wav"),
         ("twice.wav", f"file://{src}/a.wav"), ("twice.wav", f"file://{src}/other.wav"), ("none.wav", None),
+        ("blank.wav", "http://calls.invalid/a b.wav"),
     ]
     target = os.path.join(scratch, "corpus")
     got = {(r.name, r.url): r for r in fetch_manifest(spark.createDataFrame(rows, "name string, url string"), target, timeout=2).collect()}
@@ -95,6 +99,8 @@ def test_fetch_manifest_downloads_and_records_failures(spark, scratch):
         assert fh.read() == call
     assert got[("gone.wav", f"file://{src}/gone.wav")].status == "ok" and not got[("gone.wav", f"file://{src}/gone.wav")].written
     assert got[("gone.wav", f"file://{src}/gone.wav")].error
+    spaced = got[("blank.wav", "http://calls.invalid/a b.wav")]
+    assert spaced.status == "ok" and not spaced.written and spaced.error
     assert got[("../evil.wav", f"file://{src}/a.wav")].status == "unsafe_name"
     assert got[("ftp.wav", "ftp://host/x.wav")].status == "bad_scheme"
     assert got[("twice.wav", f"file://{src}/a.wav")].status == "conflict"
@@ -115,3 +121,27 @@ def test_files_are_published_in_storage_that_is_no_local_path(monkeypatch, scrat
         assert [n for batch in export._publish(staged, staging, root) for n in batch["n"]] == [2]
     assert root == "store://calls/out"
     assert [bucket.open_input_file(f"calls/out/{rel}").read() for rel in rows["rel"]] == [b"one", b"two"]
+
+
+def test_a_download_cut_short_is_an_error_of_its_file(monkeypatch):
+    from callscribe.sources import fetch
+
+    class Cut(io.BytesIO):
+        def read(self):
+            raise http.client.IncompleteRead(b"half")
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: Cut())
+    with pytest.raises(OSError, match="IncompleteRead"):
+        fetch.fetch_bytes("http://calls.invalid/a.wav", timeout=1, retries=1)
+
+
+def test_names_may_be_as_long_as_storage_allows(spark, scratch):
+    from callscribe.plans import file_jobs
+
+    call, name = burst_call(), "n" * 251 + ".wav"
+    rows = [(f"file:/calls/{k}/{name}", len(call), call) for k in range(2)]
+    recordings = spark.createDataFrame(rows, "path string, length long, content binary")
+    exported = file_jobs.export_recordings(recordings.limit(1), os.path.join(scratch, "out")).collect()
+    assert exported[0].written and os.path.getsize(exported[0].out_path) == len(call)
+    variants = file_jobs.prepare_variants(recordings, os.path.join(scratch, "variants"), start=1.0).collect()
+    assert len({r.out_path for r in variants}) == 6 and all(os.path.exists(r.out_path) for r in variants)

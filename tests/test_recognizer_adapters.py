@@ -4,10 +4,13 @@ These stand-ins are made up for the test; they verify the calling contract only,
 packages (which are not installed here).
 """
 
+import json
+import os
 import sys
 import types
 
 import numpy as np
+import pytest
 
 from callscribe.models import recognizers as rec
 
@@ -51,3 +54,26 @@ def test_mlflow_adapter_unwraps_the_stored_model(monkeypatch):
     r = rec.load(rec.RecognizerSpec(backend="mlflow", uri="models:/asr/3"))
     assert r.transcribe(np.zeros(8000, dtype=np.float32))["language"] == "en"
     assert rec.RecognizerSpec(backend="mlflow", uri="models:/asr/3").label() == "models:/asr/3"
+
+
+def test_a_model_in_a_folder_is_loaded_from_there_or_the_job_fails(monkeypatch, scratch):
+    monkeypatch.delenv("CALLSCRIBE_RECOGNIZER", raising=False)
+    monkeypatch.setattr(rec, "_CACHE", {})
+    spec = rec.RecognizerSpec(size="tiny", uri=f"file:{scratch}/asr%20tiny")
+    assert spec.resolved().backend == "folder" and spec.label() == spec.uri
+    with pytest.raises(FileNotFoundError):
+        rec.load(spec)
+    folder = os.path.join(scratch, "asr tiny")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "recognizer.json"), "w") as file:
+        json.dump({"factory": "callscribe.models.recognizers:RecognizerSpec"}, file)
+    assert rec.load(spec).size.uri == spec.uri  # the factory was called with the spec
+    with open(os.path.join(folder, "recognizer.json"), "w") as file:
+        json.dump({"checkpoint": "tiny.pt"}, file)
+    loaded = []
+    monkeypatch.setitem(sys.modules, "whisper", types.SimpleNamespace(load_model=lambda name, device: loaded.append(name)))
+    monkeypatch.setattr(rec, "_CACHE", {})
+    rec.load(rec.RecognizerSpec(uri=spec.uri, device="cpu"))
+    assert loaded == [os.path.join(folder, "tiny.pt")]
+    with pytest.raises(ValueError, match="ftp"):
+        rec.RecognizerSpec(uri="ftp://models/asr").resolved()

@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from callscribe.functions.validation import transcript_status
 from callscribe.operators import analytics, corpus
 from callscribe.operators import transcripts as tr
 from callscribe.operators.ranking import number_within
@@ -234,3 +235,19 @@ def test_hot_path_is_spread_over_tasks_and_numbered_exactly(spark):
     latest = tr.latest_per_path(spark.createDataFrame(
         [("hot", T0 + dt.timedelta(seconds=i), i, None, None, T0) for i in range(3000)], BRONZE_SCHEMA))
     assert latest.first().length == 2999
+
+
+def test_texts_that_only_begin_like_a_transcript_have_no_segments(spark):
+    # Made-up corrupted texts: what follows the object makes the whole text unreadable.
+    good = tj([seg(0, 0.0, 1.0, " a")])
+    texts = [good, " \n" + good + "\n", good + "] more text", good + ", {}", good + "}", good[:-1], "[" + good + "]", "5", '"x"', "[]", "",
+             "[" * 5000, '{"segments": [{"id": 0, "text": NaN, "start": 1.5}], "text": NaN, "language": "en"}',
+             '{"segments": [{"id": 0, "text": "\\"NaN\\"", "start": "NaN"}]}']
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", tr.parse("t").alias("p"), transcript_status("t").alias("s"))
+    found = {r.k: r for r in rows.collect()}
+    assert [k for k, r in found.items() if r.p is not None] == [0, 1, 12, 13]
+    assert [k for k, r in found.items() if r.s in ("malformed", "blank")] == list(range(2, 12))
+    assert found[0].p == found[1].p and found[0].p.segments[0].text == " a"
+    odd = found[12].p
+    assert (odd.text, odd.segments[0].text, odd.segments[0].start, odd.language) == (None, None, 1.5, "en")
+    assert (found[13].p.segments[0].text, found[13].p.segments[0].start) == ('"NaN"', None)
