@@ -5,7 +5,7 @@ documents touch. So documents are dealt into chunks. A chunk lists its distinct
 their counts in the texts to learn from. These lists are cut by key ranges; each range adds up the
 counts of all chunks and sends every chunk the totals of what it listed. However often an n-gram
 occurs, it thus moves once per chunk. The lists are sorted keys, which an Elias-Fano code holds in
-about four bytes each.
+three or four bytes each.
 
 From the totals a chunk builds its part of the trie, three levels deep: words, the words that follow
 a word, and the words that follow two. A level holds, in memory-mapped arrays, successors, quantised
@@ -36,9 +36,9 @@ from callscribe.session import ship_package
 PRIORS = (1000.0, 20.0)
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 12 << 20
-#: Keys of n-grams have this many bits more than it takes to number all words of the texts: one in a
-#: million n-grams that were never seen is taken for another.
-SPARE_BITS = 20
+#: Keys of n-grams have this many bits more than it takes to number all words of the texts: about one in
+#: 50,000 n-grams that were never seen is taken for another.
+SPARE_BITS = 17
 #: Log-probabilities are held in steps of 1/2048.
 STEP = 2048
 
@@ -132,11 +132,18 @@ class Level:
         self.log_p = mapped(quantised(probability))
         self.back_off = None if back_off is None else mapped(quantised(back_off))
 
-    def find(self, parent: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Places of successors in this level, -1 where the parent (or -1) doesn't have them."""
+    def find(self, parent: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of successors in this level and among their parent's; -1 where the parent (or -1) doesn't have them.
+
+        Best asked in the order of parents, whose pointers are then read once.
+        """
         found = np.full(len(parent), -1)
         at = np.flatnonzero(parent >= 0)
-        low, high = self.first[parent[at]], self.first[parent[at] + 1]
+        heads = np.flatnonzero(np.diff(parent[at], prepend=-1))
+        repeats = np.diff(heads, append=len(at))
+        low, high = (np.repeat(self.first[parent[at[heads]] + k], repeats) for k in (0, 1))
+        begin = np.zeros(len(parent), np.int64)
+        begin[at] = low
         while len(at):
             open_ = low < high
             at, low, high = at[open_], low[open_], high[open_]
@@ -145,7 +152,7 @@ class Level:
             wanted = successor[at]
             found[at[here == wanted]] = middle[here == wanted]
             low, high = np.where(here < wanted, middle + 1, low), np.where(here > wanted, middle, np.where(here < wanted, high, low))
-        return found
+        return found, np.where(found >= 0, found - begin, -1)
 
 
 def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -197,6 +204,8 @@ class Chunk:
         triples, of_later = np.unique(self.pair[later - 1] * n + self.word[later], return_inverse=True)
         self.triple = np.full(len(self.word), -1)
         self.triple[later] = of_later
+        self.last_pair = np.zeros(len(triples), np.int64)  # of each triple
+        self.last_pair[of_later] = self.pair[later]
         self.pair_context, self.triple_last = np.divmod(triples, max(1, n))
         pair_keys = mixed(self.names[self.context], self.names[self.last])
         keys = np.concatenate([pair_keys, mixed(pair_keys[self.pair_context] ^ _MIX[0], self.names[self.triple_last])])
@@ -223,45 +232,43 @@ class Chunk:
         first_log, first_back = mapped(quantised(p1)), mapped(quantised(weight2 / (words + weight2)))
 
         # Places of all pairs in the second level; a triple's last word is named by its place after the middle word.
-        place = second.find(self.context, self.last)
-        middle = self.last[self.pair_context]
-        shorter = second.find(middle, self.triple_last)
-        relative = np.where(shorter >= 0, shorter - second.first[middle], -1)
-        context = place[self.pair_context]
+        place, among = second.find(self.context, self.last)
+        relative, context = among[self.last_pair], place[self.pair_context]
         stored = np.flatnonzero((triples > 0) & (context >= 0) & (relative >= 0))
-        lower = (words_after(shorter[stored], pairs[seen]) + weight2 * p1[self.triple_last[stored]]) / (words[middle[stored]] + weight2)
-        p3 = (triples[stored] + weight3 * lower) / (pairs[self.pair_context[stored]] + weight3)
+        p3 = (triples[stored] + weight3 * p2[self.last_pair[stored]]) / (pairs[self.pair_context[stored]] + weight3)
         third = Level(len(seen), context[stored], relative[stored], p3, None)
 
-        def after_one(at: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-            backed = first_back[context].astype(np.int64) + first_log[word]
-            return np.where(at >= 0, second.log_p[at], backed) if len(seen) else backed
-
-        steps2 = after_one(place, self.context, self.last)
-        steps3 = after_one(shorter, middle, self.triple_last)
+        steps2 = first_back[self.context].astype(np.int64) + first_log[self.last]
+        if len(seen):
+            steps2 = np.where(place >= 0, second.log_p[place], steps2)
+        steps3 = steps2[self.last_pair]
         if len(seen):
             steps3 = steps3 + np.where(context >= 0, second.back_off[context], 0)
-        found = third.find(np.where(relative >= 0, context, -1), relative)
+        found, _ = third.find(np.where(relative >= 0, context, -1), relative)
         if len(stored):
             steps3 = np.where(found >= 0, third.log_p[found], steps3)
         return -np.where(self.triple >= 0, np.append(steps3, 0)[self.triple], steps2[self.pair]) / STEP
 
 
-def words_after(place: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Counts at places of the second level."""
-    return counts[place] if len(counts) else np.zeros(len(place))
-
-
 # Exchange of counts
 
 
-def _count_bytes(counts: np.ndarray) -> bytes:
-    counts = small(counts)
-    return bytes([counts.itemsize]) + counts.tobytes()
+def count_bytes(counts: np.ndarray) -> bytes:
+    """Counts in two bits each, with those above two behind them."""
+    large = small(counts[counts > 2])
+    bits = np.zeros((len(counts) + 3) // 4 * 4, np.uint8)
+    bits[: len(counts)] = np.minimum(counts, 3)
+    packed = bits.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    return np.uint32(len(counts)).tobytes() + bytes([large.itemsize]) + packed.tobytes() + large.tobytes()
 
 
-def _count_values(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+def count_values(data: bytes) -> np.ndarray:
+    """The counts that :func:`count_bytes` has coded."""
+    n = int(np.frombuffer(data, "<u4", 1)[0])
+    packed = np.frombuffer(data, np.uint8, (n + 3) // 4, 5)
+    counts = ((packed[:, None] >> np.array([0, 2, 4, 6], np.uint8)) & 3).ravel()[:n].astype(np.int64)
+    counts[counts == 3] = np.frombuffer(data, f"<u{data[4]}", offset=5 + len(packed))
+    return counts
 
 
 def list_ngrams(bits: int, range_bits: int):
@@ -279,7 +286,7 @@ def list_ngrams(bits: int, range_bits: int):
             row = [k, docs["chunk"][0].as_py()]
             for keys, counts, bounds, b in lists:
                 part = slice(bounds[k], bounds[k + 1])
-                row += [monotone_bytes(keys[part] - (np.uint64(k) << np.uint64(b - range_bits)) if k else keys[part], b - range_bits), _count_bytes(counts[part])]
+                row += [monotone_bytes(keys[part] - (np.uint64(k) << np.uint64(b - range_bits)) if k else keys[part], b - range_bits), count_bytes(counts[part])]
             if row[2] or row[4]:
                 rows.append(row)
         kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
@@ -293,11 +300,11 @@ def add_counts(rows: pa.Table) -> pa.Table:
     totals = []
     for keys, counts in (("words", "word_counts"), ("grams", "gram_counts")):
         lists = [monotone_values(b) for b in rows[keys].to_pylist()]
-        counted = np.concatenate([_count_values(b) for b in rows[counts].to_pylist()])
+        counted = np.concatenate([count_values(b) for b in rows[counts].to_pylist()])
         _, where = np.unique(np.concatenate(lists), return_inverse=True)
         total = np.bincount(where, weights=counted).astype(np.int64)[where] if len(where) else counted
         ends = np.cumsum([len(k) for k in lists])
-        totals.append(pa.array([_count_bytes(total[b - len(k) : b]) for k, b in zip(lists, ends, strict=True)], pa.binary()))
+        totals.append(pa.array([count_bytes(total[b - len(k) : b]) for k, b in zip(lists, ends, strict=True)], pa.binary()))
     return pa.table([rows["range"], rows["chunk"], *totals], names=["range", "chunk", "word_counts", "gram_counts"])
 
 
@@ -307,7 +314,7 @@ def score_chunk(bits: int, tokens: int, distinct: int):
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = Chunk(docs["text"].combine_chunks(), bits)
         totals = totals.sort_by("range")
-        words, keys = (np.concatenate([_count_values(b) for b in totals[c].to_pylist()]) for c in ("word_counts", "gram_counts"))
+        words, keys = (np.concatenate([count_values(b) for b in totals[c].to_pylist()]) for c in ("word_counts", "gram_counts"))
         each = words[chunk.word]
 
         def summed(values: np.ndarray) -> np.ndarray:
@@ -355,7 +362,7 @@ def score_texts(docs: DataFrame, held_out_column: str, id_column: str = "doc_id"
 
     parts = size // CHUNK_BYTES + 1
     range_bits = (parts - 1).bit_length()
-    bits = min(64, max(40, size.bit_length() + SPARE_BITS))
+    bits = min(64, max(40, (size // 8).bit_length() + SPARE_BITS))
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)))
     lists = dealt.groupBy("chunk").applyInArrow(list_ngrams(bits, range_bits), "range int, chunk long, words binary, word_counts binary, grams binary, gram_counts binary")
     totals = lists.groupBy("range").applyInArrow(add_counts, "range int, chunk long, word_counts binary, gram_counts binary")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscribe.llm.text_arrays import by_chunk, distinct_slices, flat_text, ship_file
+from callscribe.session import cut_lineage
 
 _SPACE = 0x20
 
@@ -92,12 +93,16 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_counter(shipped)(batch.column(0).to_pylist()), pa.int32())], names=["word", "tokens"])
 
     sample = docs.where(F.abs(F.xxhash64("_text")) % 10_000 < int(sample_share * 10_000))
-    often = (
-        sample.select("_text").mapInArrow(distinct, "word binary, times long")
-        .groupBy("word").agg(F.sum("times").alias("times")).where("times > 1 and length(word) <= 64")
-        .orderBy(F.desc("times"), "word").limit(common).select("word")
-    )
-    often = often.mapInArrow(counted, "word binary, tokens int").toArrow()
+    counts = sample.select("_text").mapInArrow(distinct, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    # Frequencies are taken in steps, highest first, as long as all words of a step fit in.
+    counts = cut_lineage(counts.where("times > 1 and length(word) <= 64").withColumn("step", F.floor(F.log2("times") * 16)))
+    least, left = 1 << 20, common
+    for r in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r.step
+    often = counts.where(F.col("step") >= least).select("word").mapInArrow(counted, "word binary, tokens int").toArrow()
     table = spark.sparkContext.broadcast(dict(zip(often["word"].to_pylist(), often["tokens"].to_pylist(), strict=True)))
 
     result = pa.struct([("known", pa.int64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])

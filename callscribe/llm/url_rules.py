@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from callscribe.session import ship_package
 
-#: Keys looked at to cut the ranges, for each range.
+#: Keys looked at to cut the ranges, for each range; about so many.
 SAMPLED_KEYS = 64
 
 _AFTER = "\U0010ffff"  # sorts after every key that continues a domain's key
@@ -57,8 +57,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     # After the host's key comes a character below all others, then a hash that spreads its URLs.
     urls = urls.withColumn("key", F.concat(host_key(F.col("host")), F.lit("\x00"), F.hex(F.xxhash64("_id", "path"))))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r.key for r in urls.select("key").orderBy(F.xxhash64("key"), "key").limit(SAMPLED_KEYS * ranges).collect())
-    cuts = sorted(set(sample[SAMPLED_KEYS::SAMPLED_KEYS]))
+    # The share that is looked at shrinks as the table grows, so that the driver gets about as many keys from any table.
+    share = min(1.0, SAMPLED_KEYS * ranges / max(1, pages.count()))
+    sample = sorted(r.key for r in urls.select("key").where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < int(share * (1 << 40))).collect())
+    cuts = sorted({sample[len(sample) * k // ranges] for k in range(1, ranges)}) if sample else []
 
     @F.arrow_udf("int")
     def range_of(keys: pa.Array) -> pa.Array:

@@ -113,6 +113,7 @@ def test_elias_fano_codes_and_pointers():
         assert (ngrams.monotone_values(ngrams.monotone_bytes(values, bits)) == values).all()
         pointers = np.sort(rng.integers(0, rng.integers(1, 10 * n + 2), n))
         assert (ngrams.Pointers(pointers)[np.arange(n)] == pointers).all()
+        assert (ngrams.count_values(ngrams.count_bytes(pointers)) == pointers).all()
     assert ngrams.monotone_bytes(values[:0], 40) == b""
 
 

@@ -55,12 +55,34 @@ def test_few_vectors_are_searched_exactly(spark):
 
 def test_hashed_search_finds_nine_in_ten(spark):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(6000, 32)) + 1.2 * rng.normal(size=(12, 32))[rng.integers(0, 12, 6000)]
-    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    x = rng.normal(size=(9000, 32)) + 1.2 * rng.normal(size=(12, 32))[rng.integers(0, 12, 9000)]
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True) * 1.5).astype(np.float32).astype(float)
     vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
-    assert len(x) > nearest.SMALL_BAND
     found: dict = {}
     for r in nearest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10).collect():
         found.setdefault(r.query_id, set()).add(r.vec_id)
     hits = [len(found[q] & set(exact(np.arange(len(x)), x, q, 10))) for q in range(0, len(x), 100)]
     assert np.mean(hits) >= 9
+
+
+def test_queries_look_at_a_falling_share_of_cells():
+    x = np.random.default_rng(4).normal(size=(50, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    shares = []
+    for cells in (1, 2, 8, 32):
+        count = round(nearest.PROBES * cells**nearest.PROBE_GROWTH)
+        axes, parts = nearest.nearest_cells(x, 0, cells, count)
+        assert axes.shape == parts.shape == (50, count) and parts.max() < cells
+        assert all(len(set(zip(a, p, strict=True))) == count for a, p in zip(axes.tolist(), parts.tolist(), strict=True))
+        shares.append(count / (128 * cells))
+    assert shares == sorted(shares, reverse=True)
+
+
+def test_a_query_far_from_all_vectors_gets_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([-np.ones((1, 32)), np.ones((2999, 32)) + 0.001 * rng.normal(size=(2999, 32))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(vectors, vectors.where("vec_id < 2"), 20).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found if r.query_id == 0] == exact(np.arange(len(x)), x, 0, 20)
+    assert len(found) == 40
