@@ -58,6 +58,10 @@ NOTICE_SENTENCES = {
     "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "gpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "mpl-2.0-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "apache-title": "Apache License Version 2.0, January 2004",
     "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
 }
 
@@ -76,6 +80,10 @@ NOTICE_RULES = [
     ("GPL-3.0-or-later", ["gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-or-later", "gpl-no-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-or-later"]),
+    ("MPL-2.0", ["mpl-2.0-terms"]),
+    ("ISC", ["isc-grant"]),
+    ("Apache-2.0", ["apache-title"]),
 ]
 
 #: Every known sentence has one of these words; a text without them has no licence sentence.
@@ -83,10 +91,10 @@ _CLUE = re.compile("licen[sc]|released under|distributed under|published under|a
 #: What opens or closes a comment, or stands before each of its lines, in source code.
 _COMMENT = re.compile(r"^[^\S\n]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|REM\b|dnl\b)|(?:\*/|-->)(?=[^\S\n]*$)", re.M)
 #: A line without any letter or digit ends a sentence, too.
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=:)\s+(?=[^a-z])|\n(?:[^\w\n]*\n)+")
+_SENTENCE_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|(?<=:)(?<!dentifier:)\s+(?=[^a-z])|\n(?:[^\w\n]*\n)+")
 #: The holder's name in an endorsement sentence may hold full stops.
-_HOLDER = re.compile(r"\bneither\s+the\s+names?\s+of\s.{1,200}?\snor\s", re.I | re.S)
-_ENDORSEMENT = re.compile("(?:neither )?the names? of .{0,300}?may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission")
+_HOLDER = re.compile(r"\bneither\s+the\s+names?\s+of\s.{1,2000}?\snor\s", re.I | re.S)
+_ENDORSEMENT = re.compile("(?:neither )?the names? of .{0,2300}?may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission")
 #: Stands for an endorsement sentence in other words, which no rule knows.
 _OTHER_ENDORSEMENT = "other-endorsement"
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
@@ -108,10 +116,36 @@ def known_sentences() -> dict[str, str]:
     return known | {normalized(text): name for name, text in NOTICE_SENTENCES.items()}
 
 
+@lru_cache(1)
+def _declarations() -> tuple[re.Pattern, dict[str, str]]:
+    """Finds what declares a licence by name or SPDX identifier within other words; licences by normalized name."""
+    licences = {normalized(name): licence for licence, names in LICENCE_NAMES.items() for name in [licence, *names]}
+    licences |= {normalized(licence): licence for licence, _ in NOTICE_RULES}
+    name = "(?:" + "|".join(sorted(licences, key=len, reverse=True)) + r")\b"
+    verbs = "|".join(normalized(d) for d in DECLARATIONS)
+    return re.compile(
+        rf"(?P<before>(?:\w+ ){{0,4}})\b(?:{verbs}) (?:the (?:terms|conditions) of )?(?:(?:the|a|an) )?(?P<name>{name})"
+        rf"|spdx license identifier (?P<ids>{name}(?: (?:or|and) {name})*)"
+    ), licences
+
+
+def declared_licences(normal: str) -> list[str]:
+    """Licences that normalized words declare, unless they say that it doesn't apply."""
+    pattern, licences = _declarations()
+    found = []
+    for m in pattern.finditer(normal):
+        if m["ids"]:
+            found += [licences[name] for name in re.findall("|".join(sorted(licences, key=len, reverse=True)), m["ids"])]
+        elif not {"not", "never", "t", "longer", "neither", "nor"} & set(m["before"].split()):
+            found.append(licences[m["name"]])
+    return found
+
+
 @lru_cache(1)
 def licence_rules() -> list[tuple[str, list[str]]]:
     """All rules, the longest first."""
-    return sorted([*NOTICE_RULES, *((name, [f"declares-{name}"]) for name in LICENCE_NAMES)], key=lambda rule: -len(rule[1]))
+    licences = dict.fromkeys([*LICENCE_NAMES, *(licence for licence, _ in NOTICE_RULES)])
+    return sorted([*NOTICE_RULES, *((name, [f"declares-{name}"]) for name in licences)], key=lambda rule: -len(rule[1]))
 
 
 def sentence_name(normal: str) -> str | None:
@@ -121,15 +155,19 @@ def sentence_name(normal: str) -> str | None:
 
 @lru_cache(1)
 def _sentence_shapes() -> tuple[set[str], int]:
-    """The first words of known sentences, and the most characters that one has with a long holder's name."""
+    """The first words of known sentences, and the most characters that one has."""
     return {known.split(" ", 1)[0] for known in known_sentences()}, max(map(len, known_sentences())) + 300
 
 
 def _unknown(lines: list[str]) -> list[tuple[str | None, str]]:
-    """Of lines without a known sentence, those that speak of licences; an endorsement stays whole."""
+    """Of lines without a known sentence, the licences that they declare in other words, or those lines that
+    speak of licences; an endorsement stays whole."""
     whole = "\n".join(lines)
-    if "endorse or promote" in normalized(whole):
+    normal = normalized(whole)
+    if "endorse or promote" in normal:
         return [(_OTHER_ENDORSEMENT, whole.strip())]
+    if declared := declared_licences(normal):
+        return [(f"declares-{licence}", whole.strip()) for licence in declared]
     return [(None, line.strip()) for line in lines if _CLUE.search(line)]
 
 
@@ -143,7 +181,8 @@ def _sentences_in_lines(lines: list[str]) -> list[tuple[str | None, str]]:
         if normal[at].split(" ", 1)[0] in first_words:
             for k in range(at, len(lines)):
                 joined = f"{joined} {normal[k]}".strip()
-                if len(joined) > longest:
+                # An endorsement sentence may name a long list of holders.
+                if len(joined) > longest + 2000 * joined.startswith("neither "):
                     break
                 if known := sentence_name(joined):
                     name, end = known, k + 1

@@ -220,6 +220,30 @@ def test_licences_in_wrapped_comments(signs):
             assert licenses.licences_of(names) == want, variant
 
 
+@pytest.mark.parametrize("text,want", [
+    ("SPDX-License-Identifier: MIT", ["MIT"]),
+    ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later\nimport os", ["GPL-2.0-or-later"]),
+    ("## License\n\nThis project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("All the photos here are released under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("The code is available under the terms of the\nApache License 2.0, the data\nis published under CC0 1.0.", ["Apache-2.0", "CC0-1.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+    (licenses.NOTICE_SENTENCES["isc-grant"], ["ISC"]), (licenses.NOTICE_SENTENCES["lgpl-2.1-or-later"], ["LGPL-2.1-or-later"]),
+    ("This file is not licensed under the MIT License.", []), ("It isn't released under the GPLv3 any more.", []),
+    ("Licensed under the Mitchell plan.", []), ("A driver must be licensed under the law.", []),
+])
+def test_licences_declared_in_other_words(text, want):
+    assert licenses.licences_of([name for name, _ in licenses.licence_sentences(text)]) == want
+
+
+def test_an_endorsement_may_name_a_long_list_of_holders():
+    notice = licenses.NOTICE_SENTENCES
+    holders = ", ".join(f"University {k} of Example" for k in range(40))
+    text = " ".join([*(notice[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")), notice["bsd-endorsement"].replace("the copyright holder", holders)])
+    assert licenses.licences_of([name for name, _ in licenses.licence_sentences(text)]) == ["BSD-3-Clause"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, grade int")
     assert language.learn_languages(none).identify("text") == ("und", 0.0)
