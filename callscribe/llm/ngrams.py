@@ -35,7 +35,9 @@ from callscribe.session import ship_package
 #: Weight of the shorter context against one word and two words of context.
 PRIORS = (1000.0, 20.0)
 #: Bytes of text in a chunk.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
+#: Bytes of text that are hashed at once, which takes 50 times as much memory.
+HASHED_BYTES = 1 << 19
 #: Keys of n-grams have this many bits more than it takes to number all words of the texts: about one in
 #: 50,000 n-grams that were never seen is taken for another.
 SPARE_BITS = 17
@@ -165,7 +167,7 @@ def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased and cut at ASCII white space, and the number of words in each text."""
     found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part in chunks(texts):
+    for part in chunks(texts, HASHED_BYTES):
         data, offsets = flat_text(part)
         data = data + ((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) * np.uint8(32)
         inside = np.zeros(len(data) + 1, bool)
@@ -193,13 +195,15 @@ class Chunk:
         sequence[place], sequence[ends - 1], sequence[ends - sizes - 2] = words, _END, _BEGIN
         self.names, word = np.unique(sequence, return_inverse=True)
         n = len(self.names)
-        token = np.ones(len(sequence), bool)
+        del sequence, words, place
+        token = np.ones(len(word), bool)
         token[ends - sizes - 2] = False
         #: Every token's word, text, pair (with the word before) and triple (-1 at a text's first token).
         self.begins = word[~token]
         self.word, self.text = word[token], np.repeat(np.arange(len(sizes)), sizes + 1)
         pairs, self.pair = np.unique(word[np.flatnonzero(token) - 1] * n + self.word, return_inverse=True)
         self.context, self.last = np.divmod(pairs, max(1, n))
+        del word, token, pairs
         later = np.flatnonzero(self.text[1:] == self.text[:-1]) + 1
         triples, of_later = np.unique(self.pair[later - 1] * n + self.word[later], return_inverse=True)
         self.triple = np.full(len(self.word), -1)
@@ -207,10 +211,21 @@ class Chunk:
         self.last_pair = np.zeros(len(triples), np.int64)  # of each triple
         self.last_pair[of_later] = self.pair[later]
         self.pair_context, self.triple_last = np.divmod(triples, max(1, n))
+        del later, of_later, triples
+        self._hold_small()
         pair_keys = mixed(self.names[self.context], self.names[self.last])
         keys = np.concatenate([pair_keys, mixed(pair_keys[self.pair_context] ^ _MIX[0], self.names[self.triple_last])])
+        keys >>= np.uint64(64 - bits)
+        del pair_keys
         #: Sorted keys of pairs and triples, and which of them belongs to each pair, then each triple.
-        self.keys, self.key_of = np.unique(keys >> np.uint64(64 - bits), return_inverse=True)
+        self.keys, self.key_of = np.unique(keys, return_inverse=True)
+        self._hold_small()
+
+    def _hold_small(self) -> None:
+        """Hold all numbers of words and n-grams in four bytes."""
+        for name, numbers in vars(self).items():
+            if numbers.dtype == np.int64:
+                setattr(self, name, numbers.astype(np.int32))
 
     def counts(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each word and each key occurs in the texts to learn from."""
@@ -332,8 +347,8 @@ def score_chunk(bits: int, tokens: int, distinct: int):
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, sizes = word_hashes(batch.column(0))
+    for texts in (part for batch in batches for part in chunks(batch.column(0))):
+        words, sizes = word_hashes(texts)
         names, counts = np.unique(words, return_counts=True)
         names, counts = np.append(names, _END), np.append(counts, len(sizes))
         yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "times"])
