@@ -393,6 +393,62 @@ def stats(recordings: DataFrame) -> DataFrame:
     )
 
 
+# --- leakage between channels -------------------------------------------------------------------
+
+
+BLOCK_FRAMES = 1 << 17
+
+
+def greatest_likeness(left: np.ndarray, right: np.ndarray, most_delay: int) -> tuple[float, int] | None:
+    """The greatest correlation of two equally long channels over all delays up to ``most_delay``, and its delay.
+
+    A positive delay means that ``right`` trails ``left``. Null if a channel is constant or empty. The
+    products of all delays come from Fourier transforms of blocks, so memory doesn't grow with the call.
+    """
+    if left.size == 0 or left.min() == left.max() or right.min() == right.max():
+        return None
+    a, b = left - left.mean(), right - right.mean()
+    products = np.zeros(2 * most_delay + 1)
+    padded = np.pad(b, most_delay)
+    size = 1 << (min(BLOCK_FRAMES, a.size) + 2 * most_delay - 1).bit_length()
+    for start in range(0, a.size, BLOCK_FRAMES):
+        block = np.fft.rfft(a[start : start + BLOCK_FRAMES], size)
+        near = np.fft.rfft(padded[start : start + BLOCK_FRAMES + 2 * most_delay], size)
+        products += np.fft.irfft(near * np.conj(block), size)[: products.size]
+    likeness = np.abs(products) / math.sqrt(float(a @ a) * float(b @ b))
+    # Among delays that differ only by rounding, the shortest.
+    best = np.flatnonzero(likeness >= likeness.max() * (1 - 1e-9)) - most_delay
+    delay = int(best[np.argmin(np.abs(best))])
+    return min(1.0, float(likeness[delay + most_delay])), delay
+
+
+_LEAKAGE_COLS = ["path", "strength", "delay_frames", "delay_s"]
+
+
+def _leakage_rows(path, content):
+    buf = _bytes(content)
+    info = wav.parse_header(buf) if buf is not None else "null content"
+    if isinstance(info, str) or info.channels < 2:
+        return []
+    s = wav.samples16(buf, info)[:, :2].astype(np.float64)
+    strength, delay = greatest_likeness(s[:, 0], s[:, 1], info.sample_rate // 4) or (None, None)
+    return [dict(path=path, strength=strength, delay_frames=delay, delay_s=None if delay is None else delay / info.sample_rate)]
+
+
+def _leakage_batches(batches):
+    for rows in _rows(batches, _leakage_rows, _LEAKAGE_COLS):
+        yield rows.astype({"delay_frames": "Int32"})
+
+
+def channel_leakage(recordings: DataFrame) -> DataFrame:
+    """How much of the left channel is heard in the right one or the reverse, and how much later.
+
+    One row per decodable recording with two or more channels; ``strength`` runs from 0 to 1.
+    """
+    return _map(recordings, ["path", "content"], _leakage_batches,
+                "path string, strength double, delay_frames int, delay_s double")
+
+
 def expected_frames(frames, src_rate, dst_rate):
     """Frames after resampling: ceil(frames * dst / src)."""
     return output_frames(int(frames), int(src_rate), int(dst_rate))

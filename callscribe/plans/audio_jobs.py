@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscribe.operators import audio, copies
+from callscribe.operators import audio, clips, copies, levels
 from callscribe.operators.analytics import time_bounds_check
 from callscribe.session import read_table, scratch_dir
 from callscribe.sources import files, tables
@@ -120,6 +120,31 @@ def audio_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return audio.stats(_recordings(spark, base_dir))
 
 
+def channel_leakage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly and how late each speaker is heard in the other's channel."""
+    return audio.channel_leakage(_recordings(spark, base_dir))
+
+
+def level_profiles(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Loudness quantiles of each side by day and month, from summaries that only new recordings add to."""
+    store = store or scratch_dir(spark, "levels")
+    levels.add_recordings(_recordings(spark, base_dir), store)
+    return levels.profiles(spark, store)
+
+
+def segment_clips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sound of every transcribed segment, cut out of its side of the recording."""
+    return clips.segment_clips(_recordings(spark, base_dir), read_table(spark, base_dir, "transcriptions"))
+
+
+def mute_sensitive_speech(spark: SparkSession, base_dir: str, words: Sequence[str] = ("account", "number"),
+                          transcripts: str | None = None) -> DataFrame:
+    """Recordings with sensitive segments silenced; their transcripts, blanked alike, are stored in ``transcripts``."""
+    recordings, stored = _recordings(spark, base_dir), read_table(spark, base_dir, "transcriptions")
+    tables.write_table(clips.blanked_transcripts(recordings, stored, words), transcripts or scratch_dir(spark, "blanked"))
+    return clips.muted(recordings, stored, words)
+
+
 def audio_pcm_to_float(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headerless 16-bit clips as float waveforms; WAV files and odd byte counts are rejected."""
     return audio.pcm_to_float(read_table(spark, base_dir, "pcm_clips"))
