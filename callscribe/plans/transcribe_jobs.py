@@ -9,6 +9,7 @@ workers, which load the model themselves.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,7 +199,8 @@ def transcribe_incremental(recordings: DataFrame, bronze_target: str, spec: Reco
     ``known`` names further stored transcripts, in another table, that count as done. Work goes from the
     oldest recordings to the newest in slices of about ``slice_files`` files, each committed as one
     addition: a run that is stopped continues after its last slice, and a rerun after a success finds
-    nothing to do. Slices are ranges of the modification time, which the scan of the audio can prune by.
+    nothing to do and writes nothing. Slices are ranges of the modification time, which the scan of the audio
+    can prune by; where many files share one time, they are divided further by a hash of their paths.
     """
     spark = recordings.sparkSession
     done = [known] if known is not None else []
@@ -210,20 +212,29 @@ def transcribe_incremental(recordings: DataFrame, bronze_target: str, spec: Reco
     files_left = todo.select(*corpus.VERSION_KEY).count()
     shares = [i / n for n in [-(-files_left // slice_files)] for i in range(1, n)]
     bounds = todo.agg(F.percentile_approx(micros, shares)).first()[0] if shares else []
-    edges = [F.timestamp_micros(F.lit(b)) for b in sorted(set(bounds))]
     time = F.col("modificationTime")
-    folders = []
-    for after, until in zip([None, *edges], [*edges, None]):
-        # The first slice also takes files whose time is unknown.
-        inside = F.lit(True) if until is None else time <= until
-        inside = (inside | time.isNull()) if after is None else (inside & (time > after))
-        added = todo.where(inside).select(
+    # A bound that comes up n times, for n > 1, ends a range with the files of up to n + 1 slices.
+    slices = {bound: n + (n > 1) for bound, n in sorted(Counter(bounds).items())}
+    edges = [F.timestamp_micros(F.lit(b)) for b in slices]
+
+    def transcribed(chosen: DataFrame) -> DataFrame:
+        return chosen.select(
             *corpus.VERSION_KEY,
             transcribe("content", spec, "stereo").alias("transcription"),
             F.lit(spec.label()).alias("model"),
             F.current_timestamp().alias("transcribed_at"),
         )
-        folders.append(tables.append_table(added, bronze_target))
+
+    if not files_left:
+        return transcribed(todo.limit(0))
+    folders = []
+    for after, until, parts in zip([None, *edges], [*edges, None], [*slices.values(), 1]):
+        # The first range also takes files whose time is unknown.
+        inside = F.lit(True) if until is None else time <= until
+        inside = (inside | time.isNull()) if after is None else (inside & (time > after))
+        for part in range(parts):
+            chosen = todo.where(inside & (F.pmod(F.xxhash64("path"), F.lit(parts)) == part))
+            folders.append(tables.append_table(transcribed(chosen), bronze_target))
     return spark.read.parquet(*folders)
 
 

@@ -16,7 +16,9 @@ import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -62,19 +64,40 @@ def _parts(spark: SparkSession, target: str, version: str) -> list[str]:
     return parts
 
 
-def _commit(spark: SparkSession, target: str, version: str, parts: list[str], **more) -> None:
-    fs, marker = _fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}.commit")
-    stream = fs.create(marker, False)
+def _commit(spark: SparkSession, target: str, version: str, parts: list[str], **more) -> bool:
+    """Make a version current; False if that version has been committed already.
+
+    The marker is written under another name and renamed, so readers never see half of it.
+    """
+    jvm = spark.sparkContext._jvm
+    commits = f"{target.rstrip('/')}/{COMMITS}"
+    fs, draft = _fs(spark, f"{commits}/{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(json.dumps({"parts": parts, **more}).encode("utf-8")))
     finally:
         stream.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    never_replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{commits}/{version}.commit"), never_replace)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 def _new_version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
+def _version_after(version: str | None) -> str:
+    """The one name for a merge into ``version``: of two such merges, only the first can be committed."""
+    return f"v{int(version[1:16]) + 1 if version else 0:015d}-merged"
+
+
 def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool:
     """True when ``target`` holds a committed table."""
     if fmt == "delta":
@@ -146,10 +169,16 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
     However large a bucket is, Spark spreads its rows over as many tasks as their size asks for. ``merge(current, updates)``
     receives the current rows of the touched buckets (or None for a new table) and the updates,
     and returns those buckets' new rows; untouched buckets are carried into the new version by
-    reference. The new version becomes current only when its commit marker is written.
+    reference. The new version becomes current only when its commit marker is written. If another merge
+    was committed in the meantime, this one starts again from that merge's result, so neither is lost.
     """
-    from pyspark.sql import functions as F
+    while True:
+        folder = _try_merge(updates, target, key, merge, buckets)
+        if folder:
+            return folder
 
+
+def _try_merge(updates: DataFrame, target: str, key: str, merge, buckets: int) -> str | None:
     spark = updates.sparkSession
     current_version = _latest_version(spark, target)
     marker = _marker(spark, target, current_version) if current_version else {"parts": []}
@@ -176,5 +205,5 @@ def merge_by_key(updates: DataFrame, target: str, key: str, merge, buckets: int
         for status in fs.listStatus(root)
         if status.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
     ]
-    _commit(spark, target, version, sorted(keep + written), buckets=buckets)
-    return folder
+    committed = _commit(spark, target, _version_after(current_version), sorted(keep + written), buckets=buckets)
+    return folder if committed else None

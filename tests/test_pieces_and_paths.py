@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callscribe.functions import wav
 from callscribe.models.recognizers import RecognizerSpec
@@ -102,6 +103,32 @@ def test_appends_at_the_same_time_keep_all_rows(spark, scratch):
     assert sorted(r.id for r in tables.read_table(spark, target).collect()) == list(range(9))
 
 
+def test_merges_at_the_same_time_keep_all_rows(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def add(current, updates):
+        return updates if current is None else current.select("id").unionByName(updates)
+
+    target = os.path.join(scratch, "t")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: tables.merge_by_key(spark.range(i, i + 1), target, "id", add, buckets=2), range(8)))
+    assert sorted(r.id for r in tables.read_table(spark, target).collect()) == list(range(8))
+    assert not [n for n in os.listdir(os.path.join(target, "_commits")) if "draft" in n]
+
+
+def test_slices_stay_small_when_all_files_share_one_time(spark, recordings, scratch):
+    target = os.path.join(scratch, "bronze")
+    one = recordings.where("path LIKE '%mono%'")
+    same_time = one.select(F.explode(F.sequence(F.lit(1), F.lit(40))).alias("n"), "*").withColumn(
+        "path", F.concat(F.lit("file:/r/"), F.col("n").cast("string"), F.lit(".wav"))).drop("n")
+    assert transcribe_incremental(same_time, target, SPEC, slice_files=5).count() == 40
+    commits = os.path.join(target, "_commits")
+    sizes = [spark.read.parquet(os.path.join(target, v)).count() for v in os.listdir(target) if v.startswith("v")]
+    assert sum(sizes) == 40 and max(sizes) <= 15
+    before = sorted(os.listdir(commits))
+    assert transcribe_incremental(same_time, target, SPEC).count() == 0 and sorted(os.listdir(commits)) == before
+
+
 def test_incremental_run_in_slices_continues_after_a_stop(spark, recordings, scratch):
     target = os.path.join(scratch, "bronze")
     first = transcribe_incremental(recordings.where("path like '%mono%'"), target, SPEC)
