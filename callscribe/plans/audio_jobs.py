@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callscribe.operators import audio, clips, copies, levels
 from callscribe.operators.analytics import time_bounds_check
-from callscribe.session import read_table, scratch_dir
+from callscribe.session import cut_lineage, read_table, scratch_dir
 from callscribe.sources import files, tables
 
 
@@ -52,7 +52,7 @@ def audio_decode_quarantine(spark: SparkSession, base_dir: str, quarantine: str
     probed = audio.probe(_recordings(spark, base_dir)).select(
         "path", F.col("reason").isNull().alias("decodable"), "reason"
     )
-    probed = probed.persist()
+    probed = cut_lineage(probed)
     target = quarantine or scratch_dir(spark, "audio-quarantine")
     tables.write_table(probed.where(~F.col("decodable")), target)
     return probed

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscribe.functions.validation import transcript_status
-from callscribe.operators import analytics, corpus, reruns
+from callscribe.operators import analytics, corpus, passages, reruns
 from callscribe.operators import transcripts as tr
 from callscribe.operators.ranking import number_within
 from callscribe.schemas import SEGMENT_NAMES
@@ -100,7 +100,8 @@ def conversation_order(spark: SparkSession, base_dir: str) -> DataFrame:
         _stored(spark, base_dir), keep=("path", "transcribed_at"), fields=("id", "start", "end", "text")
     ).select("path", "who", "id", "start", "end", "text", "transcribed_at")
     order = [F.col(c).asc_nulls_first() for c in ("end", "start", "who", "id", "text", "transcribed_at")]
-    return number_within(segs, "path", order, "seq")
+    # Stored first: dividing rows into ranges reads them twice, and each transcript is to be parsed once.
+    return number_within(cut_lineage(segs), "path", order, "seq")
 
 
 def bronze_to_conversation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,6 +179,11 @@ def transcript_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.word_counts(_current(spark, base_dir))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str, min_words: int = 4, min_calls: int = 2) -> DataFrame:
+    """Passages of any length that are said word for word in several calls."""
+    return passages.repeated_passages(_current(spark, base_dir), min_words, min_calls)
+
+
 def segment_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of segment length per detected language."""
     return analytics.segment_duration_quantiles(_current(spark, base_dir))
@@ -250,10 +256,11 @@ def transcript_json_validation(spark: SparkSession, base_dir: str, quarantine: s
         F.coalesce(F.size("transcription") > 2, F.lit(False)).alias("extra"),
         "json",
     )
-    rows = rows.persist()
-    target = quarantine or scratch_dir(spark, "transcript-quarantine")
-    tables.write_table(rows.where(~F.col("status").isin("ok", "silent")), target)
-    return rows.drop("json")
+    unusable = ~F.col("status").isin("ok", "silent")
+    # Each text is read once; only unusable ones are kept for the quarantine.
+    checked = cut_lineage(rows.withColumn("json", F.when(unusable, F.col("json"))))
+    tables.write_table(checked.where(unusable), quarantine or scratch_dir(spark, "transcript-quarantine"))
+    return checked.drop("json")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names): what each job
