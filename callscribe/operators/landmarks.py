@@ -3,7 +3,12 @@
 Volume, sample rate and coding change a recording's samples, but hardly where its spectrum peaks. Three
 peaks in a row, with their frequencies and distances in time, are a landmark. An inverted index over
 landmarks brings together recordings that share some, and each shared landmark votes for a time
-offset. Pairs with enough votes for one offset are compared sample by sample around it.
+offset. Pairs with enough votes for one offset are compared around it.
+
+Landmarks also agree by chance, and the number of such pairs grows with the square of the recordings.
+So pairs are compared by outlines first: the frequencies under 500 Hz, in a fifteenth of the bytes. With the
+energy of all other frequencies, these bound how much two recordings can be alike. Only pairs that may
+match by this bound are compared sample by sample.
 
 Humming or ringing gives the same landmarks in very many recordings. So each moment of a recording
 enters the index with its rarest landmarks only; copies choose the same ones. Recordings that are equal
@@ -20,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscribe.functions import wav
+from callscribe.functions.resample import resample
 from callscribe.operators.audio import waveform
 from callscribe.session import cut_lineage, ship_package
 
@@ -45,7 +51,13 @@ LEAST_LIKENESS = 0.7
 #: Stretches that are shorter, or quieter, don't count.
 LEAST_SECONDS, LEAST_RMS = 3, 0.001
 
+#: Samples of a waveform for one of its outline, and samples of an outline that share a scale.
+COARSE, SCALED = 8, 125
+#: What rounding and the edges of filters may take from the bound on a pair's likeness.
+SLACK = 0.1
+
 _BLOCK = 1 << 16
+_OUTLINE = np.dtype([("step", "<f4"), ("rest", "<f4"), ("low", "i1", SCALED)])
 
 
 def peaks(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,18 +99,64 @@ def landmarks(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(times)
 
 
-def likeness(a: np.ndarray, b: np.ndarray, shift: int, around: int) -> tuple[float, int]:
-    """The greatest correlation of waveforms where ``b`` begins ``shift`` samples into ``a``, give or take ``around``."""
-    shifts = np.arange(shift - around, shift + around + 1)
-    size = 2 * _BLOCK
+def sums_of_products(a: np.ndarray, b: np.ndarray, shifts: np.ndarray, block: int = _BLOCK) -> np.ndarray:
+    """For each of some consecutive shifts: the sum of ``a`` times ``b``, where ``b`` begins that many samples into ``a``."""
+    size = 2 * block
     products = np.zeros(len(shifts))
-    for start in range(max(0, shift - around), min(len(a), len(b) + shift + around), _BLOCK):
-        part = a[start : start + _BLOCK]
+    for start in range(max(0, int(shifts[0])), min(len(a), len(b) + int(shifts[-1])), block):
+        part = a[start : start + block]
         first = start - shifts[-1]
-        other = b[max(0, first) : max(0, first + _BLOCK + len(shifts))]
+        other = b[max(0, first) : max(0, first + block + len(shifts))]
         other = np.pad(other, (min(max(0, -first), size - len(other)), 0))
         found = np.fft.irfft(np.conj(np.fft.rfft(part, size)) * np.fft.rfft(other, size), size)
         products += found[: len(shifts)][::-1]
+    return products
+
+
+def outline(x: np.ndarray) -> np.ndarray:
+    """A waveform's low frequencies in one byte a sample, with their scale and the energy of all other frequencies."""
+    x = x.astype(np.float64) - x.mean(dtype=np.float64)
+    low = resample(x, RATE, RATE // COARSE)
+    found = np.zeros(-(-len(low) // SCALED), _OUTLINE)
+    low = np.pad(low, (0, found["low"].size - len(low))).reshape(-1, SCALED)
+    x = np.pad(x, (0, found["low"].size * COARSE - len(x))).reshape(-1, SCALED * COARSE)
+    found["step"] = np.abs(low).max(axis=1) / 127
+    found["low"] = np.rint(low / np.maximum(found["step"], 1e-12)[:, None])
+    found["rest"] = np.maximum(0, (x**2).sum(axis=1) - COARSE * (low**2).sum(axis=1))
+    return found
+
+
+def most_likeness(a: np.ndarray, b: np.ndarray, shift: int, around: int) -> float:
+    """No less than the :func:`likeness` of the waveforms with these outlines, but for ``SLACK``.
+
+    Low frequencies are correlated. Of all others only the energy is known, and at best they agree fully.
+    """
+    shift, around, edge = shift // COARSE, around // COARSE, 40
+    low_a, low_b = ((o["low"] * o["step"][:, None]).ravel() for o in (a, b))
+    begin, end = max(0, shift), min(len(low_a), len(low_b) + shift)
+    if end - begin + around < LEAST_SECONDS * RATE // COARSE:
+        return 0.0
+    products = sums_of_products(low_a, low_b, np.arange(shift - around - edge, shift + around + edge + 1), 1 << 13)
+    shared = np.abs(resample(products, 1, COARSE)[edge * COARSE : -edge * COARSE]).max() * COARSE
+    rests, energies, means = [], [], []
+    for o, low, moved in ((a, low_a, 0), (b, low_b, shift)):
+        # Shifts move the ends of the shared stretch: the most that it may hold of the rest, and the least of all energy.
+        most = slice(max(0, begin - moved - around) // SCALED, -(-(end - moved + around) // SCALED))
+        least = slice(-(-(begin - moved + around) // SCALED), max(0, end - moved - around) // SCALED - 1)
+        inside = low.reshape(-1, SCALED)[least]
+        mean = inside.sum() * np.sqrt(COARSE / max(1, inside.size))
+        rests.append(o["rest"][most].sum(dtype=np.float64))
+        energies.append(COARSE * (inside**2).sum() + o["rest"][least].sum(dtype=np.float64) - mean**2)
+        means.append(mean)
+    if min(energies) <= 0:
+        return 1.0
+    return float((shared + abs(means[0] * means[1]) + np.sqrt(rests[0] * rests[1])) / np.sqrt(energies[0] * energies[1]))
+
+
+def likeness(a: np.ndarray, b: np.ndarray, shift: int, around: int) -> tuple[float, int]:
+    """The greatest correlation of waveforms where ``b`` begins ``shift`` samples into ``a``, give or take ``around``."""
+    shifts = np.arange(shift - around, shift + around + 1)
+    products = sums_of_products(a, b, shifts)
     low, high = np.maximum(0, shifts), np.minimum(len(a), len(b) + shifts)
     n = np.maximum(high - low, 1)
 
@@ -128,7 +186,7 @@ def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             x = decoded_sound(bytes(content or b""))
             if len(x) >= LEAST_SECONDS * RATE:
-                yield pd.DataFrame({"path": [path], "sound": [np.round(x * 32768).astype("<i2").tobytes()]})
+                yield pd.DataFrame({"path": [path], "sound": [np.round(x * 32768).astype("<i2").tobytes()], "outline": [outline(x).tobytes()]})
 
 
 def _samples(sound: bytes) -> np.ndarray:
@@ -142,6 +200,17 @@ def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": recording, "landmark": keys, "at": times}).drop_duplicates()
 
 
+def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for a, b, offsets, x, y in zip(*(batch[c] for c in ("a", "b", "offsets", "outline", "other_outline")), strict=True):
+            x, y = np.frombuffer(x, _OUTLINE), np.frombuffer(y, _OUTLINE)
+            offsets = [o for o in offsets if most_likeness(x, y, int(o) * UNIT * HOP, 2 * UNIT * HOP) >= LEAST_LIKENESS - SLACK]
+            if offsets:
+                rows.append((a, b, offsets))
+        yield pd.DataFrame(rows, columns=["a", "b", "offsets"])
+
+
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -161,12 +230,13 @@ def same_sound(recordings: DataFrame) -> DataFrame:
     that correlate by 0.7 or more. Undecodable, shorter and silent recordings match nothing.
     """
     ship_package(recordings.sparkSession)
-    sounds = recordings.select("path", "content").mapInPandas(_decoded, "path string, sound binary")
-    sounds = cut_lineage(sounds.withColumn("id", F.sha2("sound", 256)))
-    members = sounds.select("id", "path")
-    distinct = cut_lineage(sounds.groupBy("id").agg(F.first("sound").alias("sound")))
+    sounds = recordings.select("path", "content").mapInPandas(_decoded, "path string, sound binary, outline binary")
+    sounds = cut_lineage(sounds.withColumn("digest", F.sha2("sound", 256)))
+    distinct = sounds.groupBy("digest").agg(F.first("sound").alias("sound"), F.first("outline").alias("outline"))
+    distinct = cut_lineage(distinct.withColumn("id", F.monotonically_increasing_id()))
+    members = sounds.select("digest", "path").join(distinct.select("digest", "id"), "digest").select("id", "path")
 
-    listed = cut_lineage(distinct.mapInPandas(_listed, "id string, landmark long, at int"))
+    listed = cut_lineage(distinct.select("id", "sound").mapInPandas(_listed, "id long, landmark long, at int"))
     frequency = listed.groupBy("landmark").agg(F.count("*").alias("n")).where("n > 1")
     moment = Window.partitionBy("id", F.floor(F.col("at") * HOP / RATE)).orderBy(F.greatest("n", F.lit(COMMON)), F.xxhash64("landmark"), "at")
     index = listed.join(frequency, "landmark").withColumn("rank", F.row_number().over(moment)).where(F.col("rank") <= INDEXED)
@@ -175,14 +245,19 @@ def same_sound(recordings: DataFrame) -> DataFrame:
     other = index.select("landmark", F.col("id").alias("b"), F.col("at").alias("at_b"))
     shared = index.join(other, "landmark").where("id < b").select(F.col("id").alias("a"), "b", F.round((F.col("at") - F.col("at_b")) / UNIT).cast("int").alias("offset"))
     # A vote also counts for the offsets beside its own, since spectra of the two don't begin at the same sample.
-    votes = shared.select("a", "b", F.explode(F.array(*(F.col("offset") + k for k in (-1, 0, 1)))).alias("offset")).groupBy("a", "b", "offset").count()
+    votes = shared.repartition("a", "b").select("a", "b", F.explode(F.array(*(F.col("offset") + k for k in (-1, 0, 1)))).alias("offset")).groupBy("a", "b", "offset").count()
     elected = votes.where(F.col("count") >= LEAST_VOTES).groupBy("a", "b").agg(
         F.transform(F.slice(F.sort_array(F.collect_list(F.struct("count", "offset")), asc=False), 1, OFFSETS), lambda v: v["offset"]).alias("offsets")
     )
-    paired = elected.join(distinct.select(F.col("id").alias("a"), "sound"), "a").join(distinct.select(F.col("id").alias("b"), F.col("sound").alias("other_sound")), "b")
-    matched = paired.mapInPandas(_compared, "a string, b string, offset_s double")
 
-    loud = distinct.mapInPandas(_audible, "id string").select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("offset_s"))
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        first, second = distinct.select(F.col("id").alias("a"), column), distinct.select(F.col("id").alias("b"), F.col(column).alias(f"other_{column}"))
+        return pairs.join(first, "a").join(second, "b")
+
+    possible = cut_lineage(with_both(elected, "outline").mapInPandas(_possible, "a long, b long, offsets array<int>"))
+    matched = with_both(possible, "sound").mapInPandas(_compared, "a long, b long, offset_s double")
+
+    loud = distinct.select("id", "sound").mapInPandas(_audible, "id long").select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("offset_s"))
     first, second = members.select(F.col("id").alias("a"), "path"), members.select(F.col("id").alias("b"), F.col("path").alias("other_path"))
     found = matched.join(first, "a").join(second, "b").select("path", "other_path", "offset_s").unionByName(
         loud.join(first, "a").join(second, "b").where("path < other_path").select("path", "other_path", "offset_s")
@@ -196,4 +271,4 @@ def same_sound(recordings: DataFrame) -> DataFrame:
 
 def _audible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": [i for i, s in zip(batch["id"], batch["sound"], strict=True) if _samples(s).std(dtype=np.float64) >= LEAST_RMS]}, dtype=str)
+        yield pd.DataFrame({"id": [i for i, s in zip(batch["id"], batch["sound"], strict=True) if _samples(s).std(dtype=np.float64) >= LEAST_RMS]}, dtype="int64")

@@ -57,3 +57,36 @@ def test_the_same_sound_is_found_and_no_other(spark):
             assert found[pair] == pytest.approx(shift / 8000, abs=0.001)
     assert set(found) == {("a", "b"), ("a", "c"), ("b", "c"), ("d", "e"), ("d", "f"), ("e", "f")}
     assert landmarks.same_sound(recordings.limit(0)).count() == 0
+
+
+def test_outlines_never_rule_out_a_match():
+    one, other = (made_up_speech(seed, 8) / 32768 for seed in (5, 6))
+    hum = np.sin(np.arange(64000) * 0.08) * 0.1  # most of the sound lies in the low frequencies that outlines keep
+    for a, b, at in ((one, one[4096:] / 2, 4096), (one + hum, one[4096:] + hum[4096:], 4096), (one[4096:], one, -4096), (one, one[:25000], 0)):
+        found, _ = landmarks.likeness(a, b, at + 256, 512)
+        assert found > 0.99 and landmarks.most_likeness(landmarks.outline(a), landmarks.outline(b), at + 256, 512) >= found - 0.01
+    low, low_too = (np.repeat(np.random.default_rng(seed).normal(size=1000), 64) * 0.1 for seed in (7, 8))
+    assert landmarks.most_likeness(landmarks.outline(low), landmarks.outline(low_too), 0, 512) < 0.5
+    assert landmarks.most_likeness(landmarks.outline(one), landmarks.outline(other), 50000, 512) == 0
+    assert len(landmarks.outline(one).tobytes()) * 15 < one.size * 2 * 1.01
+
+
+def test_chance_candidates_are_compared_without_their_samples(spark, monkeypatch):
+    """Many calls over the same hum share landmarks, but only the two that match are compared sample by sample."""
+    seen = []
+    cut = landmarks.cut_lineage
+
+    def kept(df):
+        done = cut(df)
+        if "offsets" in df.columns:
+            seen.append(done.count())
+        return done
+
+    monkeypatch.setattr(landmarks, "cut_lineage", kept)
+    monkeypatch.setattr(landmarks, "LEAST_VOTES", 1)
+    low = [np.repeat(made_up_speech(20 + k, 1)[:5000], 8) for k in range(7)]  # tones an eighth as high
+    calls = [np.concatenate([x, low[6][:16000]]) for x in low[:6]]
+    calls.append(calls[0][8000:] / 2)
+    rows = [(f"{k}", wav.encode_pcm16(np.round(x), 8000)) for k, x in enumerate(calls)]
+    found = landmarks.same_sound(spark.createDataFrame(rows, "path string, content binary")).collect()
+    assert [(r.path, r.other_path) for r in found] == [("0", "6")] and seen == [1]
