@@ -12,6 +12,7 @@ import http.client
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from callscribe.session import ship_package
 from callscribe.sources.export import Staging, new_staging, publish
 
 FILES_PER_TASK = 100
+#: Files that a task downloads at once: it mostly waits for hosts. Each is held in memory until it is written.
+AT_ONCE = 16
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -49,22 +52,25 @@ def fetch_bytes(url: str, timeout: float, retries: int) -> bytes:
                 break
             if isinstance(exc, (FileNotFoundError, ValueError, http.client.InvalidURL)):
                 break
-            time.sleep(min(2**attempt, 8) * 0.1)
+            if attempt < retries:
+                time.sleep(min(2**attempt, 8) * 0.1)
     raise OSError(str(last) or type(last).__name__)
 
 
 def _fetch(batches, staging: str, timeout: float, retries: int):
     folder = Staging(staging)
-    for batch in batches:
-        out = []
-        for name, url in zip(batch["name"], batch["url"]):
-            try:
-                data = fetch_bytes(url, timeout, retries)
-                folder.write(name, data)
-                out.append(dict(name=name, url=url, out_path=name, length=len(data), written=True, error=None))
-            except OSError as exc:
-                out.append(dict(name=name, url=url, out_path=None, length=None, written=False, error=str(exc)))
-        yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+
+    def fetch(name: str, url: str) -> dict:
+        try:
+            data = fetch_bytes(url, timeout, retries)
+            folder.write(name, data)
+            return dict(name=name, url=url, out_path=name, length=len(data), written=True, error=None)
+        except OSError as exc:
+            return dict(name=name, url=url, out_path=None, length=None, written=False, error=str(exc))
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        for batch in batches:
+            yield pd.DataFrame(pool.map(fetch, batch["name"], batch["url"]), columns=[f.name for f in FETCH_SCHEMA.fields])
 
 
 def fetch_manifest(manifest: DataFrame, target: str, timeout: float = 10.0, retries: int = 2,
@@ -74,7 +80,7 @@ def fetch_manifest(manifest: DataFrame, target: str, timeout: float = 10.0, retr
     Output per distinct (name, url): ``name, url, status, out_path, length, written, error``.
     Rows that fail validation are not fetched and keep their status. URLs are dealt
     round-robin over tasks of ``FILES_PER_TASK`` files, so slow hosts do not pile up in one task
-    and a lost worker has few files to fetch again.
+    and a lost worker has few files to fetch again. A task waits for ``AT_ONCE`` files at a time.
     """
     spark = manifest.sparkSession
     ship_package(spark)

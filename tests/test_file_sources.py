@@ -135,6 +135,20 @@ def test_a_download_cut_short_is_an_error_of_its_file(monkeypatch):
         fetch.fetch_bytes("http://calls.invalid/a.wav", timeout=1, retries=1)
 
 
+def test_a_task_waits_for_many_downloads_at_once(monkeypatch, scratch):
+    from threading import Barrier
+
+    from callscribe.sources import export, fetch
+
+    together = Barrier(8, timeout=10)  # opens only for eight downloads at the same time
+    monkeypatch.setattr(fetch, "fetch_bytes", lambda url, timeout, retries: b"%d" % (together.wait() >= 0))
+    _, staging = export.new_staging(scratch)
+    names = [f"{k}.wav" for k in range(16)]
+    rows = pd.DataFrame({"name": names, "url": [f"http://calls.invalid/{n}" for n in names]})
+    done = pd.concat(fetch._fetch([rows], staging, 1, 0))
+    assert done["name"].tolist() == names and done["written"].all()
+
+
 def test_names_may_be_as_long_as_storage_allows(spark, scratch):
     from callscribe.plans import file_jobs
 
