@@ -149,6 +149,19 @@ def test_a_task_waits_for_many_downloads_at_once(monkeypatch, scratch):
     assert done["name"].tolist() == names and done["written"].all()
 
 
+def test_files_are_written_in_small_batches(spark, scratch):
+    from callscribe.sources.export import write_files
+
+    def counted(batches):
+        for batch in batches:
+            yield batch.assign(together=len(batch))
+
+    rows = spark.range(0, 6, 1, 1).selectExpr("string(id) key", "concat(id, '.wav') rel", "binary(repeat('x', 3000000)) content")
+    rows = rows.mapInPandas(counted, "key string, rel string, content binary, together long")
+    done = write_files(rows, os.path.join(scratch, "out"), carry=("together",)).collect()
+    assert len(done) == 6 and all(r.written and r.length == 3000000 and r.together <= 2 for r in done)
+
+
 def test_names_may_be_as_long_as_storage_allows(spark, scratch):
     from callscribe.plans import file_jobs
 
