@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,26 @@ def _encoder(name: str) -> SliceEncoder:
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     normal, merge = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
-    as_text = [c for _, c in sorted(bytes_to_characters().items())]
+    as_text = bytes_to_characters()
+    # A-Z and a-z stand for themselves in the vocabulary, once normalized, which is mostly done letter by letter.
+    letters = {ord(c): normal(c) for c in ascii_letters}
+    by_letter = normal(ascii_letters) == ascii_letters.translate(letters) and normal(ascii_letters).isascii()
 
     def encode(words: list[bytes]) -> list[list[int]]:
         texts = [w.decode("utf-8", "replace") for w in words]
         out: list[list[int] | None] = []
+        merged: dict[str, list[int]] = {}
         for text in texts:
             # A run of plain letters is one pre-token, so it can go straight to the merges.
             word = text.rstrip(" \t\n\v\f\r")
             if word.isalpha() and max(word) < "\u0130":
-                out.append([t.id for t in merge("".join([as_text[b] for b in normal(word).encode()]))])
+                if by_letter and word.isascii():
+                    word = word.translate(letters)
+                else:
+                    word = normal(word).encode().decode("latin-1").translate(as_text)
+                if word not in merged:
+                    merged[word] = [t.id for t in merge(word)]
+                out.append(merged[word])
             else:
                 out.append(None)
         rest = [k for k, ids in enumerate(out) if ids is None]

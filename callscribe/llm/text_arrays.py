@@ -7,6 +7,7 @@ slices' values back into one value per text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -106,12 +107,12 @@ class SliceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(cuts), np.int64)
         numbers, distinct = distinct_slices(data, cuts)
         words = distinct.to_pylist()
-        if len(self.known) + len(words) > self.remembered:
-            self.known = {}
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > self.remembered:
+            self.known, new = {}, words
         known = self.known
-        new = [w for w in words if w not in known]
         for w, ids in zip(new, self.encode(new), strict=True):
-            known[w] = np.array(ids, np.uint32).tobytes()
+            known[w] = array("I", ids).tobytes()
         encoded = [known[w] for w in words]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         starts = np.cumsum(lengths) - lengths
