@@ -13,6 +13,7 @@ storage the cluster can write (HDFS, object stores, shared mounts).
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
+# Local disks look for the new name and rename in two steps; threads of one application take turns.
+_RENAMING = threading.Lock()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -80,7 +84,8 @@ def _commit(spark: SparkSession, target: str, version: str, parts: list[str], **
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
     never_replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     try:
-        files.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{commits}/{version}.commit"), never_replace)
+        with _RENAMING:
+            files.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{commits}/{version}.commit"), never_replace)
     except Py4JJavaError as error:
         fs.delete(draft, False)
         if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
