@@ -11,7 +11,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_letters
+from itertools import compress
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,44 +27,43 @@ from callscribe.session import cut_lineage
 #: Larger than elsewhere: a word is looked up once per chunk.
 CHUNK_BYTES = 8 << 20
 
-_LETTER = np.isin(np.arange(256) | 0x20, np.arange(ord("a"), ord("z") + 1)) & (np.arange(256) < 128)
-_STOP = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+#: What each byte is. Marks end a word; those left out may belong to it, or to a special token like <|endoftext|>.
+_OTHER, _WHITE, _LETTER, _MARK = range(4)
+_KIND = np.select(
+    [WHITE, np.isin(np.arange(256), [*ascii_letters.encode()]), np.isin(np.arange(256), [ord(c) for c in punctuation if c not in "'_<|>[]"])],
+    [_WHITE, _LETTER, _MARK], _OTHER,
+).astype(np.uint8)
+#: Letters that are normalized one by one, whatever stands beside them.
+LETTERS = "".join(c for c in map(chr, range(0x130)) if c.isalpha())
 
 
 @lru_cache(2)
-def _encoder(name: str) -> SliceEncoder:
+def _encoder(name: str) -> tuple[SliceEncoder, bool]:
+    """Encodes words; and whether white space has no tokens, so that words can be encoded without it."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     normal, merge = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+
+    def whole(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    # A run of letters is one pre-token, so it can go straight to the merges, normalized letter by letter.
     as_text = bytes_to_characters()
-    # A-Z and a-z stand for themselves in the vocabulary, once normalized, which is mostly done letter by letter.
-    letters = {ord(c): normal(c) for c in ascii_letters}
-    by_letter = normal(ascii_letters) == ascii_letters.translate(letters) and normal(ascii_letters).isascii()
+    letters = {ord(c): normal(c).encode().decode("latin-1").translate(as_text) for c in LETTERS}
+    straight = whole([LETTERS]) == [[t.id for t in merge(LETTERS.translate(letters))]]
 
     def encode(words: list[bytes]) -> list[list[int]]:
         texts = [w.decode("utf-8", "replace") for w in words]
-        out: list[list[int] | None] = []
-        merged: dict[str, list[int]] = {}
-        for text in texts:
-            # A run of plain letters is one pre-token, so it can go straight to the merges.
-            word = text.rstrip(" \t\n\v\f\r")
-            if word.isalpha() and max(word) < "\u0130":
-                if by_letter and word.isascii():
-                    word = word.translate(letters)
-                else:
-                    word = normal(word).encode().decode("latin-1").translate(as_text)
-                if word not in merged:
-                    merged[word] = [t.id for t in merge(word)]
-                out.append(merged[word])
-            else:
-                out.append(None)
-        rest = [k for k, ids in enumerate(out) if ids is None]
-        for k, encoding in zip(rest, tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False), strict=True):
-            out[k] = encoding.ids
-        return out
-
-    return SliceEncoder(encode, remembered=1 << 19)
+        plain = [straight and t.isalpha() and (t.isascii() or max(t) <= LETTERS[-1]) for t in texts]
+        # Words that differ only in case are merged once.
+        normalized = "\n".join(compress(texts, plain)).translate(letters).split("\n")
+        merged = {w: [t.id for t in merge(w)] for w in set(normalized)}
+        rest = iter(whole([t for t, p in zip(texts, plain, strict=True) if not p]))
+        straight_ids = map(merged.__getitem__, normalized)
+        return [next(straight_ids if p else rest) for p in plain]
+
+    return SliceEncoder(encode, remembered=1 << 20), whole([" \t\n\v\f\r"]) == [[]]
 
 
 def bytes_to_characters() -> dict[int, str]:
@@ -74,17 +74,25 @@ def bytes_to_characters() -> dict[int, str]:
 
 
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin, each with the white space after it, and where a comma or stop ends a word.
+    """Where words begin, each with the white space after it, and where a punctuation mark ends a word.
 
     Tokens span neither, so what lies between two cuts is encoded alone.
     """
-    white = WHITE[data]
+    kind = _KIND[data]
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = white[:-1] & ~white[1:] | _LETTER[data[:-1]] & _STOP[data[1:]]
+    begins[1:-1] = (kind[:-1] == _WHITE) & (kind[1:] != _WHITE) | (kind[:-1] == _LETTER) & (kind[1:] == _MARK)
     begins[offsets] = True
     return np.flatnonzero(begins)
 
 
+def without_white(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text without white space, and where the cuts are then."""
+    dark = ~WHITE[data]
+    moved = np.zeros(len(cuts), np.int64)
+    moved[1:] = np.cumsum(dark, dtype=np.uint32)[cuts[1:] - 1]
+    return data[dark], moved
+
+
 def binary_lengths(tokens: int, sequence_tokens: int) -> list[int]:
     """Full sequences, then the powers of two that sum to the rest, longest first."""
     full, rest = divmod(tokens, sequence_tokens)
@@ -94,8 +102,9 @@ def binary_lengths(tokens: int, sequence_tokens: int) -> list[int]:
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int = 4096, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece: which tokens of which document, and the sequence that holds them.
 
-    ``tokenizer_file`` is a tokenizer whose tokens never span white space. ``end_id`` closes each
-    document; a null or empty text is that id alone. ``sequence_tokens`` must be a power of two.
+    ``tokenizer_file`` is a tokenizer whose tokens never span white space, nor a letter and the
+    punctuation mark after it. ``end_id`` closes each document; a null or empty text is that id
+    alone. ``sequence_tokens`` must be a power of two.
     Rows that repeat are packed as often as they come; a null id stays null. Sequences are numbered
     from 0 by length, longest first, without gaps. Columns: the id, ``start``, ``length``,
     ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens``,
@@ -108,14 +117,14 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
     names = ["start", "length", "ids_crc32", "doc_tokens", "_part", "_nth"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(shipped), TaskContext.get().partitionId()
+        (encoder, drops_white), part = _encoder(shipped), TaskContext.get().partitionId()
         seen: dict[int, int] = {}  # pieces of each length so far in this task
         for batch in batches:
             done = 0
             for texts in chunks(batch.column(1), CHUNK_BYTES):
                 data, offsets = flat_text(texts)
                 cuts = word_cuts(data, offsets)
-                ids, before = encoder(data, cuts)
+                ids, before = encoder(*(without_white(data, cuts) if drops_white else (data, cuts)))
                 bounds = before[np.searchsorted(cuts, offsets)]
                 rows, out, tokens = [], [], []
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):

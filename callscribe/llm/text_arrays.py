@@ -7,8 +7,8 @@ slices' values back into one value per text.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -94,27 +94,44 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class SliceEncoder:
     """Token ids of adjoining slices: each distinct slice is encoded once and remembered.
 
-    ``encode`` turns a list of distinct slices into a list of id lists. At most ``remembered``
-    slices are kept from batch to batch; then memory starts afresh.
+    ``encode`` turns a list of distinct slices into a list of id lists. Slices are kept from batch
+    to batch. When there would be more than ``remembered``, only those of the current batch stay.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], remembered: int = 1 << 18):
-        self.encode, self.remembered, self.known = encode, remembered, {}
+        self.encode, self.remembered = encode, remembered
+        # The ids of all known slices lie in one array. A slice's number tells where its own end there.
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _keep_only(self, at: np.ndarray, slices: list[bytes]) -> None:
+        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+        self.known = dict(zip(slices, range(len(slices)), strict=True))
+        self.ids, self.ends = gather(self.ids, starts, lengths), np.concatenate([[0], np.cumsum(lengths)])
+
+    def _learn(self, slices: list[bytes]) -> None:
+        encoded = self.encode(slices)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(slices))
+        self.known.update(zip(slices, range(len(self.known), len(self.known) + len(slices)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def __call__(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (unsigned 32-bit), and the number of ids before each cut."""
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(cuts), np.int64)
         numbers, distinct = distinct_slices(data, cuts)
-        words = distinct.to_pylist()
-        new = [w for w in words if w not in self.known]
+        flat, bounds = flat_text(distinct)
+        flat = flat.tobytes()
+        slices = [flat[a:b] for a, b in pairwise(bounds.tolist())]
+        at = np.fromiter(map(self.known.get, slices, repeat(-1)), np.int64, len(slices))
+        old, new = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
         if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, words
-        known = self.known
-        for w, ids in zip(new, self.encode(new), strict=True):
-            known[w] = array("I", ids).tobytes()
-        encoded = [known[w] for w in words]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        starts = np.cumsum(lengths) - lengths
-        ids = gather(np.frombuffer(b"".join(encoded), np.uint32), starts[numbers], lengths[numbers])
-        return ids, np.concatenate([[0], np.cumsum(lengths[numbers])])
+            self._keep_only(at[old], [slices[k] for k in old.tolist()])
+            at[old] = np.arange(len(old))
+        if len(new):
+            at[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn([slices[k] for k in new.tolist()])
+        starts = self.ends[at]
+        lengths = (self.ends[at + 1] - starts)[numbers]
+        return gather(self.ids, starts[numbers], lengths), np.concatenate([[0], np.cumsum(lengths)])

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from callscribe.llm import byte_bpe, exact_copies, language, licenses, packing, quality, simhash, token_counts
+from callscribe.llm import byte_bpe, exact_copies, language, licenses, packing, quality, simhash, text_arrays, token_counts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,6 +76,36 @@ def test_packing_covers_every_token_once_without_padding(spark, docs):
     assert of == {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for k, t in enumerate(odd_texts())}
 
 
+def test_packed_words_equal_the_library_beside_marks_and_in_any_case(spark):
+    from tokenizers import Tokenizer
+
+    # Made up: words beside marks, special tokens in both cases, and letters that accents join.
+    texts = [
+        "Re%%% (word) don't DON'T x_y [a] a-b\tA/b", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>.", "J\u030c j\u030c E\u0301, \u00c9t\u00e9, \u0130I \u00aa\u00b5\u00df",
+        "  \n", "THE The the. the\n", "\u0416\u0416 \u0436\u0436! \u03a3\u03a3 \u4e2d\u6587\u3002a",
+    ]
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    rows = packing.pack(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), vocabulary("word_bpe_49k.json"), end_id=2, with_ids=True).collect()
+    of = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        of[r.doc_id] += r.ids
+    assert of == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for k, t in enumerate(texts)}
+
+
+def test_words_of_the_current_batch_are_not_encoded_again_when_memory_is_full():
+    asked = []
+
+    def encode(words):
+        asked.append(words)
+        return [list(w) for w in words]
+
+    encoder = text_arrays.SliceEncoder(encode, remembered=3)
+    for words in (b"a", b"bb", b"c"), (b"bb", b"c", b"bb", b"d", b""), (b"a", b"bb"):
+        ids, before = encoder(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+        assert bytes(ids.astype(np.uint8)) == b"".join(words) and list(before) == list(np.cumsum([0, *map(len, words)]))
+    assert asked == [[b"a", b"bb", b"c"], [b"d", b""], [b"a"]]
+
+
 def test_exact_duplicates_equal_grouping(spark):
     pick = random.Random(4)
     texts = [None, "", "a b", "a  b", " a b", "a b\n", "\u00a0a", "é \t\v é", "  ", *(f"w{k}" for k in range(40))]
